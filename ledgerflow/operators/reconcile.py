@@ -51,7 +51,7 @@ def null_zero_collisions(survivors: DataFrame, ledger: DataFrame) -> DataFrame:
     """
     left = with_match_key(survivors.select("batch_id", *S.KEY))
     right = with_match_key(ledger.select(*[F.col(c).alias("_l_" + c) for c in S.KEY]), prefix="_l_")
-    right = right.groupBy(*MATCH_KEY, *["_l_" + c for c in S.KEY]).agg()
+    right = right.select(*MATCH_KEY, *["_l_" + c for c in S.KEY]).distinct()
     pairs = left.join(right, MATCH_KEY, "inner")
     exact = None
     for c in S.KEY:

@@ -22,6 +22,9 @@ MONEY = T.DecimalType(19, 2)
 
 RAW_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in RAW_COLUMNS])
 
+# The landing table holds several batches awaiting promotion, told apart by ``batch_id``.
+LANDING_SCHEMA = T.StructType(RAW_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
+
 STAGED_SCHEMA = T.StructType([
     T.StructField("stg_id", T.LongType(), False),
     T.StructField("transactiondate", T.DateType()),

@@ -25,8 +25,9 @@ class LedgerStore:
     """Tables of one ledger under ``root``: landing, staging, appended ledger rows and log rows."""
 
     def __init__(self, spark: SparkSession, root: str, base_ledger: DataFrame | None = None,
-                 base_log: DataFrame | None = None):
+                 base_log: DataFrame | None = None, id_floor: int = 0):
         self.spark = spark
+        self.id_floor = id_floor
         self.root = root.rstrip("/")
         self.base_ledger = base_ledger if base_ledger is not None else spark.createDataFrame([], S.LEDGER_SCHEMA)
         self.base_log = base_log if base_log is not None else spark.createDataFrame([], S.LOG_SCHEMA)
@@ -84,7 +85,7 @@ class LedgerStore:
         log = self.log().select("id")
         a = led.agg(F.max("id")).collect()[0][0]
         b = log.agg(F.max("id")).collect()[0][0]
-        return int(a or 0), int(b or 0)
+        return max(int(a or 0), self.id_floor), int(b or 0)
 
     def max_load_dt(self):
         """Greatest load time stored anywhere, uncommitted rows included."""
@@ -100,12 +101,10 @@ class LedgerStore:
 
     # -- landing and staging -----------------------------------------------
     def landing(self) -> DataFrame:
-        return self._read(self.landing_path, self._landing_schema())
+        return self._read(self.landing_path, S.LANDING_SCHEMA)
 
     def _landing_schema(self):
-        if fs.exists(self.spark, self.landing_path):
-            return self.spark.read.parquet(self.landing_path).schema
-        return S.RAW_SCHEMA
+        return S.LANDING_SCHEMA
 
     def bulk_append(self, rows: DataFrame, path: str | None = None, schema=None) -> None:
         """Append ``rows`` to a table by column name, in one write job.
@@ -124,6 +123,29 @@ class LedgerStore:
                                  else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
         rows.write.mode("append").parquet(path)
 
+    def insert_select(self, rows: DataFrame, path: str, schema, id_col: str | None = None) -> None:
+        """INSERT INTO table (listed columns) SELECT ...: unlisted columns take their defaults.
+
+        The default of ``id_col`` is a unique surrogate (Spark's monotonically
+        increasing id, computed per task with no shuffle); other unlisted columns
+        are NULL.
+        """
+        extra = [c for c in rows.columns if c not in schema.fieldNames()]
+        if extra:
+            raise ValueError(f"columns not in the table: {extra}")
+        cols = []
+        for f in schema.fields:
+            if f.name in rows.columns:
+                cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
+            elif f.name == id_col:
+                cols.append(F.monotonically_increasing_id().cast(f.dataType).alias(f.name))
+            else:
+                cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+        rows.select(*cols).write.mode("append").parquet(path)
+
+    def table(self, path: str, schema) -> DataFrame:
+        return self._read(path, schema)
+
     def truncate(self, path: str, schema) -> None:
         """Empty a table this store owns, keeping its schema."""
         self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
