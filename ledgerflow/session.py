@@ -54,3 +54,37 @@ def work_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint folder for one run's tables."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/ledgerflow/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[tuple[str, str]] = set()
+
+
+def ship_package(spark: SparkSession, package_dir: str) -> None:
+    """Make a Python package importable by executors' Python workers (as ``--py-files`` does).
+
+    Zips the package once per application and adds it with ``addPyFile``; an
+    installed package needs no shipping, but a checkout used in place does.
+    """
+    import os
+    import zipfile
+
+    key = (spark.sparkContext.applicationId, os.path.abspath(package_dir))
+    if key in _SHIPPED:
+        return
+    parent, name = os.path.split(os.path.abspath(package_dir))
+    target = os.path.join(tempfile.mkdtemp(prefix="ledgerflow-code-"), f"{name}.zip")
+    with zipfile.ZipFile(target, "w") as zf:
+        for folder, _, files in os.walk(package_dir):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(folder, f)
+                    zf.write(full, os.path.relpath(full, parent))
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(key)
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Ship this library to executors' Python workers unless already done."""
+    import os
+
+    ship_package(spark, os.path.dirname(os.path.abspath(__file__)))

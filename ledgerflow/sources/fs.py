@@ -38,3 +38,29 @@ def list_dir(spark: SparkSession, path: str) -> list[Entry]:
         out.append(Entry(p.toString(), p.getName(), bool(st.isFile()), int(st.getLen()),
                          int(st.getModificationTime())))
     return out
+
+
+def qualify(spark: SparkSession, path: str) -> str:
+    """The fully qualified form of a path, as listings report it (e.g. ``file:/x`` for a local path)."""
+    jpath, fs = _fs(spark, path)
+    return fs.makeQualified(jpath).toString()
+
+
+def arrow_filesystem(path: str):
+    """(pyarrow file system, path within it) for a path as Spark reports it.
+
+    Names may hold spaces and other characters a URI would escape, so only the
+    scheme and authority go through URI parsing.
+    """
+    from pyarrow import fs as pafs
+
+    if path.startswith("file:") or "://" not in path:
+        inner = path[len("file:"):] if path.startswith("file:") else path
+        while inner.startswith("//"):
+            inner = inner[1:]
+        return pafs.LocalFileSystem(), inner
+    scheme, rest = path.split("://", 1)
+    authority, _, key = rest.partition("/")
+    filesystem, _ = pafs.FileSystem.from_uri(f"{scheme}://{authority}/")
+    inner = f"{authority}/{key}" if scheme in ("s3", "s3a", "gs", "gcs") else "/" + key
+    return filesystem, inner
