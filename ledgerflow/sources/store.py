@@ -13,14 +13,25 @@ idempotent and applied when it is read once any load has committed.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerflow import schemas as S
 from ledgerflow.operators.typing import normalize_rows
 from ledgerflow.sources import fs
 
 
+# One row per committed load: which batch it loaded, when, and how many rows it inserted.
+LOADS_SCHEMA = T.StructType([
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("load_dt", T.TimestampNTZType()),
+    T.StructField("inserted", T.LongType()),
+])
+
+
 class LedgerStore:
     """Tables of one ledger under ``root``: landing, staging, appended ledger rows and log rows."""
 
@@ -41,6 +52,10 @@ class LedgerStore:
     def log_path(self) -> str:
         return f"{self.root}/log"
 
+    @property
+    def loads_path(self) -> str:
+        return f"{self.root}/loads"
+
     @property
     def landing_path(self) -> str:
         return f"{self.root}/raw_txns"
@@ -54,50 +69,76 @@ class LedgerStore:
             return self.spark.read.schema(schema).parquet(path)
         return self.spark.createDataFrame([], schema)
 
+    def _read_commits(self, path: str, schema, exclude: str | None = None) -> DataFrame:
+        """Rows written by ``append_load`` under ``path/commit=<token>``, with their ``commit`` token."""
+        with_token = T.StructType(schema.fields + [T.StructField("commit", T.StringType())])
+        if not fs.exists(self.spark, path):
+            return self.spark.createDataFrame([], with_token)
+        rows = self.spark.read.schema(with_token).option("basePath", path).parquet(path)
+        return rows.where(F.col("commit") != exclude) if exclude is not None else rows
+
     # -- log and ledger ----------------------------------------------------
-    def appended_log(self) -> DataFrame:
-        return self._read(self.log_path, S.LOG_SCHEMA)
+    def appended_log(self, exclude: str | None = None) -> DataFrame:
+        return self._read_commits(self.log_path, S.LOG_SCHEMA, exclude).select(*S.LOG_COLUMNS)
 
-    def log(self) -> DataFrame:
-        return self.base_log.select(*S.LOG_COLUMNS).unionByName(self.appended_log())
+    def log(self, exclude: str | None = None) -> DataFrame:
+        return self.base_log.select(*S.LOG_COLUMNS).unionByName(self.appended_log(exclude))
 
-    def appended_ledger(self, committed: bool = True) -> DataFrame:
-        rows = self._read(self.ledger_path, S.LEDGER_SCHEMA)
+    def appended_ledger(self, committed: bool = True, exclude: str | None = None) -> DataFrame:
+        rows = self._read_commits(self.ledger_path, S.LEDGER_SCHEMA, exclude).select(*S.LEDGER_COLUMNS)
         if not committed:
             return rows
-        markers = self.appended_log().select("load_dt").distinct()
+        markers = self.appended_log(exclude).select("load_dt").distinct()
         # One row per committed load: the log is as long as the number of loads.
         return rows.join(F.broadcast(markers), "load_dt", "left_semi").select(*S.LEDGER_COLUMNS)
 
-    def has_committed_loads(self) -> bool:
-        return not self.appended_log().isEmpty()
+    def loads(self, exclude: str | None = None) -> DataFrame:
+        """Committed loads: batch_id, load_dt and the rows each inserted."""
+        rows = self._read_commits(self.loads_path, LOADS_SCHEMA, exclude).select(*LOADS_SCHEMA.fieldNames())
+        markers = self.appended_log(exclude).select("load_dt").distinct()
+        return rows.join(F.broadcast(markers), "load_dt", "left_semi")
+
+    def has_committed_loads(self, exclude: str | None = None) -> bool:
+        return not self.appended_log(exclude).isEmpty()
 
-    def ledger(self) -> DataFrame:
+    def ledger(self, exclude: str | None = None) -> DataFrame:
         """The ledger as readers see it: starting rows (normalised after a load) and committed loads."""
         base = self.base_ledger.select(*S.LEDGER_COLUMNS)
-        if self.has_committed_loads():
+        if self.has_committed_loads(exclude):
             base = normalize_rows(base).select(*S.LEDGER_COLUMNS)
-        return base.unionByName(self.appended_ledger())
+        return base.unionByName(self.appended_ledger(exclude=exclude))
 
-    def max_ids(self) -> tuple[int, int]:
+    def max_ids(self, exclude: str | None = None) -> tuple[int, int]:
         """(greatest ledger id, greatest log id) over everything stored, uncommitted rows included."""
-        led = self.base_ledger.select("id").unionByName(self.appended_ledger(committed=False).select("id"))
-        log = self.log().select("id")
+        led = self.base_ledger.select("id").unionByName(
+            self.appended_ledger(committed=False, exclude=exclude).select("id"))
+        log = self.log(exclude).select("id")
         a = led.agg(F.max("id")).collect()[0][0]
         b = log.agg(F.max("id")).collect()[0][0]
         return max(int(a or 0), self.id_floor), int(b or 0)
 
-    def max_load_dt(self):
+    def max_load_dt(self, exclude: str | None = None):
         """Greatest load time stored anywhere, uncommitted rows included."""
         times = (self.base_ledger.select("load_dt")
-                 .unionByName(self.appended_ledger(committed=False).select("load_dt"))
-                 .unionByName(self.log().select("load_dt")))
+                 .unionByName(self.appended_ledger(committed=False, exclude=exclude).select("load_dt"))
+                 .unionByName(self.log(exclude).select("load_dt")))
         return times.agg(F.max("load_dt")).collect()[0][0]
 
-    def append_load(self, ledger_rows: DataFrame, log_rows: DataFrame) -> None:
-        """Append ledger rows, then their log rows (the commit marker)."""
-        ledger_rows.select(*S.LEDGER_COLUMNS).write.mode("append").parquet(self.ledger_path)
-        log_rows.select(*S.LOG_COLUMNS).coalesce(1).write.mode("append").parquet(self.log_path)
+    def append_load(self, ledger_rows: DataFrame, log_rows: DataFrame, loads: DataFrame | None = None,
+                    token: str | None = None) -> str:
+        """Write one commit: ledger rows, per-batch load rows, then log rows (the commit marker).
+
+        Each part goes to ``commit=<token>``, replaced if the same token is
+        written again, so a replayed commit (a restarted micro-batch) replaces
+        its earlier attempt instead of adding to it.
+        """
+        token = token or uuid.uuid4().hex
+        ledger_rows.select(*S.LEDGER_COLUMNS).write.mode("overwrite").parquet(f"{self.ledger_path}/commit={token}")
+        if loads is not None:
+            loads.select(*LOADS_SCHEMA.fieldNames()).coalesce(1).write.mode("overwrite").parquet(
+                f"{self.loads_path}/commit={token}")
+        log_rows.select(*S.LOG_COLUMNS).coalesce(1).write.mode("overwrite").parquet(f"{self.log_path}/commit={token}")
+        return token
 
     # -- landing and staging -----------------------------------------------
     def landing(self) -> DataFrame:
