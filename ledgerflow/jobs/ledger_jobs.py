@@ -205,3 +205,11 @@ def repair_ledger(ledger: DataFrame, target: str) -> DataFrame:
 def repair_ledger_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ledger rewritten with the first-stored row of every business key."""
     return repair_ledger(tables.ledger(spark, tables_dir), work_path(spark, "repaired_ledger"))
+
+
+# -- narration_text_model ----------------------------------------------------
+def narration_text_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every ledger row with a known direction, scored by a model trained on narrations."""
+    from ledgerflow.operators import text_model
+
+    return text_model.train_and_score(tables.ledger(spark, tables_dir))
