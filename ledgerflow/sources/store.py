@@ -39,6 +39,7 @@ class LedgerStore:
                  base_log: DataFrame | None = None, id_floor: int = 0):
         self.spark = spark
         self.id_floor = id_floor
+        self._committed = False
         self.root = root.rstrip("/")
         self.base_ledger = base_ledger if base_ledger is not None else spark.createDataFrame([], S.LEDGER_SCHEMA)
         self.base_log = base_log if base_log is not None else spark.createDataFrame([], S.LOG_SCHEMA)
@@ -99,6 +100,8 @@ class LedgerStore:
         return rows.join(F.broadcast(markers), "load_dt", "left_semi")
 
     def has_committed_loads(self, exclude: str | None = None) -> bool:
+        if exclude is None and self._committed:
+            return True
         return not self.appended_log(exclude).isEmpty()
 
     def ledger(self, exclude: str | None = None) -> DataFrame:
@@ -108,21 +111,25 @@ class LedgerStore:
             base = normalize_rows(base).select(*S.LEDGER_COLUMNS)
         return base.unionByName(self.appended_ledger(exclude=exclude))
 
+    def high_water_marks(self, exclude: str | None = None) -> tuple[int, int, object]:
+        """(greatest ledger id, greatest log id, greatest load time) over everything stored.
+
+        Uncommitted rows count too, so a retried load never reuses their ids or
+        time. One aggregate job over the id and time columns only.
+        """
+        led = (self.base_ledger.select(F.col("id").alias("led_id"), "load_dt")
+               .unionByName(self.appended_ledger(committed=False, exclude=exclude)
+                            .select(F.col("id").alias("led_id"), "load_dt")))
+        log = self.log(exclude).select(F.col("id").alias("log_id"), "load_dt")
+        marks = (led.withColumn("log_id", F.lit(None).cast("long"))
+                 .unionByName(log.withColumn("led_id", F.lit(None).cast("long")))
+                 .agg(F.max("led_id"), F.max("log_id"), F.max("load_dt")).collect()[0])
+        return max(int(marks[0] or 0), self.id_floor), int(marks[1] or 0), marks[2]
+
     def max_ids(self, exclude: str | None = None) -> tuple[int, int]:
         """(greatest ledger id, greatest log id) over everything stored, uncommitted rows included."""
-        led = self.base_ledger.select("id").unionByName(
-            self.appended_ledger(committed=False, exclude=exclude).select("id"))
-        log = self.log(exclude).select("id")
-        a = led.agg(F.max("id")).collect()[0][0]
-        b = log.agg(F.max("id")).collect()[0][0]
-        return max(int(a or 0), self.id_floor), int(b or 0)
-
-    def max_load_dt(self, exclude: str | None = None):
-        """Greatest load time stored anywhere, uncommitted rows included."""
-        times = (self.base_ledger.select("load_dt")
-                 .unionByName(self.appended_ledger(committed=False, exclude=exclude).select("load_dt"))
-                 .unionByName(self.log(exclude).select("load_dt")))
-        return times.agg(F.max("load_dt")).collect()[0][0]
+        led_id, log_id, _ = self.high_water_marks(exclude)
+        return led_id, log_id
 
     def append_load(self, ledger_rows: DataFrame, log_rows: DataFrame, loads: DataFrame | None = None,
                     token: str | None = None) -> str:
@@ -138,6 +145,7 @@ class LedgerStore:
             loads.select(*LOADS_SCHEMA.fieldNames()).coalesce(1).write.mode("overwrite").parquet(
                 f"{self.loads_path}/commit={token}")
         log_rows.select(*S.LOG_COLUMNS).coalesce(1).write.mode("overwrite").parquet(f"{self.log_path}/commit={token}")
+        self._committed = True
         return token
 
     # -- landing and staging -----------------------------------------------
@@ -187,6 +195,8 @@ class LedgerStore:
     def table(self, path: str, schema) -> DataFrame:
         return self._read(path, schema)
 
-    def truncate(self, path: str, schema) -> None:
+    def truncate(self, path: str, schema, only_if_present: bool = False) -> None:
         """Empty a table this store owns, keeping its schema."""
+        if only_if_present and not fs.exists(self.spark, path):
+            return
         self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
