@@ -29,9 +29,13 @@ def ledger_match_keys(ledger: DataFrame) -> DataFrame:
 
 
 def new_rows_anti_join(survivors: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Survivors whose stand-in key matches no ledger row."""
+    """Survivors whose stand-in key matches no ledger row.
+
+    The ledger side is reduced to distinct keys first (combined map-side), so a
+    key stored many times costs one row; the join then reuses that partitioning.
+    """
     return (with_match_key(survivors)
-            .join(with_match_key(ledger.select(*S.KEY)).select(*MATCH_KEY), MATCH_KEY, "left_anti")
+            .join(ledger_match_keys(ledger), MATCH_KEY, "left_anti")
             .drop(*MATCH_KEY))
 
 
