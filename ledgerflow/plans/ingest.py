@@ -20,9 +20,9 @@ from ledgerflow.sources import statements as ST
 
 def parse_routed(routed: DataFrame, layouts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(two-column records bound by header, signed-amount records bound by position)."""
-    records = ST.read_records(routed)
-    two = ST.bind_by_header(records.where(F.col("has_header")))
-    signed = ST.bind_by_position(records.where(~F.col("has_header")), ST.layout_field_names(layouts))
+    two = ST.bind_by_header(ST.read_records(routed.where(F.col("has_header"))))
+    signed = ST.bind_by_position(ST.read_records(routed.where(~F.col("has_header"))),
+                                 ST.layout_field_names(layouts))
     return two, signed
 
 

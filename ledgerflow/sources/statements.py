@@ -96,26 +96,35 @@ def _read_text(path: str) -> str:
     return data.decode("utf-8-sig")
 
 
-def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _parse_batches(batches: Iterator[pd.DataFrame], keep_header: bool) -> Iterator[pd.DataFrame]:
     for files in batches:
-        picks, numbers, records = [], [], []
+        picks, numbers, records, headers = [], [], [], []
         for i, (path, has_header) in enumerate(zip(files["path"], files["has_header"])):
+            header = None
             for number, fields in _parse_text(_read_text(path), bool(has_header)):
+                if number == 0:
+                    header = fields
+                    if not keep_header:
+                        continue
                 picks.append(i)
                 numbers.append(number)
                 records.append(fields)
+                headers.append(header)
         out = files.iloc[picks].reset_index(drop=True)
         out["record_no"] = pd.Series(numbers, dtype="int32")
         out["fields"] = pd.Series(records, dtype="object")
+        out["header"] = pd.Series(headers, dtype="object")
         yield out
 
 
-def read_records(routed: DataFrame, partitions: int | None = None) -> DataFrame:
+def read_records(routed: DataFrame, partitions: int | None = None, keep_header: bool = False) -> DataFrame:
     """Every CSV record of every routed file, with the file's attributes carried along.
 
-    Output: the file columns (all but ``column_names``), record_no (0 for a
-    header record, data from 1) and the record's fields as text. Files are
-    spread over ``partitions`` tasks (default: the shuffle partition count).
+    Output: the file columns (all but ``column_names``), record_no (data from
+    1; the header record is 0 and kept only with ``keep_header``), the record's
+    fields as text, and ``header``, the file's header fields (NULL for files
+    without one). Files are spread over ``partitions`` tasks (default: the
+    shuffle partition count); each file is read and parsed once.
     """
     spark = routed.sparkSession
     ship_library(spark)
@@ -123,12 +132,21 @@ def read_records(routed: DataFrame, partitions: int | None = None) -> DataFrame:
     files = (routed.drop("column_names")
              .withColumn("has_header", F.coalesce("has_header", F.lit(False))))
     schema = T.StructType(files.schema.fields + [T.StructField("record_no", T.IntegerType()),
-                                                 T.StructField("fields", T.ArrayType(T.StringType()))])
-    return files.repartition(n, "path").mapInPandas(_parse_batches, schema)
+                                                 T.StructField("fields", T.ArrayType(T.StringType())),
+                                                 T.StructField("header", T.ArrayType(T.StringType()))])
+
+    def parse(batches):
+        return _parse_batches(batches, keep_header)
+
+    return files.repartition(n, "path").mapInPandas(parse, schema)
+
+
+def _carried(records: DataFrame) -> list[str]:
+    return [c for c in records.columns if c not in ("record_no", "fields", "header")]
 
 
 def header_fields(records: DataFrame) -> DataFrame:
-    """One row per header field: path, position (1-based), raw_name, clean_name (spaces removed)."""
+    """One row per header field: position (1-based), raw_name, clean_name (spaces removed)."""
     header = records.where(F.col("record_no") == 0)
     carried = _carried(records)
     return header.select(*carried, F.posexplode("fields").alias("pos", "raw_name")).select(
@@ -136,25 +154,17 @@ def header_fields(records: DataFrame) -> DataFrame:
         clean_column_name("raw_name").alias("clean_name"))
 
 
-def _carried(records: DataFrame) -> list[str]:
-    return [c for c in records.columns if c not in ("record_no", "fields")]
-
-
 def bind_by_header(records: DataFrame, columns: list[str] = S.STATEMENT_COLUMNS) -> DataFrame:
-    """Data records of header files with fields bound by header name (spaces removed, case folded).
+    """Data records of header files with fields bound by header name (spaces removed, case folded)."""
+    names = F.transform("header", lambda c: F.lower(clean_column_name(c)))
+    data = records.where(F.col("record_no") > 0).withColumn("_names", names)
 
-    Each file's header becomes a name-to-position map, joined to the file's
-    records on the path (one row per file, so the join broadcasts when the
-    file count is small and shuffles otherwise).
-    """
-    names = F.transform("fields", lambda c: F.lower(clean_column_name(c)))
-    header = (records.where(F.col("record_no") == 0)
-              .select("path", F.map_from_arrays(names, F.sequence(F.lit(1), F.size("fields"))).alias("_pos")))
-    data = records.where(F.col("record_no") > 0)
-    bound = data.join(header, "path", "left")
-    return bound.select(*_carried(records), "record_no", *[
-        missing_to_null(F.try_element_at("fields", F.try_element_at("_pos", F.lit(c)))).alias(c)
-        for c in columns])
+    def field(c):
+        # First header position with this name (0 when the file lacks the column).
+        pos = F.array_position("_names", F.lit(c)).cast("int")
+        return missing_to_null(F.when(pos > 0, F.try_element_at("fields", pos)))
+
+    return data.select(*_carried(records), "record_no", *[field(c).alias(c) for c in columns])
 
 
 def bind_by_position(records: DataFrame, columns: list[str] = SIGNED_FIELDS) -> DataFrame:
