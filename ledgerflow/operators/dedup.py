@@ -24,21 +24,36 @@ def rank_window(group_cols=("batch_id",)) -> Window:
     return Window.partitionBy(*group_cols, *S.KEY).orderBy(*preference_order())
 
 
-def rank_duplicates(typed: DataFrame, group_cols=("batch_id",)) -> DataFrame:
+# Copies of one row are numbered in chunks of this size, so no array grows with a group.
+EXPAND_CHUNK = 1 << 20
+
+
+def rank_duplicates(typed: DataFrame, group_cols=("batch_id",), chunk: int = EXPAND_CHUNK) -> DataFrame:
     """Every typed row numbered 1..n within its key group, the preferred copy first.
 
     Exact repeats are first collapsed with a count (a partial aggregate before
     the shuffle), so the window sorts one row per distinct (key, file, source);
-    each collapsed row is then expanded back into its numbered copies.
+    each collapsed row is then expanded back into its numbered copies. Rows
+    with more copies than ``chunk`` expand chunk by chunk, and their chunks are
+    spread over tasks first, so a hot row does not number itself in one task.
     """
     cols = [*group_cols, *S.KEY, "sourcefile", "source"]
     collapsed = typed.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     w = rank_window(group_cols)
     offsets = collapsed.withColumn(
         "_before", F.coalesce(F.sum("_copies").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    return (offsets
-            .withColumn("_n", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
-            .select(*cols, (F.col("_before") + F.col("_n")).cast("int").alias("filerank")))
+
+    def numbered(df, lo, hi):
+        return (df.withColumn("_n", F.explode(F.sequence(lo, hi)))
+                .select(*cols, (F.col("_before") + F.col("_n")).cast("int").alias("filerank")))
+
+    small = numbered(offsets.where(F.col("_copies") <= chunk), F.lit(1).cast("long"), F.col("_copies"))
+    chunks = (offsets.where(F.col("_copies") > chunk)
+              .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"),
+                                                         F.floor((F.col("_copies") - 1) / chunk).cast("long"))))
+              .repartition(*cols, "_chunk"))
+    big = numbered(chunks, F.col("_chunk") * chunk + 1, F.least((F.col("_chunk") + 1) * chunk, F.col("_copies")))
+    return small.unionByName(big)
 
 
 def dedup_transactions(typed: DataFrame, group_cols=("batch_id",)) -> DataFrame:

@@ -50,3 +50,10 @@ def test_load_results_do_not_depend_on_partitioning(spark, odd):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert outcomes[0] == outcomes[1]
+
+
+def test_rank_expansion_in_chunks_matches_plain_numbering(spark, odd):
+    typed = typing.typed_rows(tables.landed(spark, odd), None)
+    plain = sorted(tuple(str(x) for x in r) for r in dedup.rank_duplicates(typed).collect())
+    chunked = sorted(tuple(str(x) for x in r) for r in dedup.rank_duplicates(typed, chunk=2).collect())
+    assert plain == chunked
