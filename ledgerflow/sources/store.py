@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow import schemas as S
+from ledgerflow.operators.sizing import materialize_small, maybe_broadcast
 from ledgerflow.operators.typing import normalize_rows
 from ledgerflow.sources import fs
 
@@ -36,10 +37,14 @@ class LedgerStore:
     """Tables of one ledger under ``root``: landing, staging, appended ledger rows and log rows."""
 
     def __init__(self, spark: SparkSession, root: str, base_ledger: DataFrame | None = None,
-                 base_log: DataFrame | None = None, id_floor: int = 0):
+                 base_log: DataFrame | None = None, id_floor: int = 0,
+                 external_landing: DataFrame | None = None):
         self.spark = spark
         self.id_floor = id_floor
         self._committed = False
+        # A landing table written by someone else (read, never rewritten): its finished
+        # batches are cleared by recording their ids, not by deleting its files.
+        self.external_landing = external_landing
         self.root = root.rstrip("/")
         self.base_ledger = base_ledger if base_ledger is not None else spark.createDataFrame([], S.LEDGER_SCHEMA)
         self.base_log = base_log if base_log is not None else spark.createDataFrame([], S.LOG_SCHEMA)
@@ -57,6 +62,10 @@ class LedgerStore:
     def loads_path(self) -> str:
         return f"{self.root}/loads"
 
+    @property
+    def consumed_path(self) -> str:
+        return f"{self.root}/landing_consumed"
+
     @property
     def landing_path(self) -> str:
         return f"{self.root}/raw_txns"
@@ -90,14 +99,13 @@ class LedgerStore:
         if not committed:
             return rows
         markers = self.appended_log(exclude).select("load_dt").distinct()
-        # One row per committed load: the log is as long as the number of loads.
-        return rows.join(F.broadcast(markers), "load_dt", "left_semi").select(*S.LEDGER_COLUMNS)
+        return rows.join(markers, "load_dt", "left_semi").select(*S.LEDGER_COLUMNS)
 
     def loads(self, exclude: str | None = None) -> DataFrame:
         """Committed loads: batch_id, load_dt and the rows each inserted."""
         rows = self._read_commits(self.loads_path, LOADS_SCHEMA, exclude).select(*LOADS_SCHEMA.fieldNames())
         markers = self.appended_log(exclude).select("load_dt").distinct()
-        return rows.join(F.broadcast(markers), "load_dt", "left_semi")
+        return rows.join(markers, "load_dt", "left_semi")
 
     def has_committed_loads(self, exclude: str | None = None) -> bool:
         if exclude is None and self._committed:
@@ -150,7 +158,21 @@ class LedgerStore:
 
     # -- landing and staging -----------------------------------------------
     def landing(self) -> DataFrame:
-        return self._read(self.landing_path, S.LANDING_SCHEMA)
+        """Landing rows awaiting promotion: the store's own table plus any external one, less cleared batches."""
+        rows = self._read(self.landing_path, S.LANDING_SCHEMA)
+        if self.external_landing is not None:
+            rows = rows.unionByName(self.external_landing.select(*S.LANDING_SCHEMA.fieldNames()))
+        if not fs.exists(self.spark, self.consumed_path):
+            return rows
+        consumed = self.spark.read.schema("batch_id long").parquet(self.consumed_path).distinct()
+        consumed, n = materialize_small(consumed)
+        return rows.join(maybe_broadcast(consumed, n), "batch_id", "left_anti")
+
+    def clear_landing(self, batches: DataFrame) -> None:
+        """Clear finished batches: empty the store's own landing table, mark the batches consumed."""
+        self.truncate(self.landing_path, S.LANDING_SCHEMA, only_if_present=True)
+        if self.external_landing is not None:
+            batches.select("batch_id").coalesce(1).write.mode("append").parquet(self.consumed_path)
 
     def _landing_schema(self):
         return S.LANDING_SCHEMA
