@@ -325,3 +325,41 @@ def approx_distinct_keys_per_batch(spark: SparkSession, tables_dir: str, rsd: fl
     key = F.struct(*[F.col(c) for c in S.KEY])
     return (landed.groupBy("batch_id")
             .agg(F.approx_count_distinct(key, rsd).cast("double").alias("estimated_keys")))
+
+
+# -- batch_overlap_report ----------------------------------------------------
+BATCH_OVERLAP_REPORT_SQL = f"""
+WITH {SURVIVORS_CTE},
+keyed AS (
+  SELECT batch_id, COALESCE(transactiondate, DATE '2100-12-31') AS d, COALESCE(narration, '') AS n,
+         COALESCE(debit, 0) AS db, COALESCE(credit, 0) AS cr, COALESCE(balance, 0) AS bl
+  FROM survivors),
+firsts AS (SELECT d, n, db, cr, bl, min(batch_id) AS first_batch FROM keyed GROUP BY ALL),
+stored AS (SELECT DISTINCT COALESCE(transactiondate, DATE '2100-12-31') AS d, COALESCE(narration, '') AS n,
+                  COALESCE(debit, 0) AS db, COALESCE(credit, 0) AS cr, COALESCE(balance, 0) AS bl
+           FROM ledger_txns)
+SELECT k.batch_id, count(*) AS distinct_rows,
+       count(*) FILTER (WHERE f.first_batch < k.batch_id) AS seen_in_earlier_batches,
+       count(*) FILTER (WHERE s.d IS NOT NULL) AS held_by_ledger
+FROM keyed k
+JOIN firsts f USING (d, n, db, cr, bl)
+LEFT JOIN stored s USING (d, n, db, cr, bl)
+GROUP BY k.batch_id
+"""
+
+
+def batch_overlap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per loadable batch: its distinct rows, how many an earlier batch also holds, how many the ledger holds.
+
+    Keys are compared in stand-in form, as the ledger match compares them. The
+    first batch of each key is an aggregate (combined map-side); the ledger's
+    keys are made distinct before the join.
+    """
+    keyed = reconcile.with_match_key(survivors(spark, tables_dir))
+    firsts = keyed.groupBy(*reconcile.MATCH_KEY).agg(F.min("batch_id").alias("_first"))
+    stored = reconcile.ledger_match_keys(tables.ledger(spark, tables_dir)).withColumn("_held", F.lit(1))
+    joined = keyed.join(firsts, reconcile.MATCH_KEY).join(stored, reconcile.MATCH_KEY, "left")
+    return (joined.groupBy("batch_id")
+            .agg(F.count(F.lit(1)).alias("distinct_rows"),
+                 F.sum((F.col("_first") < F.col("batch_id")).cast("long")).alias("seen_in_earlier_batches"),
+                 F.count("_held").alias("held_by_ledger")))

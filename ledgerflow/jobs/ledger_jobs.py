@@ -213,3 +213,21 @@ def narration_text_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ledgerflow.operators import text_model
 
     return text_model.train_and_score(tables.ledger(spark, tables_dir))
+
+
+# -- ledger_monthly_totals ---------------------------------------------------
+LEDGER_MONTHLY_TOTALS_SQL = """
+SELECT CAST(date_trunc('month', transactiondate) AS DATE) AS month, source, count(*) AS rows,
+       CAST(COALESCE(sum(debit), 0) AS DECIMAL(29,2)) AS total_debit,
+       CAST(COALESCE(sum(credit), 0) AS DECIMAL(29,2)) AS total_credit
+FROM ledger_txns GROUP BY ALL
+"""
+
+
+def ledger_monthly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per calendar month and bank: ledger rows, money out and money in, as stored."""
+    led = tables.ledger(spark, tables_dir)
+    return (led.groupBy(F.trunc("transactiondate", "month").alias("month"), "source")
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 F.coalesce(F.sum("debit"), F.lit(0)).cast("decimal(29,2)").alias("total_debit"),
+                 F.coalesce(F.sum("credit"), F.lit(0)).cast("decimal(29,2)").alias("total_credit")))
