@@ -194,6 +194,30 @@ class LedgerStore:
                                  else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
         rows.write.mode("append").parquet(path)
 
+    @property
+    def raw_path(self) -> str:
+        return f"{self.root}/raw_txns"
+
+    def create_tables(self, namespace: str | None = None) -> dict[str, str]:
+        """Create the four tables empty, dropping earlier contents: raw, staging, ledger and log.
+
+        The ledger and log start with one empty commit. With ``namespace``, the
+        tables are also registered in the session catalog as external Parquet
+        tables (``<namespace>.raw_txns``, ``stg_txns``, ``std_txns``, ``log``).
+        Returns table name to path.
+        """
+        made = {"raw_txns": (self.raw_path, S.RAW_SCHEMA), "stg_txns": (self.staging_path, S.STAGED_SCHEMA),
+                "std_txns": (self.ledger_path, S.LEDGER_SCHEMA), "log": (self.log_path, S.LOG_SCHEMA)}
+        for name, (path, schema) in made.items():
+            target = f"{path}/commit=init" if name in ("std_txns", "log") else path
+            self.truncate(target, schema)
+        if namespace:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{self.root}/catalog'")
+            for name, (path, _) in made.items():
+                self.spark.sql(f"DROP TABLE IF EXISTS {namespace}.{name}")
+                self.spark.sql(f"CREATE TABLE {namespace}.{name} USING parquet LOCATION '{path}'")
+        return {name: path for name, (path, _) in made.items()}
+
     def insert_select(self, rows: DataFrame, path: str, schema, id_col: str | None = None) -> None:
         """INSERT INTO table (listed columns) SELECT ...: unlisted columns take their defaults.
 

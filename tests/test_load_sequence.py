@@ -84,3 +84,28 @@ def test_resume_drops_unlogged_loads(spark, odd):
     assert ledger.agg(F.min("id")).collect()[0][0] is not None
     new = ledger.join(base.select("id"), "id", "left_anti")
     assert new.agg(F.min("id")).collect()[0][0] > base.agg(F.max("id")).collect()[0][0]
+
+
+def test_insert_select_fills_defaults(spark, odd):
+    from compare import canonical
+
+    from ledgerflow.jobs import landing_jobs as LJ
+
+    staged = DJ.insert_select(spark, odd)
+    assert staged.where("stg_id IS NULL OR filerank IS NOT NULL").count() == 0
+    assert staged.select("stg_id").distinct().count() == staged.count()
+    cols = ["transactiondate", "narration", "debit", "credit", "balance", "sourcefile", "source"]
+    got = [tuple(r) for r in staged.select(*cols).collect()]
+    want = [tuple(r) for r in LJ.typed_projection(spark, odd).select(*cols).collect()]
+    assert canonical(got) == canonical(want)
+
+
+def test_assign_ids_rise_with_batches(spark, odd):
+    from ledgerflow.jobs import landing_jobs as LJ
+
+    rows = LJ.assign_ids(spark, odd)
+    base_max = tables.ledger(spark, odd).agg(F.max("id")).collect()[0][0]
+    assert rows.select("id").distinct().count() == rows.count() == LJ.new_rows_anti_join(spark, odd).count()
+    spans = rows.groupBy("batch_id").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).orderBy("batch_id").collect()
+    assert spans[0].lo > base_max
+    assert all(a.hi < b.lo for a, b in zip(spans, spans[1:]))

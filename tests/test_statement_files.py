@@ -158,3 +158,13 @@ def test_a_run_with_a_bad_value_changes_nothing(spark, layouts):
     assert messages == ["1 rows inserted into etl.std_txns by etl.RawToStd",
                         "0 rows inserted into etl.std_txns by etl.RawToStd"]
     assert store.ledger().count() == 1
+
+
+def test_create_tables_registers_empty_tables(spark):
+    store = LedgerStore(spark, work_path(spark, "created"))
+    made = store.create_tables(namespace="ledgerflow_test_etl")
+    assert set(made) == {"raw_txns", "stg_txns", "std_txns", "log"}
+    for name in made:
+        assert spark.table(f"ledgerflow_test_etl.{name}").count() == 0
+    assert spark.table("ledgerflow_test_etl.std_txns").columns[:9] == S.LEDGER_COLUMNS
+    assert store.ledger().count() == 0 and store.log().count() == 0
