@@ -49,10 +49,13 @@ def batch_status(landed: DataFrame) -> DataFrame:
     costs one row per map task on the wire.
     """
     checked = with_row_checks(landed.select("batch_id", "transactiondate", *S.AMOUNT_COLUMNS))
+    day = F.coalesce(P.parse_date(F.col("transactiondate")), F.lit(S.SENTINEL_DATE))
     return (checked.groupBy("batch_id")
             .agg(F.count(F.lit(1)).alias("landed_rows"),
-                 F.min(F.col("row_ok").cast("int")).alias("_all_ok"))
-            .select("batch_id", "landed_rows", (F.col("_all_ok") == 1).alias("loadable")))
+                 F.min(F.col("row_ok").cast("int")).alias("_all_ok"),
+                 F.min(day).alias("first_day"), F.max(day).alias("last_day"))
+            .select("batch_id", "landed_rows", (F.col("_all_ok") == 1).alias("loadable"),
+                    "first_day", "last_day"))
 
 
 def typed_rows(landed: DataFrame, loadable_batches: DataFrame | None) -> DataFrame:

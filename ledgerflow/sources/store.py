@@ -30,6 +30,7 @@ LOADS_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
     T.StructField("load_dt", T.TimestampNTZType()),
     T.StructField("inserted", T.LongType()),
+    T.StructField("max_id", T.LongType()),
 ])
 
 
@@ -42,6 +43,7 @@ class LedgerStore:
         self.spark = spark
         self.id_floor = id_floor
         self._committed = False
+        self._base_marks = None
         # A landing table written by someone else (read, never rewritten): its finished
         # batches are cleared by recording their ids, not by deleting its files.
         self.external_landing = external_landing
@@ -122,17 +124,31 @@ class LedgerStore:
     def high_water_marks(self, exclude: str | None = None) -> tuple[int, int, object]:
         """(greatest ledger id, greatest log id, greatest load time) over everything stored.
 
-        Uncommitted rows count too, so a retried load never reuses their ids or
-        time. One aggregate job over the id and time columns only.
+        The starting ledger and log are scanned once per store (id and time
+        columns only). Every commit records its greatest id and its load time
+        in the loads table before writing ledger rows, so later loads read only
+        that small table, and a retried load never reuses the ids or time of a
+        stopped attempt.
         """
-        led = (self.base_ledger.select(F.col("id").alias("led_id"), "load_dt")
-               .unionByName(self.appended_ledger(committed=False, exclude=exclude)
-                            .select(F.col("id").alias("led_id"), "load_dt")))
-        log = self.log(exclude).select(F.col("id").alias("log_id"), "load_dt")
-        marks = (led.withColumn("log_id", F.lit(None).cast("long"))
-                 .unionByName(log.withColumn("led_id", F.lit(None).cast("long")))
-                 .agg(F.max("led_id"), F.max("log_id"), F.max("load_dt")).collect()[0])
-        return max(int(marks[0] or 0), self.id_floor), int(marks[1] or 0), marks[2]
+        if self._base_marks is None:
+            led = self.base_ledger.select(F.col("id").alias("led_id"), "load_dt",
+                                          F.lit(None).cast("long").alias("log_id"))
+            log = self.base_log.select(F.lit(None).cast("long").alias("led_id"), "load_dt",
+                                       F.col("id").alias("log_id"))
+            self._base_marks = tuple(led.unionByName(log).agg(
+                F.max("led_id"), F.max("log_id"), F.max("load_dt")).collect()[0])
+        loads = self._read_commits(self.loads_path, LOADS_SCHEMA, exclude)
+        logs = self.appended_log(exclude)
+        own = (loads.select(F.col("max_id").alias("led_id"), "load_dt", F.lit(None).cast("long").alias("log_id"))
+               .unionByName(logs.select(F.lit(None).cast("long").alias("led_id"), "load_dt",
+                                        F.col("id").alias("log_id")))
+               .agg(F.max("led_id"), F.max("log_id"), F.max("load_dt")).collect()[0])
+
+        def top(a, b):
+            return b if a is None else a if b is None else max(a, b)
+
+        led_id, log_id, when = (top(x, y) for x, y in zip(self._base_marks, own))
+        return max(int(led_id or 0), self.id_floor), int(log_id or 0), when
 
     def max_ids(self, exclude: str | None = None) -> tuple[int, int]:
         """(greatest ledger id, greatest log id) over everything stored, uncommitted rows included."""
@@ -148,10 +164,10 @@ class LedgerStore:
         its earlier attempt instead of adding to it.
         """
         token = token or uuid.uuid4().hex
-        ledger_rows.select(*S.LEDGER_COLUMNS).write.mode("overwrite").parquet(f"{self.ledger_path}/commit={token}")
         if loads is not None:
             loads.select(*LOADS_SCHEMA.fieldNames()).coalesce(1).write.mode("overwrite").parquet(
                 f"{self.loads_path}/commit={token}")
+        ledger_rows.select(*S.LEDGER_COLUMNS).write.mode("overwrite").parquet(f"{self.ledger_path}/commit={token}")
         log_rows.select(*S.LOG_COLUMNS).coalesce(1).write.mode("overwrite").parquet(f"{self.log_path}/commit={token}")
         self._committed = True
         return token

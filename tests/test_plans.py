@@ -57,3 +57,17 @@ def test_rank_expansion_in_chunks_matches_plain_numbering(spark, odd):
     plain = sorted(tuple(str(x) for x in r) for r in dedup.rank_duplicates(typed).collect())
     chunked = sorted(tuple(str(x) for x in r) for r in dedup.rank_duplicates(typed, chunk=2).collect())
     assert plain == chunked
+
+
+def test_ledger_scan_is_pruned_to_the_batches_dates(spark, sf0001):
+    import datetime as dt
+
+    landed, ledger = tables.landed(spark, sf0001), tables.ledger(spark, sf0001)
+    survivors = L.survivors_of(landed, None).checkpoint(eager=True)
+    day_range = (dt.date(2024, 1, 1), dt.date(2024, 3, 31))
+    df = resolve_inserts(survivors, ledger, 1, day_range)
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    text = df._jdf.queryExecution().explainString(mode)
+    pushed = [line for line in text.split("\n") if line.startswith("PushedFilters") and "transactiondate" in line]
+    assert any("GreaterThanOrEqual(transactiondate,2024-01-01)" in p and
+               "LessThanOrEqual(transactiondate,2024-03-31)" in p for p in pushed)
