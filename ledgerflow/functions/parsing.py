@@ -55,7 +55,7 @@ def money_is_valid(c) -> Column:
 
 
 def number_sign_test(c) -> tuple[Column, Column]:
-    """(is credit, is debit) for a signed amount text, judged on the full value.
+    """(is credit, is debit) for a signed amount text, tested on the full value.
 
     Zero, including '-0.00', is a credit; '-0.004' is a debit. Text that is not a
     number is neither.

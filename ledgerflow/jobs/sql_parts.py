@@ -1,4 +1,4 @@
-"""SQL building blocks shared by the reference SQL of the jobs (DuckDB dialect)."""
+"""SQL building blocks shared by the result SQL of the jobs (DuckDB dialect)."""
 
 from __future__ import annotations
 

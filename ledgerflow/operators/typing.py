@@ -1,7 +1,7 @@
-"""Typing landed text rows into the staged form, and the batch verdict.
+"""Typing landed text rows into the staged form, and the batch status.
 
-A batch loads only when every one of its rows types. Rows are judged one by
-one (a projection, no shuffle); the verdict per batch is a small aggregate.
+A batch loads only when every one of its rows types. Rows are checked one by
+one (a projection, no shuffle); the status per batch is a small aggregate.
 """
 
 from __future__ import annotations
