@@ -22,6 +22,9 @@ MONEY = T.DecimalType(19, 2)
 
 RAW_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in RAW_COLUMNS])
 
+# Landing rows of an intake run, with the folder each came from.
+INTAKE_SCHEMA = T.StructType([T.StructField("folder", T.StringType())] + RAW_SCHEMA.fields)
+
 # The landing table holds several batches awaiting promotion, told apart by ``batch_id``.
 LANDING_SCHEMA = T.StructType(RAW_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
 

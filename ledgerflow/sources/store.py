@@ -44,6 +44,8 @@ class LedgerStore:
         self.id_floor = id_floor
         self._committed = False
         self._base_marks = None
+        # Paths this store object created in this run: the only ones it may empty.
+        self._made: set[str] = set()
         # A landing table written by someone else (read, never rewritten): its finished
         # batches are cleared by recording their ids, not by deleting its files.
         self.external_landing = external_landing
@@ -81,47 +83,46 @@ class LedgerStore:
             return self.spark.read.schema(schema).parquet(path)
         return self.spark.createDataFrame([], schema)
 
-    def _read_commits(self, path: str, schema, exclude: str | None = None) -> DataFrame:
+    def _read_commits(self, path: str, schema) -> DataFrame:
         """Rows written by ``append_load`` under ``path/commit=<token>``, with their ``commit`` token."""
         with_token = T.StructType(schema.fields + [T.StructField("commit", T.StringType())])
         if not fs.exists(self.spark, path):
             return self.spark.createDataFrame([], with_token)
-        rows = self.spark.read.schema(with_token).option("basePath", path).parquet(path)
-        return rows.where(F.col("commit") != exclude) if exclude is not None else rows
+        return self.spark.read.schema(with_token).option("basePath", path).parquet(path)
 
     # -- log and ledger ----------------------------------------------------
-    def appended_log(self, exclude: str | None = None) -> DataFrame:
-        return self._read_commits(self.log_path, S.LOG_SCHEMA, exclude).select(*S.LOG_COLUMNS)
+    def appended_log(self) -> DataFrame:
+        return self._read_commits(self.log_path, S.LOG_SCHEMA).select(*S.LOG_COLUMNS)
 
-    def log(self, exclude: str | None = None) -> DataFrame:
-        return self.base_log.select(*S.LOG_COLUMNS).unionByName(self.appended_log(exclude))
+    def log(self) -> DataFrame:
+        return self.base_log.select(*S.LOG_COLUMNS).unionByName(self.appended_log())
 
-    def appended_ledger(self, committed: bool = True, exclude: str | None = None) -> DataFrame:
-        rows = self._read_commits(self.ledger_path, S.LEDGER_SCHEMA, exclude).select(*S.LEDGER_COLUMNS)
+    def appended_ledger(self, committed: bool = True) -> DataFrame:
+        rows = self._read_commits(self.ledger_path, S.LEDGER_SCHEMA).select(*S.LEDGER_COLUMNS)
         if not committed:
             return rows
-        markers = self.appended_log(exclude).select("load_dt").distinct()
+        markers = self.appended_log().select("load_dt").distinct()
         return rows.join(markers, "load_dt", "left_semi").select(*S.LEDGER_COLUMNS)
 
-    def loads(self, exclude: str | None = None) -> DataFrame:
+    def loads(self) -> DataFrame:
         """Committed loads: batch_id, load_dt and the rows each inserted."""
-        rows = self._read_commits(self.loads_path, LOADS_SCHEMA, exclude).select(*LOADS_SCHEMA.fieldNames())
-        markers = self.appended_log(exclude).select("load_dt").distinct()
+        rows = self._read_commits(self.loads_path, LOADS_SCHEMA).select(*LOADS_SCHEMA.fieldNames())
+        markers = self.appended_log().select("load_dt").distinct()
         return rows.join(markers, "load_dt", "left_semi")
 
-    def has_committed_loads(self, exclude: str | None = None) -> bool:
-        if exclude is None and self._committed:
+    def has_committed_loads(self) -> bool:
+        if self._committed:
             return True
-        return not self.appended_log(exclude).isEmpty()
+        return not self.appended_log().isEmpty()
 
-    def ledger(self, exclude: str | None = None) -> DataFrame:
+    def ledger(self) -> DataFrame:
         """The ledger as readers see it: starting rows (normalised after a load) and committed loads."""
         base = self.base_ledger.select(*S.LEDGER_COLUMNS)
-        if self.has_committed_loads(exclude):
+        if self.has_committed_loads():
             base = normalize_rows(base).select(*S.LEDGER_COLUMNS)
-        return base.unionByName(self.appended_ledger(exclude=exclude))
+        return base.unionByName(self.appended_ledger())
 
-    def high_water_marks(self, exclude: str | None = None) -> tuple[int, int, object]:
+    def high_water_marks(self) -> tuple[int, int, object]:
         """(greatest ledger id, greatest log id, greatest load time) over everything stored.
 
         The starting ledger and log are scanned once per store (id and time
@@ -137,8 +138,8 @@ class LedgerStore:
                                        F.col("id").alias("log_id"))
             self._base_marks = tuple(led.unionByName(log).agg(
                 F.max("led_id"), F.max("log_id"), F.max("load_dt")).collect()[0])
-        loads = self._read_commits(self.loads_path, LOADS_SCHEMA, exclude)
-        logs = self.appended_log(exclude)
+        loads = self._read_commits(self.loads_path, LOADS_SCHEMA)
+        logs = self.appended_log()
         own = (loads.select(F.col("max_id").alias("led_id"), "load_dt", F.lit(None).cast("long").alias("log_id"))
                .unionByName(logs.select(F.lit(None).cast("long").alias("led_id"), "load_dt",
                                         F.col("id").alias("log_id")))
@@ -150,28 +151,37 @@ class LedgerStore:
         led_id, log_id, when = (top(x, y) for x, y in zip(self._base_marks, own))
         return max(int(led_id or 0), self.id_floor), int(log_id or 0), when
 
-    def max_ids(self, exclude: str | None = None) -> tuple[int, int]:
+    def max_ids(self) -> tuple[int, int]:
         """(greatest ledger id, greatest log id) over everything stored, uncommitted rows included."""
-        led_id, log_id, _ = self.high_water_marks(exclude)
+        led_id, log_id, _ = self.high_water_marks()
         return led_id, log_id
 
     def append_load(self, ledger_rows: DataFrame, log_rows: DataFrame, loads: DataFrame | None = None,
-                    token: str | None = None) -> str:
-        """Write one commit: ledger rows, per-batch load rows, then log rows (the commit marker).
+                    label: str | None = None) -> str:
+        """Write one commit: per-batch load rows, ledger rows, then log rows (the commit marker).
 
-        Each part goes to ``commit=<token>``, replaced if the same token is
-        written again, so a replayed commit (a restarted micro-batch) replaces
-        its earlier attempt instead of adding to it.
+        Each part goes to a new ``commit=<token>`` folder; nothing is replaced.
+        ``label`` prefixes the token (e.g. the micro-batch that made it), so a
+        replayed micro-batch can tell it was already committed.
         """
-        token = token or uuid.uuid4().hex
+        token = f"{label}-{uuid.uuid4().hex}" if label else uuid.uuid4().hex
         if loads is not None:
-            loads.select(*LOADS_SCHEMA.fieldNames()).coalesce(1).write.mode("overwrite").parquet(
+            loads.select(*LOADS_SCHEMA.fieldNames()).coalesce(1).write.mode("errorifexists").parquet(
                 f"{self.loads_path}/commit={token}")
-        ledger_rows.select(*S.LEDGER_COLUMNS).write.mode("overwrite").parquet(f"{self.ledger_path}/commit={token}")
-        log_rows.select(*S.LOG_COLUMNS).coalesce(1).write.mode("overwrite").parquet(f"{self.log_path}/commit={token}")
+        ledger_rows.select(*S.LEDGER_COLUMNS).write.mode("errorifexists").parquet(f"{self.ledger_path}/commit={token}")
+        log_rows.select(*S.LOG_COLUMNS).coalesce(1).write.mode("errorifexists").parquet(
+            f"{self.log_path}/commit={token}")
         self._committed = True
         return token
 
+    def committed_with_label(self, label: str) -> bool:
+        """Whether a commit labelled ``label`` finished (its log row exists)."""
+        if not fs.exists(self.spark, self.loads_path):
+            return False
+        loads = self._read_commits(self.loads_path, LOADS_SCHEMA).where(F.col("commit").startswith(label + "-"))
+        markers = self.appended_log().select("load_dt").distinct()
+        return not loads.join(markers, "load_dt", "left_semi").isEmpty()
+
     # -- landing and staging -----------------------------------------------
     def landing(self) -> DataFrame:
         """Landing rows awaiting promotion: the store's own table plus any external one, less cleared batches."""
@@ -185,10 +195,10 @@ class LedgerStore:
         return rows.join(maybe_broadcast(consumed, n), "batch_id", "left_anti")
 
     def clear_landing(self, batches: DataFrame) -> None:
-        """Clear finished batches: empty the store's own landing table, mark the batches consumed."""
-        self.truncate(self.landing_path, S.LANDING_SCHEMA, only_if_present=True)
-        if self.external_landing is not None:
-            batches.select("batch_id").coalesce(1).write.mode("append").parquet(self.consumed_path)
+        """Clear finished batches: mark them consumed, and empty the landing table if this run made it."""
+        batches.select("batch_id").coalesce(1).write.mode("append").parquet(self.consumed_path)
+        if self.landing_path in self._made:
+            self.truncate(self.landing_path, S.LANDING_SCHEMA)
 
     def _landing_schema(self):
         return S.LANDING_SCHEMA
@@ -215,7 +225,7 @@ class LedgerStore:
         return f"{self.root}/raw_txns"
 
     def create_tables(self, namespace: str | None = None) -> dict[str, str]:
-        """Create the four tables empty, dropping earlier contents: raw, staging, ledger and log.
+        """Create the four tables empty: raw, staging, ledger and log (a fresh store root per run).
 
         The ledger and log start with one empty commit. With ``namespace``, the
         tables are also registered in the session catalog as external Parquet
@@ -252,13 +262,23 @@ class LedgerStore:
                 cols.append(F.monotonically_increasing_id().cast(f.dataType).alias(f.name))
             else:
                 cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+        if not fs.exists(self.spark, path):
+            self._made.add(path)
         rows.select(*cols).write.mode("append").parquet(path)
 
     def table(self, path: str, schema) -> DataFrame:
         return self._read(path, schema)
 
     def truncate(self, path: str, schema, only_if_present: bool = False) -> None:
-        """Empty a table this store owns, keeping its schema."""
-        if only_if_present and not fs.exists(self.spark, path):
+        """Empty a table, keeping its schema; a missing table is created empty.
+
+        Only a table this store created in this run is emptied; one left by an
+        earlier run is refused rather than deleted.
+        """
+        exists = fs.exists(self.spark, path)
+        if only_if_present and not exists:
             return
+        if exists and path not in self._made:
+            raise ValueError(f"{path} was not created by this store in this run; not emptying it")
         self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
+        self._made.add(path)

@@ -4,10 +4,12 @@ The landing table is read as a file stream; producers add each batch of rows
 in one write, so a micro-batch holds whole batches. Every micro-batch is
 planned and applied with the rules of the incremental load (batches inside it
 in ascending ``batch_id``), as one commit named after the micro-batch. The
-stream's checkpoint records finished micro-batches; a micro-batch replayed
-after a stop is planned against the ledger without its own earlier attempt and
-replaces that attempt, so no batch loads twice and none is lost. A batch that
-does not type is reported and skipped; the stream goes on.
+stream's checkpoint records finished micro-batches. A micro-batch replayed
+after a stop first asks the store whether a commit labelled with its id
+finished: if so it is skipped, if not (it stopped before its log row) its
+earlier rows were never committed and it loads afresh. So no batch loads twice
+and none is lost. A batch that does not type is reported and skipped; the
+stream goes on.
 """
 
 from __future__ import annotations
@@ -20,9 +22,12 @@ from ledgerflow.plans import load as L
 from ledgerflow.sources.store import LedgerStore
 
 
-def load_micro_batch(store: LedgerStore, batch: DataFrame, epoch_id: int, normalize: str = "after") -> DataFrame:
-    """Load the batches of one micro-batch as commit ``epoch-<id>``; returns their outcome."""
-    return L.load_batches(store, batch, normalize, clear_landing=False, token=f"epoch-{epoch_id}")
+def load_micro_batch(store: LedgerStore, batch: DataFrame, epoch_id: int, normalize: str = "after") -> None:
+    """Load the batches of one micro-batch as a commit labelled ``epoch-<id>``, once."""
+    label = f"epoch-{epoch_id}"
+    if store.committed_with_label(label):
+        return
+    L.load_batches(store, batch, normalize, clear_landing=False, label=label)
 
 
 def start_ledger_stream(spark: SparkSession, landing_dir: str, store: LedgerStore, checkpoint_location: str,
