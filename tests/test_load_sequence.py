@@ -109,3 +109,15 @@ def test_assign_ids_rise_with_batches(spark, odd):
     spans = rows.groupBy("batch_id").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).orderBy("batch_id").collect()
     assert spans[0].lo > base_max
     assert all(a.hi < b.lo for a, b in zip(spans, spans[1:]))
+
+
+def test_reload_passes_match_the_model(spark, odd):
+    landed, ledger = _model_inputs(odd)
+    want = {}
+    for mode in ("after", "before"):
+        current = ledger
+        for number in (1, 2, 3):
+            out, current = model.run_loads(landed, current, mode)
+            want[(mode, number)] = sum(v[2] for v in out.values())
+    got = {(r.mode, r["pass"]): r.inserted for r in DJ.repeated_reload_passes(spark, odd).collect()}
+    assert got == want
