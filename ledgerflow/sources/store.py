@@ -34,6 +34,10 @@ LOADS_SCHEMA = T.StructType([
 ])
 
 
+# Appended ledger rows are laid out by the first day of their transaction month.
+MONTH_FIELD = T.StructField("txn_month", T.DateType())
+
+
 class LedgerStore:
     """Tables of one ledger under ``root``: landing, staging, appended ledger rows and log rows."""
 
@@ -83,9 +87,12 @@ class LedgerStore:
             return self.spark.read.schema(schema).parquet(path)
         return self.spark.createDataFrame([], schema)
 
-    def _read_commits(self, path: str, schema) -> DataFrame:
-        """Rows written by ``append_load`` under ``path/commit=<token>``, with their ``commit`` token."""
-        with_token = T.StructType(schema.fields + [T.StructField("commit", T.StringType())])
+    def _read_commits(self, path: str, schema, partitions=()) -> DataFrame:
+        """Rows written by ``append_load`` under ``path/commit=<token>``, with their ``commit`` token.
+
+        ``partitions`` names further partition columns below the commit folder.
+        """
+        with_token = T.StructType(schema.fields + [T.StructField("commit", T.StringType())] + list(partitions))
         if not fs.exists(self.spark, path):
             return self.spark.createDataFrame([], with_token)
         return self.spark.read.schema(with_token).option("basePath", path).parquet(path)
@@ -97,8 +104,19 @@ class LedgerStore:
     def log(self) -> DataFrame:
         return self.base_log.select(*S.LOG_COLUMNS).unionByName(self.appended_log())
 
-    def appended_ledger(self, committed: bool = True) -> DataFrame:
-        rows = self._read_commits(self.ledger_path, S.LEDGER_SCHEMA).select(*S.LEDGER_COLUMNS)
+    def appended_ledger(self, committed: bool = True, day_range: tuple | None = None) -> DataFrame:
+        """Appended ledger rows (committed ones unless ``committed`` is False).
+
+        Rows are stored by transaction month; with ``day_range`` only the
+        months it touches are read (rows of other days are still filtered by
+        the caller).
+        """
+        rows = self._read_commits(self.ledger_path, S.LEDGER_SCHEMA, [MONTH_FIELD])
+        if day_range is not None and day_range[0] is not None:
+            lo, hi = (d.replace(day=1) for d in day_range)
+            rows = rows.where(F.col(MONTH_FIELD.name).between(F.lit(lo), F.lit(hi))
+                              | F.col(MONTH_FIELD.name).isNull())
+        rows = rows.select(*S.LEDGER_COLUMNS)
         if not committed:
             return rows
         markers = self.appended_log().select("load_dt").distinct()
@@ -115,12 +133,15 @@ class LedgerStore:
             return True
         return not self.appended_log().isEmpty()
 
-    def ledger(self) -> DataFrame:
-        """The ledger as readers see it: starting rows (normalised after a load) and committed loads."""
+    def ledger(self, day_range: tuple | None = None) -> DataFrame:
+        """The ledger as readers see it: starting rows (normalised after a load) and committed loads.
+
+        ``day_range`` lets the appended rows skip whole months outside it.
+        """
         base = self.base_ledger.select(*S.LEDGER_COLUMNS)
         if self.has_committed_loads():
             base = normalize_rows(base).select(*S.LEDGER_COLUMNS)
-        return base.unionByName(self.appended_ledger())
+        return base.unionByName(self.appended_ledger(day_range=day_range))
 
     def high_water_marks(self) -> tuple[int, int, object]:
         """(greatest ledger id, greatest log id, greatest load time) over everything stored.
@@ -166,14 +187,24 @@ class LedgerStore:
         """
         token = f"{label}-{uuid.uuid4().hex}" if label else uuid.uuid4().hex
         if loads is not None:
-            loads.select(*LOADS_SCHEMA.fieldNames()).coalesce(1).write.mode("errorifexists").parquet(
-                f"{self.loads_path}/commit={token}")
-        ledger_rows.select(*S.LEDGER_COLUMNS).write.mode("errorifexists").parquet(f"{self.ledger_path}/commit={token}")
+            self.write_loads(loads, token)
+        self.write_ledger_rows(ledger_rows, token)
         log_rows.select(*S.LOG_COLUMNS).coalesce(1).write.mode("errorifexists").parquet(
             f"{self.log_path}/commit={token}")
         self._committed = True
         return token
 
+    def write_loads(self, loads: DataFrame, token: str) -> None:
+        """The per-batch rows of commit ``token`` (first of its three writes)."""
+        loads.select(*LOADS_SCHEMA.fieldNames()).coalesce(1).write.mode("errorifexists").parquet(
+            f"{self.loads_path}/commit={token}")
+
+    def write_ledger_rows(self, ledger_rows: DataFrame, token: str) -> None:
+        """The ledger rows of commit ``token``, laid out by transaction month."""
+        (ledger_rows.select(*S.LEDGER_COLUMNS)
+         .withColumn(MONTH_FIELD.name, F.trunc("transactiondate", "month"))
+         .write.partitionBy(MONTH_FIELD.name).mode("errorifexists").parquet(f"{self.ledger_path}/commit={token}"))
+
     def committed_with_label(self, label: str) -> bool:
         """Whether a commit labelled ``label`` finished (its log row exists)."""
         if not fs.exists(self.spark, self.loads_path):
