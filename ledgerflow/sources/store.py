@@ -131,6 +131,8 @@ class LedgerStore:
     def has_committed_loads(self) -> bool:
         if self._committed:
             return True
+        if not fs.exists(self.spark, self.log_path):
+            return False
         return not self.appended_log().isEmpty()
 
     def ledger(self, day_range: tuple | None = None) -> DataFrame:
@@ -159,12 +161,15 @@ class LedgerStore:
                                        F.col("id").alias("log_id"))
             self._base_marks = tuple(led.unionByName(log).agg(
                 F.max("led_id"), F.max("log_id"), F.max("load_dt")).collect()[0])
-        loads = self._read_commits(self.loads_path, LOADS_SCHEMA)
-        logs = self.appended_log()
-        own = (loads.select(F.col("max_id").alias("led_id"), "load_dt", F.lit(None).cast("long").alias("log_id"))
-               .unionByName(logs.select(F.lit(None).cast("long").alias("led_id"), "load_dt",
-                                        F.col("id").alias("log_id")))
-               .agg(F.max("led_id"), F.max("log_id"), F.max("load_dt")).collect()[0])
+        own = (None, None, None)
+        if fs.exists(self.spark, self.loads_path) or fs.exists(self.spark, self.log_path):
+            loads = self._read_commits(self.loads_path, LOADS_SCHEMA)
+            logs = self.appended_log()
+            own = (loads.select(F.col("max_id").alias("led_id"), "load_dt",
+                                F.lit(None).cast("long").alias("log_id"))
+                   .unionByName(logs.select(F.lit(None).cast("long").alias("led_id"), "load_dt",
+                                            F.col("id").alias("log_id")))
+                   .agg(F.max("led_id"), F.max("log_id"), F.max("load_dt")).collect()[0])
 
         def top(a, b):
             return b if a is None else a if b is None else max(a, b)
@@ -200,10 +205,18 @@ class LedgerStore:
             f"{self.loads_path}/commit={token}")
 
     def write_ledger_rows(self, ledger_rows: DataFrame, token: str) -> None:
-        """The ledger rows of commit ``token``, laid out by transaction month."""
+        """The ledger rows of commit ``token``, laid out by transaction month.
+
+        Rows are range-partitioned on (month, id) first, so each writing task
+        covers a contiguous run of months (few files per month) and a month
+        holding most rows is still split over several tasks.
+        """
+        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        month = MONTH_FIELD.name
         (ledger_rows.select(*S.LEDGER_COLUMNS)
-         .withColumn(MONTH_FIELD.name, F.trunc("transactiondate", "month"))
-         .write.partitionBy(MONTH_FIELD.name).mode("errorifexists").parquet(f"{self.ledger_path}/commit={token}"))
+         .withColumn(month, F.trunc("transactiondate", "month"))
+         .repartitionByRange(n, month, "id")
+         .write.partitionBy(month).mode("errorifexists").parquet(f"{self.ledger_path}/commit={token}"))
 
     def committed_with_label(self, label: str) -> bool:
         """Whether a commit labelled ``label`` finished (its log row exists)."""
