@@ -24,10 +24,11 @@ _CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "ledgerflow") -> SparkSession:
-    """A session with the settings the jobs assume (AQE on, UTC, ANSI)."""
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "ledgerflow",
+                  conf: dict[str, str] | None = None) -> SparkSession:
+    """A session with the settings the jobs assume (AQE on, UTC, ANSI), plus any ``conf`` given."""
     builder = SparkSession.builder.master(master).appName(app)
-    for key, value in _CONF.items():
+    for key, value in {**_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()

@@ -12,7 +12,8 @@ sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 def spark():
     from ledgerflow.session import build_session
 
-    s = build_session("local[4]", shuffle_partitions=4, app="ledgerflow-tests")
+    warehouse = tempfile.mkdtemp(prefix="ledgerflow-warehouse-")
+    s = build_session("local[4]", shuffle_partitions=4, conf={"spark.sql.warehouse.dir": warehouse}, app="ledgerflow-tests")
     s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerflow-test-ckpt-"))
     yield s
     s.stop()
