@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import packing, quality, tokens
+from ledgerflow.llm import mixing, packing, quality, secrets, tokens
 from ledgerflow.llm.common import read_table
 
 
@@ -32,3 +32,29 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every piece of every document with its place in a training sequence of 2048 tokens."""
     packed = packing.pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"), 2048)
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", F.col("offset"))
+
+
+def found_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's secrets: counts by pattern, a digest of the patterns' spans, and all spans."""
+    found = secrets.scan(read_table(spark, tables_dir, "documents"))
+    fixed = F.filter("spans", lambda x: x["kind"] < 3)
+    count = lambda kind: F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("long")
+    return found.select("row.doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
+                        F.sha2(secrets.listed(fixed), 256).alias("base_sha256"), secrets.listed(F.col("spans")).alias("spans"))
+
+
+MIXTURE = {"clean": 0.98, "toxic": 0.01, "junk": 0.01}
+
+
+def domains(labels: DataFrame) -> DataFrame:
+    """The domain that each labelled document belongs to."""
+    return labels.select("doc_id", F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "junk")
+                         .when(F.col("quality") == 1, "clean").alias("domain"))
+
+
+def mixture_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's tokens, chance of each domain, and the rate at which the target mixture takes it."""
+    mix = mixing.mix(read_table(spark, tables_dir, "documents"), domains(read_table(spark, tables_dir, "labels")), MIXTURE,
+                     columns=["doc_id", "source"])
+    chances = [F.col("posteriors")[k].alias(f"p_{d}") for k, d in enumerate(MIXTURE)]
+    return mix.select("row.doc_id", "row.source", "n_tokens", *chances, "rate", "copies")

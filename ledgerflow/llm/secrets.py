@@ -1,0 +1,130 @@
+"""Finding credentials in texts with Spark's own functions.
+
+Fixed patterns find passwords assigned in text, access keys and long hexadecimal strings. Two Markov models
+over characters then judge the other long strings that hold letters and digits: one learnt from strings that
+the patterns caught, one from ordinary words and identifiers. A string more likely under the first, by
+``margin`` nats a character, is reported as ``random``.
+
+Positions come from what lies between matches: ``split`` gives the gaps, their lengths add up to the starts.
+
+Defined cases: a null or empty text has no spans; without any labelled secret the models start even and report
+nothing; repeated rows are each scanned; input columns, whatever their names, stay together in ``row``.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ledgerflow.llm.common import stored
+
+KINDS = ("assign", "access", "hex", "random")
+ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ACCESS = r"AKIA[A-Z0-9]{16,}"
+HEX = r"[0-9a-f]{24,}"
+LONG = r"(?<![A-Za-z0-9+/_=-])(?=[+/_=0-9-]*[A-Za-z])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}"
+SYMBOLS = "abcdefghijklmnopqrstuvwxyzA0-"  # any capital counts as A, any digit as 0, anything else as -
+_SPANS = "array<struct<start:int,kind:int,end:int,value:string>>"
+Model = list[float]
+
+
+def _matches(text: Column, pattern: str, kind: int, group: int = 0, least: int = 0) -> Column:
+    """Every match of a pattern with its place; those whose group is shorter than ``least`` are left out."""
+    hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    values = hits if group == 0 else F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
+    parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), hits.alias("hit"), values.alias("value"))
+
+    def add(done, part):
+        start = done["at"] + F.length(part["gap"])
+        end = start + F.coalesce(F.length(part["hit"]), F.lit(0))
+        span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), part["value"].alias("value"))
+        keep = part["hit"].isNotNull() & (F.length(part["value"]) >= least)
+        return F.struct(end.alias("at"), F.when(keep, F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).cast(_SPANS).alias("spans"))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
+    return F.when(text.rlike(pattern), F.aggregate(parts, start, add, lambda x: x["spans"])).otherwise(F.array().cast(_SPANS))
+
+
+def _with_spans(docs: DataFrame) -> DataFrame:
+    """``row`` (the document as given) with the spans of the patterns (``base``) and the strings to judge (``long``)."""
+    text = F.coalesce(docs["text"], F.lit(""))
+    return docs.select(
+        F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("row"),
+        F.concat(_matches(text, ASSIGN, 0, 2, 6), _matches(text, ACCESS, 1), _matches(text, HEX, 2)).alias("base"),
+        _matches(text, LONG, 3).alias("long"))
+
+
+def _folded(value: Column) -> Column:
+    folded = F.regexp_replace(F.regexp_replace(value, "[A-Z]", "A"), "[0-9]", "0")
+    return F.regexp_replace(folded, "[^a-zA0]", "-")
+
+
+def train(samples: DataFrame) -> Model:
+    """Log-likelihood ratios of symbol pairs from rows of ``value`` and ``is_secret``.
+
+    Only counts leave the executors, at most two for each pair of symbols.
+    """
+    n = len(SYMBOLS)
+    counts = (samples.where("length(value) > 1").select("is_secret", _folded(F.col("value")).alias("v"))
+              .select("is_secret", F.explode(F.expr("transform(sequence(1, length(v) - 1), i -> substr(v, i, 2))")).alias("pair"))
+              .groupBy("is_secret", "pair").count().collect())
+    seen = {True: [[0.5] * n for _ in range(n)], False: [[0.5] * n for _ in range(n)]}
+    for r in counts:
+        seen[bool(r["is_secret"])][SYMBOLS.index(r["pair"][0])][SYMBOLS.index(r["pair"][1])] += r["count"]
+    return [math.log(seen[True][a][b] / sum(seen[True][a])) - math.log(seen[False][a][b] / sum(seen[False][a]))
+            for a in range(n) for b in range(n)]
+
+
+def score(value: Column, model: Model) -> Column:
+    """Mean log-likelihood ratio a character of a string being random rather than an ordinary identifier."""
+    ratios = F.split(F.lit(",".join(f"{x:.4f}" for x in model)), ",").cast("array<double>")  # folded to a constant
+    v, n = _folded(value), len(SYMBOLS)
+    place = lambda at: F.instr(F.lit(SYMBOLS), F.substring(v, at, F.lit(1))) - 1
+    total = F.aggregate(F.sequence(F.lit(1), F.length(v) - 1), F.lit(0.0),
+                        lambda s, i: s + F.element_at(ratios, place(i) * n + place(i + 1) + 1))
+    return total / (F.length(v) - 1)
+
+
+def samples(docs: DataFrame, spans: DataFrame, ordinary_docs: int = 2000) -> DataFrame:
+    """Labelled strings: all values that the patterns caught, and the longer words of ``ordinary_docs`` documents.
+
+    The documents are those with the smallest hashes of their ids, so the choice does not depend on order.
+    """
+    caught = spans.select(F.explode("base.value").alias("value"), F.lit(True).alias("is_secret"))
+    some = docs.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(ordinary_docs)
+    words = some.select(F.explode(F.regexp_extract_all("text", F.lit("[A-Za-z_-]{6,}"), F.lit(0))).alias("value"), F.lit(False).alias("is_secret"))
+    return caught.unionByName(words)
+
+
+def scan(docs: DataFrame, model: Model | None = None, margin: float = 0.5) -> DataFrame:
+    """``row`` (the document as given) and ``spans``: start, kind (place in ``KINDS``), end and value, in order."""
+    if model is None:
+        spans = stored(_with_spans(docs.select("doc_id", "text")).where("size(base) > 0").select("base"), "secret-spans")
+        model = train(samples(docs, spans))
+    apart = lambda x: ~F.exists("base", lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"]))
+    found = F.filter("long", lambda x: apart(x) & (score(x["value"], model) > margin))
+    return _with_spans(docs).select("row", F.array_sort(F.concat("base", found)).alias("spans"))
+
+
+def redact(docs: DataFrame, mark: str = "[secret]", model: Model | None = None) -> DataFrame:
+    """The documents with every span replaced by ``mark`` and ``n_chars``, where there is one, counted anew."""
+    found = scan(docs, model)
+    cut = F.aggregate(
+        "spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")),
+        lambda done, x: F.struct(
+            F.greatest(done["at"], x["end"]).alias("at"),
+            F.when(x["start"] >= done["at"], F.concat(done["text"], F.substring(F.col("row.text"), done["at"] + 1, x["start"] - done["at"]), F.lit(mark)))
+            .otherwise(done["text"]).alias("text")),
+        lambda done: F.concat(done["text"], F.substring(F.col("row.text"), done["at"] + 1, F.length("row.text"))))
+    text = F.when(F.size("spans") > 0, cut).otherwise(F.col("row.text"))
+    clean = found.select("row", text.alias("clean"))
+    columns = {"text": F.col("clean"), "n_chars": F.when(F.col("row.text").eqNullSafe(F.col("clean")), F.col("row.n_chars")).otherwise(F.length("clean")).cast(docs.schema["n_chars"].dataType) if "n_chars" in docs.columns else None}
+    return clean.select(*(columns[c].alias(c) if c in columns else F.col(f"row.`{c}`") for c in docs.columns))
+
+
+def listed(spans: Column) -> Column:
+    """Spans as ``kind:start:end``, comma-joined."""
+    names = F.array(*map(F.lit, KINDS))
+    return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", F.element_at(names, x["kind"] + 1), x["start"], x["end"])), ",")
