@@ -98,8 +98,8 @@ def rate(chances: Column, steps: list[list[float]]) -> Column:
     return F.aggregate(moves, F.lit(1.0), lambda r, step: F.greatest(F.lit(0.0), r - price(step)))
 
 
-def fit(facts: DataFrame, weights: dict[str, float], tokens: float | None = None, most_steps: int = 40, miss: float = 1e-3) -> list[list[float]]:
-    """Steps of projected gradient descent until every domain is within ``miss`` of its target share.
+def fit(facts: DataFrame, weights: dict[str, float], tokens: float | None = None, most_steps: int = 20, miss: float = 2e-3) -> list[list[float]]:
+    """Steps of projected gradient descent until every domain is within ``miss`` of its target, or no step helps much.
 
     ``facts``: n_tokens and posteriors, in the order of ``weights``. ``tokens`` is the size of the mixture; by default
     the domain with the greatest weight keeps all it has.
@@ -107,14 +107,17 @@ def fit(facts: DataFrame, weights: dict[str, float], tokens: float | None = None
     share = [w / sum(weights.values()) for w in weights.values()]
     steps: list[list[float]] = []
     have: list[float] = []
+    worst = math.inf
     for _ in range(most_steps):
         weighed = facts.select("posteriors", (F.col("n_tokens") * rate(F.col("posteriors"), steps)).alias("tokens"))
         r = weighed.agg(*(F.coalesce(F.sum(F.col("tokens") * F.col("posteriors")[k]), F.lit(0.0)).alias(f"t{k}") for k in range(len(share)))).first()
         have = have or [max(x, 1e-9) for x in r]
         goal = tokens if tokens is not None else have[share.index(max(share))] / max(share)
         off = [x - s * goal for x, s in zip(r, share)]
-        if not any(r) or max(map(abs, off)) <= miss * goal:
+        now = max(map(abs, off))
+        if not any(r) or now <= miss * goal or now > 0.9 * worst:
             break
+        worst = now
         steps.append([x / h for x, h in zip(off, have)])
     return steps
 

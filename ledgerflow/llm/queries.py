@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import mixing, packing, quality, secrets, tokens
+from ledgerflow.llm import embeddings, mixing, ngram_join, packing, pii, quality, secret_scan, tokens
 from ledgerflow.llm.common import read_table
 
 
@@ -36,11 +36,11 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def found_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's secrets: counts by pattern, a digest of the patterns' spans, and all spans."""
-    found = secrets.scan(read_table(spark, tables_dir, "documents"))
+    found = secret_scan.scan(read_table(spark, tables_dir, "documents"))
     fixed = F.filter("spans", lambda x: x["kind"] < 3)
     count = lambda kind: F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("long")
     return found.select("row.doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
-                        F.sha2(secrets.listed(fixed), 256).alias("base_sha256"), secrets.listed(F.col("spans")).alias("spans"))
+                        F.sha2(secret_scan.listed(fixed), 256).alias("base_sha256"), secret_scan.listed(F.col("spans")).alias("spans"))
 
 
 MIXTURE = {"clean": 0.98, "toxic": 0.01, "junk": 0.01}
@@ -58,3 +58,21 @@ def mixture_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
                      columns=["doc_id", "source"])
     chances = [F.col("posteriors")[k].alias(f"p_{d}") for k, d in enumerate(MIXTURE)]
     return mix.select("row.doc_id", "row.source", "n_tokens", *chances, "rate", "copies")
+
+
+def found_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's personal data: counts by pattern, a digest of the patterns' spans, and all spans."""
+    found = pii.find(read_table(spark, tables_dir, "documents"))
+    count = lambda kind: F.size(F.filter("base", lambda x: x["kind"] == kind)).cast("long")
+    return found.select("doc_id", count(0).alias("n_email"), count(1).alias("n_ip"), count(2).alias("n_card"), count(3).alias("n_phone"),
+                        F.sha2(pii.listed(F.col("base")), 256).alias("base_sha256"), pii.listed(F.col("spans")).alias("spans"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's class of near duplicates and how many documents it is linked with directly."""
+    return ngram_join.near_duplicates(read_table(spark, tables_dir, "documents"), threshold=0.8, words=5)
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's links of cosine 0.95 and more, and the component they form."""
+    return embeddings.near_duplicates(read_table(spark, tables_dir, "embeddings"), cosine=0.95)
