@@ -36,31 +36,37 @@ class Classifier:
     weights: tuple[tuple[float, ...], ...]
 
 
-def train(docs: DataFrame, labels: DataFrame, domains: tuple[str, ...], most_docs: int = 20_000, most_words: int = 2000) -> Classifier:
+def train(docs: DataFrame, labels: DataFrame, domains: tuple[str, ...], most_docs: int = 20_000, most_words: int = 1000) -> Classifier:
     """Learn from at most ``most_docs`` labelled documents (``labels``: doc_id, domain) the ``most_words`` telling words.
 
-    The documents are those with the smallest hashes of their ids.
+    The documents are those with the smallest hashes of their ids. Of documents with the same smallest hash of three words in
+    a row, copies mostly, one is learnt from: words of a text copied often would else pass for telling ones.
     """
     known = (labels.where(F.col("domain").isin(*domains)).groupBy("doc_id").agg(F.min("domain").alias("domain"))
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_docs))
-    chosen = stored(docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")  # bounded by most_docs
-                    .select("domain", F.array_distinct(F.split("text", WHITE)).alias("words")), "labelled-words")
+    words = (docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")  # bounded by most_docs
+             .select("doc_id", "domain", F.split("text", WHITE).alias("words")))
+    threes = F.expr("transform(sequence(1, greatest(size(words) - 2, 1)), i -> xxhash64(slice(words, i, 3)))")
+    chosen = stored(words.withColumn("alike", F.array_min(threes)).groupBy("alike").agg(F.min_by(F.struct("domain", "words"), "doc_id").alias("d"))
+                    .select("d.domain", F.array_distinct("d.words").alias("words")), "labelled-words")
     size = {r["domain"]: r["count"] for r in chosen.groupBy("domain").count().collect()}
     total = sum(size.values())
-    prior = tuple(math.log((size.get(d, 0) + 0.5) / (total + 0.5 * len(domains))) for d in domains)
+    prior = [math.log((size.get(d, 0) + 0.5) / (total + 0.5 * len(domains))) for d in domains]
     counts = chosen.select("domain", F.explode("words").alias("word")).where("word <> ''").groupBy("word").agg(
         *(F.sum((F.col("domain") == d).cast("long")).alias(f"n{k}") for k, d in enumerate(domains)), F.count(F.lit(1)).alias("n"))
-    shares = [F.log((F.col(f"n{k}") + 0.1) / (size.get(d, 0) + 0.2)) - F.log((F.col("n") + 0.1) / (total + 0.2)) for k, d in enumerate(domains)]
-    gain = sum((F.col(f"n{k}") * x for k, x in enumerate(shares)), F.lit(0.0))
-    top = (counts.where("n >= 5").select("word", F.array(*shares).alias("w"), gain.alias("gain"), F.pmod(F.hash("word"), F.lit(SLOTS)).alias("slot"))
-           .orderBy(F.desc("gain"), "word").limit(most_words).collect())
+    shares = [(F.col(f"n{k}") + 0.5) / (size.get(d, 0) + 1) for k, d in enumerate(domains)]
+    odds = [F.log(x) - F.log((F.col("n") + 0.5) / (total + 1)) for x in shares]
+    gain = F.greatest(*(F.when(x >= 1, F.col(f"n{k}") * x).otherwise(0.0) for k, x in enumerate(odds)), F.lit(0.0))
+    top = (counts.where("n >= 5").select("word", F.array(*shares).alias("p"), gain.alias("gain"), F.pmod(F.hash("word"), F.lit(SLOTS)).alias("slot"))
+           .where("gain > 10").orderBy(F.desc("gain"), "word").limit(most_words).collect())
     words, weights = ["\x00"] * SLOTS, [[0.0] * SLOTS for _ in domains]
     for r in top:
         if words[r["slot"]] == "\x00":
             words[r["slot"]] = r["word"]
-            for k, w in enumerate(r["w"]):
-                weights[k][r["slot"]] = w
-    return Classifier(domains, prior, tuple(words), tuple(map(tuple, weights)))
+            for k, p in enumerate(r["p"]):
+                weights[k][r["slot"]] = math.log(p / (1 - p))
+                prior[k] += math.log(1 - p)  # each telling word counts as missing until it is found
+    return Classifier(domains, tuple(prior), tuple(words), tuple(map(tuple, weights)))
 
 
 def posteriors(words: Column, model: Classifier) -> Column:

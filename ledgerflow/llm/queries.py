@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import embeddings, mixing, ngram_join, packing, pii, quality, secret_scan, tokens
+from ledgerflow.llm import embeddings, mixing, ngram_join, packing, pii, quality, repeats, secret_scan, tokens
 from ledgerflow.llm.common import read_table
 
 
@@ -76,3 +76,11 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every vector's links of cosine 0.95 and more, and the component they form."""
     return embeddings.near_duplicates(read_table(spark, tables_dir, "embeddings"), cosine=0.95)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of every document once all 100-byte strings that start earlier in the corpus are removed."""
+    cut = repeats.remove_repeats(read_table(spark, tables_dir, "documents"), size=100)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"])
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))
