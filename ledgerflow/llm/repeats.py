@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from ledgerflow.llm import textarrays as T
 from ledgerflow.llm.common import arrow_map, stored, texts
 
-GRAM = 20
+GRAM = 40
 
 
 def stretches(data: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
@@ -94,8 +94,19 @@ def remove_repeats(docs: DataFrame, size: int = 100) -> DataFrame:
                     start, length, sample = (own.field(k).to_numpy().astype(np.int64) for k in range(3))
                     at = np.repeat(start - np.cumsum(length) + length, length) + np.arange(int(length.sum()))
                     string = T.Stretches(data).hash(at, at + size).view(np.int64)
-                    yield np.full(len(at), ids[row]), at.astype(np.int32), np.repeat(sample, length), string
-        yield from _together(each(), ["doc_id", "start", "sample", "string"])
+                    sample = np.repeat(sample, length)
+                    at, sample, string = (x[np.argsort(at, kind="stable")] for x in (at, sample, string))
+                    new = np.zeros(len(at), bool)
+                    new[np.unique(string, return_index=True)[1]] = True
+                    # what the text itself has earlier repeats for certain: it is passed on as runs
+                    old = np.flatnonzero(~new)
+                    first = old[np.flatnonzero(np.diff(at[old], prepend=-2) != 1)]
+                    ends = np.searchsorted(old, first)
+                    long = np.diff(np.append(ends, len(old)))
+                    yield (np.full(int(new.sum()) + len(first), ids[row]), np.concatenate([at[new], at[first]]).astype(np.int32),
+                           np.concatenate([np.zeros(int(new.sum()), np.int32), long.astype(np.int32)]),
+                           np.concatenate([sample[new], sample[first]]), np.concatenate([string[new], string[first]]))
+        yield from _together(each(), ["doc_id", "start", "length", "sample", "string"])
 
     def cut(batches):
         for batch in batches:
@@ -127,8 +138,9 @@ def remove_repeats(docs: DataFrame, size: int = 100) -> DataFrame:
     several = names.groupBy("sample").agg(F.count(F.lit(1)).alias("n"), F.max("again").alias("any")).where("n > 1 or any").select("sample")
     open_ = names.join(several, "sample").select("first.doc_id", F.struct("first.start", "length", "sample").alias("p"))
     strings = stored(arrow_map(given.join(open_.groupBy("doc_id").agg(F.collect_list("p").alias("parts")), "doc_id"), compare,
-                               "doc_id bigint, start int, sample bigint, string bigint"), "strings")
+                               "doc_id bigint, start int, length int, sample bigint, string bigint"), "strings")
+    within, strings = strings.where("length > 0").select("doc_id", "start", "length"), strings.where("length = 0")
     firsts = strings.groupBy("sample", "string").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     single = strings.join(firsts, ["sample", "string"]).where(place != F.col("first")).select("doc_id", "start", F.lit(1).alias("length"))
-    runs = whole.unionByName(single).groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("runs"))
+    runs = whole.unionByName(single).unionByName(within).groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("runs"))
     return arrow_map(given.join(runs, "doc_id", "left"), cut, "doc_id bigint, n_bytes bigint, removed array<struct<start:bigint,end:bigint>>, kept binary")
