@@ -15,13 +15,13 @@ from ledgerflow import schemas as S
 # Accepted date spellings: day first with '/' or '-', or ISO; each is a full-text pattern
 # paired with the Spark datetime format that reads it.
 DATE_FORMATS = [
-    (r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$", "d/M/yyyy"),
-    (r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$", "d-M-yyyy"),
-    (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "yyyy-MM-dd"),
+    (r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z", "d/M/yyyy"),
+    (r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}\z", "d-M-yyyy"),
+    (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z", "yyyy-MM-dd"),
 ]
 
 # An amount: optional blanks, optional sign, digits with an optional decimal part, optional blanks.
-MONEY_PATTERN = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+) *$"
+MONEY_PATTERN = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+) *\z"
 # The same number shape without the decimal-places rule, for the sign split of signed amounts.
 NUMBER_PATTERN = MONEY_PATTERN
 

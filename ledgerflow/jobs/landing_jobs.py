@@ -303,7 +303,7 @@ def null_zero_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # -- unmasked_account_audit --------------------------------------------------
-MASKED_ACCOUNT_PATTERN = r"^\*{12}[^*]{0,4}$"
+MASKED_ACCOUNT_PATTERN = r"^\*{12}[^*]{0,4}\z"
 
 UNMASKED_ACCOUNT_AUDIT_SQL = """
 SELECT batch_id, sourcefile, accountnumber FROM landed_txns

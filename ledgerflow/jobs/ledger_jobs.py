@@ -76,7 +76,7 @@ def format_load_message(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 LATEST_LOG_JOIN_SQL = """
-SELECT l.* FROM load_log l JOIN (SELECT max(id) AS max_id FROM load_log) m ON l.id = m.max_id
+SELECT * FROM load_log ORDER BY id DESC LIMIT 1
 """
 
 
@@ -102,8 +102,7 @@ SELECT recordcount, affectedtable AS "AffectedTable", calledproc
 FROM load_log WHERE id = (SELECT max(id) FROM load_log)
 """
 
-LATEST_LOAD_QUERY = ("SELECT recordcount, affectedtable, calledproc FROM {log} l "
-                     "INNER JOIN (SELECT max(id) AS max_id FROM {log}) m ON l.id = m.max_id")
+LATEST_LOAD_QUERY = "SELECT recordcount, affectedtable, calledproc FROM {log} ORDER BY id DESC LIMIT 1"
 
 
 def run_query(spark: SparkSession, query: str, column_names: list[str]) -> DataFrame:
@@ -209,10 +208,19 @@ def repair_ledger_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- narration_text_model ----------------------------------------------------
 def narration_text_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every ledger row with a known direction, scored by a model trained on narrations."""
+    """A category for every ledger row, learnt from the narrations that users labelled.
+
+    Labels whose ledger id is a multiple of five are held out; the share of them that is met is printed.
+    """
     from ledgerflow.operators import text_model
 
-    return text_model.train_and_score(tables.ledger(spark, tables_dir))
+    ledger = tables.ledger(spark, tables_dir)
+    labels = tables.read_table(spark, tables_dir, "narration_labels").select(F.col("ledger_id").alias("id"), "category")
+    held_out = F.col("id") % 5 == 0
+    given = text_model.categorize(ledger, labels.where(~held_out)).checkpoint(eager=True)
+    met = text_model.share_met(given, ledger.where("narration is not null").select("id").join(labels.where(held_out), "id"))
+    print(f"held-out labels met: {met:.1%}")
+    return given
 
 
 # -- ledger_monthly_totals ---------------------------------------------------

@@ -26,9 +26,17 @@ def parse_routed(routed: DataFrame, layouts: DataFrame) -> tuple[DataFrame, Data
     return two, signed
 
 
-def split_signed(signed: DataFrame) -> DataFrame:
-    """Signed amounts as credit (>= 0) or debit (< 0), text unchanged; records with no number are dropped."""
+def split_signed(signed: DataFrame, keep_unreadable: bool = False) -> DataFrame:
+    """Signed amounts as credit (>= 0) or debit (< 0), text unchanged.
+
+    Records without an amount are dropped. So are those whose amount is no plain number, unless
+    ``keep_unreadable``: then its text is kept (a leading minus makes it a debit) for typing to refuse.
+    """
     is_credit, is_debit = number_sign_test(F.col("amount"))
+    if keep_unreadable:
+        unreadable = is_credit.isNull() & (F.trim("amount") != "")
+        minus = F.trim("amount").startswith("-")
+        is_credit, is_debit = F.coalesce(is_credit, unreadable & ~minus), F.coalesce(is_debit, unreadable & minus)
     return (signed.where(is_credit | is_debit)
             .withColumn("credit", F.when(is_credit, F.col("amount")))
             .withColumn("debit", F.when(is_debit, F.col("amount")))
@@ -54,7 +62,7 @@ def ingest_statements(routed: DataFrame, layouts: DataFrame, carried: list[str]
     """Landing rows (``carried`` file columns, then the eleven landing columns) of routed files."""
     carried = carried if carried is not None else ["folder"]
     two, signed = parse_routed(routed, layouts)
-    stacked = stack(two, split_signed(signed))
+    stacked = stack(two, split_signed(signed, keep_unreadable=True))
     return to_landing(stacked, carried).select(*carried, *S.RAW_COLUMNS)
 
 

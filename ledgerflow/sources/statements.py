@@ -79,49 +79,55 @@ def route_by_file_name(files: DataFrame, layouts: DataFrame) -> DataFrame:
         maybe_broadcast(attrs, len(registry)), "layout_id", "left")
 
 
-def _parse_text(text: str, has_header: bool) -> Iterator[tuple[int, list[str]]]:
-    """(record_no, fields) per CSV record; the header record, when present, is record 0."""
-    number = 0 if has_header else 1
-    for fields in csv.reader(io.StringIO(text, newline="")):
-        if not fields:
-            continue
-        yield number, fields
-        number += 1
+CHUNK_RECORDS = 10_000  # records a task holds before it hands them on
+LONGEST_FIELD = 2**31 - 1  # the longest text a column can hold
 
 
-def _read_text(path: str) -> str:
+def _records(path: str, has_header: bool) -> Iterator[tuple[int, list[str]]]:
+    """(record_no, fields) per CSV record, read as a stream; the header record, when present, is record 0."""
+    csv.field_size_limit(LONGEST_FIELD)
     filesystem, inner = fs.arrow_filesystem(path)
     with filesystem.open_input_stream(inner) as stream:
-        data = stream.read()
-    return data.decode("utf-8-sig")
-
+        number = 0 if has_header else 1
+        for fields in csv.reader(io.TextIOWrapper(stream, encoding="utf-8-sig", newline="")):
+            if fields:
+                yield number, fields
+                number += 1
+
+
+def _parse_batches(batches: Iterator[pd.DataFrame], header_only: bool) -> Iterator[pd.DataFrame]:
+    """Chunks of parsed records: memory depends neither on how many files a task reads nor on their length."""
+    def chunk(files, rows):
+        picks, numbers, records, headers = zip(*rows)
+        out = files.iloc[list(picks)].reset_index(drop=True)
+        out["record_no"] = pd.Series(numbers, dtype="int32")
+        out["fields"] = pd.Series(records, dtype="object")
+        out["header"] = pd.Series(headers, dtype="object")
+        return out
 
-def _parse_batches(batches: Iterator[pd.DataFrame], keep_header: bool) -> Iterator[pd.DataFrame]:
     for files in batches:
-        picks, numbers, records, headers = [], [], [], []
+        rows = []
         for i, (path, has_header) in enumerate(zip(files["path"], files["has_header"])):
             header = None
-            for number, fields in _parse_text(_read_text(path), bool(has_header)):
+            for number, fields in _records(path, bool(has_header)):
                 if number == 0:
                     header = fields
-                    if not keep_header:
-                        continue
-                picks.append(i)
-                numbers.append(number)
-                records.append(fields)
-                headers.append(header)
-        out = files.iloc[picks].reset_index(drop=True)
-        out["record_no"] = pd.Series(numbers, dtype="int32")
-        out["fields"] = pd.Series(records, dtype="object")
-        out["header"] = pd.Series(headers, dtype="object")
-        yield out
-
-
-def read_records(routed: DataFrame, partitions: int | None = None, keep_header: bool = False) -> DataFrame:
+                if (number == 0) == header_only:
+                    rows.append((i, number, fields, header))
+                if header_only:
+                    break
+                if len(rows) >= CHUNK_RECORDS:
+                    yield chunk(files, rows)
+                    rows = []
+        if rows:
+            yield chunk(files, rows)
+
+
+def read_records(routed: DataFrame, partitions: int | None = None, header_only: bool = False) -> DataFrame:
     """Every CSV record of every routed file, with the file's attributes carried along.
 
     Output: the file columns (all but ``column_names``), record_no (data from
-    1; the header record is 0 and kept only with ``keep_header``), the record's
+    1; with ``header_only`` the header record alone, numbered 0), the record's
     fields as text, and ``header``, the file's header fields (NULL for files
     without one). Files are spread over ``partitions`` tasks (default: the
     shuffle partition count); each file is read and parsed once.
@@ -136,7 +142,7 @@ def read_records(routed: DataFrame, partitions: int | None = None, keep_header:
                                                  T.StructField("header", T.ArrayType(T.StringType()))])
 
     def parse(batches):
-        return _parse_batches(batches, keep_header)
+        return _parse_batches(batches, header_only)
 
     return files.repartition(n, "path").mapInPandas(parse, schema)
 
@@ -182,8 +188,8 @@ def layout_field_names(layouts: DataFrame, amount_mode: str = "signed") -> list[
 
 
 # Type inference of a statement column, as a reader with type inference would decide it.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-FLOAT_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+FLOAT_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def infer_column_types(records: DataFrame, group_col: str) -> DataFrame:

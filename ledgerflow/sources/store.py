@@ -51,7 +51,7 @@ class LedgerStore:
         # Paths this store object created in this run: the only ones it may empty.
         self._made: set[str] = set()
         # A landing table written by someone else (read, never rewritten): its finished
-        # batches are cleared by recording their ids, not by deleting its files.
+        # batches are left out by the record of loads, not by deleting its files.
         self.external_landing = external_landing
         self.root = root.rstrip("/")
         self.base_ledger = base_ledger if base_ledger is not None else spark.createDataFrame([], S.LEDGER_SCHEMA)
@@ -70,13 +70,9 @@ class LedgerStore:
     def loads_path(self) -> str:
         return f"{self.root}/loads"
 
-    @property
-    def consumed_path(self) -> str:
-        return f"{self.root}/landing_consumed"
-
     @property
     def landing_path(self) -> str:
-        return f"{self.root}/raw_txns"
+        return f"{self.root}/landing"
 
     @property
     def staging_path(self) -> str:
@@ -228,20 +224,30 @@ class LedgerStore:
 
     # -- landing and staging -----------------------------------------------
     def landing(self) -> DataFrame:
-        """Landing rows awaiting promotion: the store's own table plus any external one, less cleared batches."""
+        """Landing rows awaiting promotion: the store's own table plus any external one, less loaded batches.
+
+        The committed loads are the only record of what was loaded, so a stop right after a commit cannot
+        load a batch twice, and a batch that failed stays until it is replaced.
+        """
         rows = self._read(self.landing_path, S.LANDING_SCHEMA)
         if self.external_landing is not None:
             rows = rows.unionByName(self.external_landing.select(*S.LANDING_SCHEMA.fieldNames()))
-        if not fs.exists(self.spark, self.consumed_path):
+        if not self.has_committed_loads():
             return rows
-        consumed = self.spark.read.schema("batch_id long").parquet(self.consumed_path).distinct()
-        consumed, n = materialize_small(consumed)
-        return rows.join(maybe_broadcast(consumed, n), "batch_id", "left_anti")
-
-    def clear_landing(self, batches: DataFrame) -> None:
-        """Clear finished batches: mark them consumed, and empty the landing table if this run made it."""
-        batches.select("batch_id").coalesce(1).write.mode("append").parquet(self.consumed_path)
-        if self.landing_path in self._made:
+        loaded, n = materialize_small(self.loads().select("batch_id").distinct())
+        return rows.join(maybe_broadcast(loaded, n), "batch_id", "left_anti")
+
+    def greatest_batch(self) -> int:
+        """The greatest batch id that was landed or loaded here (0: none)."""
+        rows = self._read(self.landing_path, S.LANDING_SCHEMA).select("batch_id")
+        if self.external_landing is not None:
+            rows = rows.unionByName(self.external_landing.select("batch_id"))
+        loads = self._read_commits(self.loads_path, LOADS_SCHEMA).select("batch_id")
+        return int(rows.unionByName(loads).agg(F.max("batch_id")).first()[0] or 0)
+
+    def clear_landing(self) -> None:
+        """Empty the landing table if this run made it and no batch in it waits."""
+        if self.landing_path in self._made and self.landing().isEmpty():
             self.truncate(self.landing_path, S.LANDING_SCHEMA)
 
     def _landing_schema(self):
@@ -279,7 +285,7 @@ class LedgerStore:
         made = {"raw_txns": (self.raw_path, S.RAW_SCHEMA), "stg_txns": (self.staging_path, S.STAGED_SCHEMA),
                 "std_txns": (self.ledger_path, S.LEDGER_SCHEMA), "log": (self.log_path, S.LOG_SCHEMA)}
         for name, (path, schema) in made.items():
-            target = f"{path}/commit=init" if name in ("std_txns", "log") else path
+            target = {"std_txns": f"{path}/commit=init/{MONTH_FIELD.name}=1970-01-01", "log": f"{path}/commit=init"}.get(name, path)
             self.truncate(target, schema)
         if namespace:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{self.root}/catalog'")
@@ -291,19 +297,21 @@ class LedgerStore:
     def insert_select(self, rows: DataFrame, path: str, schema, id_col: str | None = None) -> None:
         """INSERT INTO table (listed columns) SELECT ...: unlisted columns take their defaults.
 
-        The default of ``id_col`` is a unique surrogate (Spark's monotonically
-        increasing id, computed per task with no shuffle); other unlisted columns
-        are NULL.
+        The default of ``id_col`` is a unique surrogate above those already in the
+        table (Spark's monotonically increasing id, computed per task with no
+        shuffle); other unlisted columns are NULL.
         """
         extra = [c for c in rows.columns if c not in schema.fieldNames()]
         if extra:
             raise ValueError(f"columns not in the table: {extra}")
+        taken = self._read(path, schema).agg(F.max(id_col)).first()[0] if id_col and id_col not in rows.columns else None
+        first = 0 if taken is None else taken + 1
         cols = []
         for f in schema.fields:
             if f.name in rows.columns:
                 cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
             elif f.name == id_col:
-                cols.append(F.monotonically_increasing_id().cast(f.dataType).alias(f.name))
+                cols.append((F.monotonically_increasing_id() + F.lit(first)).cast(f.dataType).alias(f.name))
             else:
                 cols.append(F.lit(None).cast(f.dataType).alias(f.name))
         if not fs.exists(self.spark, path):

@@ -3,7 +3,7 @@
 The landing table is read as a file stream; producers add each batch of rows
 in one write, so a micro-batch holds whole batches. Every micro-batch is
 planned and applied with the rules of the incremental load (batches inside it
-in ascending ``batch_id``), as one commit named after the micro-batch. The
+in ascending ``batch_id``), as one commit named after the stream and the micro-batch. The
 stream's checkpoint records finished micro-batches. A micro-batch replayed
 after a stop first asks the store whether a commit labelled with its id
 finished: if so it is skipped, if not (it stopped before its log row) its
@@ -14,6 +14,8 @@ stream goes on.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,20 +24,25 @@ from ledgerflow.plans import load as L
 from ledgerflow.sources.store import LedgerStore
 
 
-def load_micro_batch(store: LedgerStore, batch: DataFrame, epoch_id: int, normalize: str = "after") -> None:
-    """Load the batches of one micro-batch as a commit labelled ``epoch-<id>``, once."""
-    label = f"epoch-{epoch_id}"
+def load_micro_batch(store: LedgerStore, batch: DataFrame, epoch_id: int, normalize: str = "after", stream_id: str = "") -> None:
+    """Load the batches of one micro-batch as one commit, once; its label names the stream and the micro-batch."""
+    label = f"stream-{stream_id}-epoch-{epoch_id}"
     if store.committed_with_label(label):
         return
     L.load_batches(store, batch, normalize, clear_landing=False, label=label)
 
 
+def stream_identity(spark: SparkSession, checkpoint_location: str) -> str:
+    """The id that Spark gave the stream of this checkpoint; it outlives restarts."""
+    return json.loads(spark.read.text(f"{checkpoint_location.rstrip('/')}/metadata").first()[0])["id"]
+
+
 def start_ledger_stream(spark: SparkSession, landing_dir: str, store: LedgerStore, checkpoint_location: str,
                         normalize: str = "after", available_now: bool = True) -> StreamingQuery:
     """Start the stream from a landing folder into ``store``."""
 
     def promote(batch: DataFrame, epoch_id: int) -> None:
-        load_micro_batch(store, batch, epoch_id, normalize)
+        load_micro_batch(store, batch, epoch_id, normalize, stream_identity(spark, checkpoint_location))
 
     stream = spark.readStream.schema(S.LANDING_SCHEMA).parquet(landing_dir)
     writer = stream.writeStream.foreachBatch(promote).option("checkpointLocation", checkpoint_location)

@@ -64,8 +64,9 @@ def test_ids_and_load_times(spark, odd):
     pairs = new_log.join(ledger.groupBy("load_dt").count(), "load_dt", "left").collect()
     for r in pairs:
         assert (r["count"] or 0) == r.recordcount
-    # The landing table is cleared after the loads.
-    assert store.landing().count() == 0
+    # Loaded batches have left the landing table; those that failed wait there.
+    failed = outcome.where("status = 'failed'")
+    assert store.landing().count() == failed.agg(F.coalesce(F.sum("landed_rows"), F.lit(0))).first()[0] > 0
 
 
 def test_reloading_in_before_mode_adds_nothing(spark, sf0001):

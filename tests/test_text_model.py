@@ -29,3 +29,15 @@ def test_not_worse_than_prior_on_tables(spark, sf001):
     test = scored.where(F.col("split") == "test")
     prior = test.agg(F.avg("label")).collect()[0][0]
     assert text_model.accuracy(scored) >= max(prior, 1 - prior) - 0.03
+
+
+def test_categories_follow_labels(spark):
+    # Made-up narrations: the shop decides the category.
+    shops = {"GROCER": "food", "CINEMA": "fun", "RAIL": "travel"}
+    rows = [(i, None if i % 50 == 0 else f"{'Card' if i % 2 else 'CARD'} {list(shops)[i % 3]}") for i in range(600)]
+    ledger = spark.createDataFrame(rows, "id long, narration string")
+    labels = spark.createDataFrame([(i, shops[list(shops)[i % 3]]) for i in range(0, 600, 2)], "id long, category string")
+    given = text_model.categorize(ledger, labels)
+    assert given.count() == 600 and given.where("category is null").count() == 0
+    assert text_model.share_met(given, labels.join(ledger.where("narration is not null").select("id"), "id")) == 1.0
+    assert {r.category for r in text_model.categorize(ledger, labels.limit(0)).collect()} == {None}
