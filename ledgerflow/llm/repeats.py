@@ -8,8 +8,10 @@ the text they span:
 
 1. stretches are named, and those whose sample occurs nowhere else drop out;
 2. of stretches with equal names, all starts of every one but the first repeat;
-3. where one sample has several names, or a stretch repeats in itself, the starts behind the first stretch of each name
-   are compared string by string.
+3. where one sample has several names, the strings behind the first stretch of each name may still be equal. Those that
+   reach far to the left of the sample all hold the same longer text around it, and so do the others to its right: a half
+   whose longer text occurs once drops out, and the starts of the rest are compared string by string. Samples that repeat
+   within a stretch are compared in full.
 
 Spark groups names with partial sums before the shuffle, so a passage in a third of all documents is no hot spot.
 
@@ -32,26 +34,48 @@ from ledgerflow.llm.common import arrow_map, stored, texts
 GRAM = 40
 
 
-def stretches(data: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
-    """(start, number of starts, sample, name, repeats in itself) of every stretch of one text or slice of texts."""
+def reach(size: int) -> int:
+    """How far left of its sample a string must start to count as one of the left half."""
+    return (size - GRAM) // 2
+
+
+def stretches(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+    """(start, number of starts, sample's distance from the start, sample, name, longer text to the left, to the right,
+    repeats in itself) of every stretch of the texts that ``data`` joins; no stretch spans two texts."""
     hashed = T.Stretches(data)
-    grams = hashed.windows(GRAM)
-    count = len(data) - size + 1
+    count = max(len(data) - size + 1, 0)
     span = size - GRAM + 1  # samples to choose from in a string
-    least, width = grams, 1
+    least_of = [np.append(hashed.windows(GRAM), np.uint64(0))]  # smallest hash of 1, 2, 4 ... places; 0 marks the end
+    width = 1
     while 2 * width <= span:
-        least = np.minimum(least[:-width], least[width:])
+        wider = least_of[-1].copy()
+        np.minimum(wider[:-width], least_of[-1][width:], out=wider[:-width])
+        least_of.append(wider)
         width *= 2
-    least = np.minimum(least[:count], least[span - width: span - width + count])
-    start = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
-    length = np.diff(np.append(start, count))
+    least = np.minimum(least_of[-1][:count], least_of[-1][span - width: span - width + count])
+    row = np.repeat(np.arange(len(offsets) - 1, dtype=np.int32), np.diff(offsets))
+    whole = row[:count] == row[size - 1:]
+    edge = np.ones(count + 1, bool)
+    edge[1:count] = (least[1:] != least[:-1]) | (whole[1:] != whole[:-1])
+    edge = np.flatnonzero(edge) if count else np.zeros(1, np.int64)
+    start, length = edge[:-1], np.diff(edge)
+    start, length = start[whole[start]], length[whole[start]]
     sample = least[start]
+
+    def find(at: np.ndarray, wide_steps: int) -> np.ndarray:
+        """The next place from ``at`` whose hash is not above the stretch's sample."""
+        top = len(least_of) - 1
+        for level in [top] * wide_steps + list(range(top - 1, -1, -1)):
+            at = at + np.where(least_of[level][at] > sample, 1 << level, 0)
+        return at
+
+    first = find(start, 1 + span // width)
+    again = find(first + 1, 1 + 2 * span // width) < start + length + span - 1
     name = hashed.hash(start, start + length + size - 1)
-    places = length + span - 1  # a sample found twice within a stretch may hide equal strings in it
-    first = np.cumsum(places) - places
-    at = np.arange(int(places.sum())) - np.repeat(first - start, places)
-    again = np.add.reduceat((grams[at] == np.repeat(sample, places)).astype(np.int32), first) > 1
-    return start, length, sample, name, again
+    short = lambda a, b: (hashed.hash(a, b) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+    left = short(np.maximum(first - reach(size), 0), first + GRAM)
+    right = short(first, np.minimum(first - reach(size) + 1 + size, len(data)))
+    return start, length, first - start, sample, name, left, right, again
 
 
 def _together(parts: Iterator[tuple], names: list[str], most: int = 200_000) -> Iterator[pa.RecordBatch]:
@@ -80,10 +104,12 @@ def remove_repeats(docs: DataFrame, size: int = 100) -> DataFrame:
         def each():
             for batch in batches:
                 ids = batch.column("doc_id").to_numpy()
-                for row, data in _by_text(batch.column("text"), size):
-                    start, length, sample, name, again = stretches(data, size)
-                    yield (np.full(len(start), ids[row]), start.astype(np.int32), length.astype(np.int32), sample.view(np.int64), name.view(np.int64), again)
-        yield from _together(each(), ["doc_id", "start", "length", "sample", "name", "again"])
+                for row, _, data, offsets in T.slices(batch.column("text"), 1 << 18):
+                    start, length, at, sample, name, left, right, again = stretches(data, offsets, size)
+                    own = T.owner(offsets, start)
+                    yield (ids[row + own], (start - offsets[own]).astype(np.int32), length.astype(np.int32), at.astype(np.int32),
+                           sample.view(np.int64), name.view(np.int64), left, right, again)
+        yield from _together(each(), ["doc_id", "start", "length", "at", "sample", "name", "left", "right", "again"])
 
     def compare(batches):
         def each():
@@ -110,37 +136,55 @@ def remove_repeats(docs: DataFrame, size: int = 100) -> DataFrame:
 
     def cut(batches):
         for batch in batches:
-            texts_, runs = batch.column("text").to_pylist(), batch.column("runs").to_pylist()
-            size_, removed, kept = [], [], []
-            for text, own in zip(texts_, runs):
-                data = text.encode()
-                gone: list[list[int]] = []
-                for r in sorted((r["start"], r["start"] + r["length"] + size - 1) for r in own or []):
-                    if gone and r[0] <= gone[-1][1]:
-                        gone[-1][1] = max(gone[-1][1], r[1])
-                    else:
-                        gone.append(list(r))
-                edges = [0, *(x for g in gone for x in g), len(data)]
-                size_.append(len(data))
-                removed.append([{"start": a, "end": b} for a, b in gone])
-                kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(size_, pa.int64()), pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
-                 pa.array(kept, pa.binary())], names=["doc_id", "n_bytes", "removed", "kept"])
+            runs = batch.column("runs").fill_null([])
+            first = runs.offsets.to_numpy()
+            run_start, run_length = (runs.values.field(k).to_numpy().astype(np.int64) for k in range(2))
+            for row, end, data, offsets in T.slices(batch.column("text")):
+                own = slice(first[row], first[end])
+                base = np.repeat(offsets[:-1], np.diff(first[row: end + 1])) + run_start[own]
+                depth = np.zeros(len(data) + 1, np.int32)
+                np.add.at(depth, base, 1)
+                np.add.at(depth, base + run_length[own] + size - 1, -1)
+                gone = np.cumsum(depth[:-1]) > 0
+                change = np.diff(gone.astype(np.int8), prepend=0, append=0) != 0
+                inner = offsets[(offsets > 0) & (offsets < len(data))]
+                split = np.unique(inner[gone[inner] & gone[inner - 1]])  # removed on both sides of a text's end: two runs
+                edges = np.sort(np.concatenate([np.flatnonzero(change), split, split]))
+                begin, stop = edges[::2], edges[1::2]
+                text = T.owner(offsets, begin)
+                spans = pa.StructArray.from_arrays([pa.array(begin - offsets[text]), pa.array(stop - offsets[text])], names=["start", "end"])
+                counts = np.searchsorted(text, np.arange(end - row + 1)).astype(np.int32)
+                kept = offsets - np.append(0, np.cumsum(gone))[offsets]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").slice(row, end - row), pa.array(np.diff(offsets)), pa.ListArray.from_arrays(pa.array(counts), spans),
+                     pa.Array.from_buffers(pa.binary(), end - row, [None, pa.py_buffer(kept.astype(np.int32)), pa.py_buffer(data[~gone])])],
+                    names=["doc_id", "n_bytes", "removed", "kept"])
 
     given = texts(docs)
-    found = stored(arrow_map(given, find, "doc_id bigint, start int, length int, sample bigint, name bigint, again boolean"), "stretches")
-    common = found.groupBy("sample").agg(F.count(F.lit(1)).alias("n"), F.max("again").alias("twice")).where("n > 1 or twice").select("sample")
-    shared = stored(found.join(common, "sample"), "shared-stretches")
+    found = stored(arrow_map(given, find, "doc_id bigint, start int, length int, at int, sample bigint, name bigint, left int, right int, again boolean"),
+                   "stretches")
+    common = found.groupBy("sample").agg(F.count(F.lit(1)).alias("n"), F.max("again").alias("twice")).where("n > 1 or twice")
+    shared = stored(found.join(stored(common.select("sample"), "common-samples"), "sample"), "shared-stretches")
     place = F.struct("doc_id", "start")
-    names = stored(shared.groupBy("sample", "name", "length").agg(F.min(place).alias("first"), F.max("again").alias("again")), "stretch-names")
-    whole = shared.join(names.select("sample", "name", "length", "first"), ["sample", "name", "length"]).where(place != F.col("first")).select("doc_id", "start", "length")
-    several = names.groupBy("sample").agg(F.count(F.lit(1)).alias("n"), F.max("again").alias("any")).where("n > 1 or any").select("sample")
-    open_ = names.join(several, "sample").select("first.doc_id", F.struct("first.start", "length", "sample").alias("p"))
-    strings = stored(arrow_map(given.join(open_.groupBy("doc_id").agg(F.collect_list("p").alias("parts")), "doc_id"), compare,
+    names = stored(shared.groupBy("sample", "name", "length")
+                   .agg(F.min(F.struct("doc_id", "start", "at", "left", "right")).alias("first"), F.max("again").alias("again")), "stretch-names")
+    earliest = names.select("sample", "name", "length", F.struct("first.doc_id", "first.start").alias("first"))
+    whole = shared.join(earliest, ["sample", "name", "length"]).where(place != F.col("first")).select("doc_id", "start", "length")
+
+    to_left = F.greatest(F.lit(0), F.least("length", F.col("first.at") - reach(size) + 1))
+    half = lambda side, key, start, length: F.struct(F.lit(side).alias("side"), key.alias("key"), start.alias("start"), length.alias("length"))
+    halves = names.select("sample", "first.doc_id", F.explode(F.array(
+        half(0, F.col("first.left"), F.col("first.start"), to_left),
+        half(1, F.col("first.right"), F.col("first.start") + to_left, F.col("length") - to_left))).alias("h")).select("sample", "doc_id", "h.*").where("length > 0")
+    alike = halves.groupBy("sample", "side", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    looped = names.where("again").select("sample", F.lit(True).alias("looped")).distinct()
+    open_ = halves.join(alike, ["sample", "side", "key"], "left").join(looped, "sample", "left").where("n is not null or looped")
+    parts = stored(open_.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length", "sample")).alias("parts")), "open-stretches")
+    strings = stored(arrow_map(given.join(parts, "doc_id"), compare,
                                "doc_id bigint, start int, length int, sample bigint, string bigint"), "strings")
     within, strings = strings.where("length > 0").select("doc_id", "start", "length"), strings.where("length = 0")
     firsts = strings.groupBy("sample", "string").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     single = strings.join(firsts, ["sample", "string"]).where(place != F.col("first")).select("doc_id", "start", F.lit(1).alias("length"))
     runs = whole.unionByName(single).unionByName(within).groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("runs"))
-    return arrow_map(given.join(runs, "doc_id", "left"), cut, "doc_id bigint, n_bytes bigint, removed array<struct<start:bigint,end:bigint>>, kept binary")
+    return arrow_map(given.join(stored(runs, "repeated-runs"), "doc_id", "left"), cut,
+                     "doc_id bigint, n_bytes bigint, removed array<struct<start:bigint,end:bigint>>, kept binary")
