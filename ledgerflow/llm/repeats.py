@@ -29,9 +29,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import textarrays as T
-from ledgerflow.llm.common import arrow_map, stored, texts
+from ledgerflow.llm.common import arrow_map, discard, stored, texts
 
 GRAM = 40
+LOW_HALF = np.uint64(0xFFFFFFFF)
 
 
 def reach(size: int) -> int:
@@ -40,8 +41,8 @@ def reach(size: int) -> int:
 
 
 def stretches(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
-    """(start, number of starts, sample's distance from the start, sample, name, longer text to the left, to the right,
-    repeats in itself) of every stretch of the texts that ``data`` joins; no stretch spans two texts."""
+    """(start, number of starts, sample's distance from the start, sample, name, longer texts around the sample) of every
+    stretch of the texts that ``data`` joins; no stretch spans two texts. The distance is -1 if the sample comes twice."""
     hashed = T.Stretches(data)
     count = max(len(data) - size + 1, 0)
     span = size - GRAM + 1  # samples to choose from in a string
@@ -72,10 +73,10 @@ def stretches(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndar
     first = find(start, 1 + span // width)
     again = find(first + 1, 1 + 2 * span // width) < start + length + span - 1
     name = hashed.hash(start, start + length + size - 1)
-    short = lambda a, b: (hashed.hash(a, b) >> np.uint64(32)).astype(np.uint32).view(np.int32)
-    left = short(np.maximum(first - reach(size), 0), first + GRAM)
-    right = short(first, np.minimum(first - reach(size) + 1 + size, len(data)))
-    return start, length, first - start, sample, name, left, right, again
+    left = hashed.hash(np.maximum(first - reach(size), 0), first + GRAM)
+    right = hashed.hash(first, np.minimum(first - reach(size) + 1 + size, len(data)))
+    around = (left & ~LOW_HALF) | (right & LOW_HALF)
+    return start, length, np.where(again, -1, first - start), sample, name, around
 
 
 def _together(parts: Iterator[tuple], names: list[str], most: int = 200_000) -> Iterator[pa.RecordBatch]:
@@ -105,11 +106,11 @@ def remove_repeats(docs: DataFrame, size: int = 100) -> DataFrame:
             for batch in batches:
                 ids = batch.column("doc_id").to_numpy()
                 for row, _, data, offsets in T.slices(batch.column("text"), 1 << 18):
-                    start, length, at, sample, name, left, right, again = stretches(data, offsets, size)
+                    start, length, at, sample, name, around = stretches(data, offsets, size)
                     own = T.owner(offsets, start)
                     yield (ids[row + own], (start - offsets[own]).astype(np.int32), length.astype(np.int32), at.astype(np.int32),
-                           sample.view(np.int64), name.view(np.int64), left, right, again)
-        yield from _together(each(), ["doc_id", "start", "length", "at", "sample", "name", "left", "right", "again"])
+                           sample.view(np.int64), name.view(np.int64), around.view(np.int64))
+        yield from _together(each(), ["doc_id", "start", "length", "at", "sample", "name", "around"])
 
     def compare(batches):
         def each():
@@ -161,30 +162,34 @@ def remove_repeats(docs: DataFrame, size: int = 100) -> DataFrame:
                     names=["doc_id", "n_bytes", "removed", "kept"])
 
     given = texts(docs)
-    found = stored(arrow_map(given, find, "doc_id bigint, start int, length int, at int, sample bigint, name bigint, left int, right int, again boolean"),
+    found = stored(arrow_map(given, find, "doc_id bigint, start int, length int, at int, sample bigint, name bigint, around bigint"),
                    "stretches")
-    common = found.groupBy("sample").agg(F.count(F.lit(1)).alias("n"), F.max("again").alias("twice")).where("n > 1 or twice")
-    shared = stored(found.join(stored(common.select("sample"), "common-samples"), "sample"), "shared-stretches")
+    common = found.groupBy("sample").agg(F.count(F.lit(1)).alias("n"), F.min("at").alias("at")).where("n > 1 or at < 0")
+    common = stored(common.select("sample"), "common-samples")
+    shared = stored(found.join(common, "sample"), "shared-stretches")
+    discard(found, common)
     place = F.struct("doc_id", "start")
     names = stored(shared.groupBy("sample", "name", "length")
-                   .agg(F.min(F.struct("doc_id", "start", "at", "left", "right")).alias("first"), F.max("again").alias("again")), "stretch-names")
+                   .agg(F.min(F.struct("doc_id", "start", "at", "around")).alias("first")), "stretch-names")
     earliest = names.select("sample", "name", "length", F.struct("first.doc_id", "first.start").alias("first"))
     whole = shared.join(earliest, ["sample", "name", "length"]).where(place != F.col("first")).select("doc_id", "start", "length")
 
     to_left = F.greatest(F.lit(0), F.least("length", F.col("first.at") - reach(size) + 1))
     half = lambda side, key, start, length: F.struct(F.lit(side).alias("side"), key.alias("key"), start.alias("start"), length.alias("length"))
     halves = names.select("sample", "first.doc_id", F.explode(F.array(
-        half(0, F.col("first.left"), F.col("first.start"), to_left),
-        half(1, F.col("first.right"), F.col("first.start") + to_left, F.col("length") - to_left))).alias("h")).select("sample", "doc_id", "h.*").where("length > 0")
+        half(0, F.shiftright("first.around", 32), F.col("first.start"), to_left),
+        half(1, F.col("first.around").bitwiseAND(0xFFFFFFFF), F.col("first.start") + to_left, F.col("length") - to_left))).alias("h")).select("sample", "doc_id", "h.*").where("length > 0")
     alike = halves.groupBy("sample", "side", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    looped = names.where("again").select("sample", F.lit(True).alias("looped")).distinct()
+    looped = names.where("first.at < 0").select("sample", F.lit(True).alias("looped")).distinct()
     open_ = halves.join(alike, ["sample", "side", "key"], "left").join(looped, "sample", "left").where("n is not null or looped")
     parts = stored(open_.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length", "sample")).alias("parts")), "open-stretches")
     strings = stored(arrow_map(given.join(parts, "doc_id"), compare,
                                "doc_id bigint, start int, length int, sample bigint, string bigint"), "strings")
-    within, strings = strings.where("length > 0").select("doc_id", "start", "length"), strings.where("length = 0")
-    firsts = strings.groupBy("sample", "string").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    single = strings.join(firsts, ["sample", "string"]).where(place != F.col("first")).select("doc_id", "start", F.lit(1).alias("length"))
+    within, new = strings.where("length > 0").select("doc_id", "start", "length"), strings.where("length = 0")
+    firsts = new.groupBy("sample", "string").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    single = new.join(firsts, ["sample", "string"]).where(place != F.col("first")).select("doc_id", "start", F.lit(1).alias("length"))
     runs = whole.unionByName(single).unionByName(within).groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("runs"))
-    return arrow_map(given.join(stored(runs, "repeated-runs"), "doc_id", "left"), cut,
+    runs = stored(runs, "repeated-runs")
+    discard(shared, names, parts, strings)
+    return arrow_map(given.join(runs, "doc_id", "left"), cut,
                      "doc_id bigint, n_bytes bigint, removed array<struct<start:bigint,end:bigint>>, kept binary")
