@@ -27,6 +27,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def delete(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made, with all it holds."""
+    jpath, fs = _fs(spark, path)
+    fs.delete(jpath, True)
+
+
 def list_dir(spark: SparkSession, path: str) -> list[Entry]:
     """Direct children of a folder (not recursive). Hidden names are not filtered here."""
     jpath, fs = _fs(spark, path)
