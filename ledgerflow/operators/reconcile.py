@@ -40,11 +40,17 @@ def new_rows_anti_join(survivors: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def reconcile_full_join(survivors: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Full outer pairing of survivors and ledger rows on the stand-in key."""
+    """Full outer pairing of survivors and ledger rows on the stand-in key.
+
+    Built from an inner join and the unmatched rows of each side: Spark splits a key stored very often over
+    several tasks there, which it cannot do in a full outer join.
+    """
     left = with_match_key(survivors.select("batch_id", *S.KEY))
     right = with_match_key(ledger.select("id", *S.KEY)).select("id", *MATCH_KEY)
-    joined = left.join(right, MATCH_KEY, "full_outer")
-    return joined.select("batch_id", *S.KEY, "id")
+    pairs = left.join(right, MATCH_KEY).select("batch_id", *S.KEY, "id")
+    new = left.join(right.select(*MATCH_KEY).distinct(), MATCH_KEY, "left_anti").select("batch_id", *S.KEY)
+    unmatched = right.join(left.select(*MATCH_KEY).distinct(), MATCH_KEY, "left_anti").select("id")
+    return pairs.unionByName(new, allowMissingColumns=True).unionByName(unmatched, allowMissingColumns=True)
 
 
 def null_zero_collisions(survivors: DataFrame, ledger: DataFrame) -> DataFrame:

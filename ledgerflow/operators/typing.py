@@ -78,7 +78,11 @@ def normalize_rows(df: DataFrame) -> DataFrame:
 
 def failing_rows(landed: DataFrame) -> DataFrame:
     """Landed rows that do not type, with reason 'date' or 'amount'."""
-    checked = with_row_checks(landed)
-    return (checked.where(~F.col("row_ok"))
-            .select("batch_id", "sourcefile", "narration", "transactiondate", "debit", "credit", "balance",
-                    F.when(~F.col("date_ok"), F.lit("date")).otherwise(F.lit("amount")).alias("reason")))
+    return faulty_rows(landed).select("batch_id", "sourcefile", "narration", "transactiondate", "debit", "credit",
+                                      "balance", "reason")
+
+
+def faulty_rows(landed: DataFrame) -> DataFrame:
+    """Whole landed rows that do not type, with their ``reason``."""
+    reason = F.when(~F.col("date_ok"), F.lit("date")).otherwise(F.lit("amount"))
+    return with_row_checks(landed).where(~F.col("row_ok")).select(*landed.columns, reason.alias("reason"))

@@ -34,6 +34,10 @@ LOADS_SCHEMA = T.StructType([
 ])
 
 
+# Landing rows that replace a batch; a row with ``replaced`` set only names the batch.
+REPLACED_SCHEMA = T.StructType([*S.LANDING_SCHEMA.fields, T.StructField("replaced", T.BooleanType())])
+
+
 # Appended ledger rows are laid out by the first day of their transaction month.
 MONTH_FIELD = T.StructField("txn_month", T.DateType())
 
@@ -74,6 +78,14 @@ class LedgerStore:
     def landing_path(self) -> str:
         return f"{self.root}/landing"
 
+    @property
+    def replaced_path(self) -> str:
+        return f"{self.root}/replaced"
+
+    @property
+    def quarantine_path(self) -> str:
+        return f"{self.root}/quarantine"
+
     @property
     def staging_path(self) -> str:
         return f"{self.root}/stg_txns"
@@ -232,11 +244,36 @@ class LedgerStore:
         rows = self._read(self.landing_path, S.LANDING_SCHEMA)
         if self.external_landing is not None:
             rows = rows.unionByName(self.external_landing.select(*S.LANDING_SCHEMA.fieldNames()))
+        for change in self._replacements():
+            changed = self.spark.read.schema(REPLACED_SCHEMA).parquet(change)
+            kept = rows.join(changed.where("replaced").select("batch_id"), "batch_id", "left_anti")
+            rows = kept.unionByName(changed.where("not replaced").drop("replaced"))
         if not self.has_committed_loads():
             return rows
         loaded, n = materialize_small(self.loads().select("batch_id").distinct())
         return rows.join(maybe_broadcast(loaded, n), "batch_id", "left_anti")
 
+    def _replacements(self) -> list[str]:
+        """Finished replacements of landed batches, the oldest first."""
+        made = sorted(fs.list_dir(self.spark, self.replaced_path), key=lambda entry: entry.name)
+        return [entry.path for entry in made if fs.exists(self.spark, f"{entry.path}/_SUCCESS")]
+
+    def replace_batches(self, batches: DataFrame, rows: DataFrame) -> None:
+        """Put ``rows`` in the place of all landing rows of ``batches`` (one row per batch_id), as one change.
+
+        Rows and batch ids are written by one job; readers take notice of it only once it has finished.
+        """
+        names = batches.select("batch_id", F.lit(True).alias("replaced"))
+        content = rows.select(*S.LANDING_SCHEMA.fieldNames(), F.lit(False).alias("replaced"))
+        number = len(fs.list_dir(self.spark, self.replaced_path))
+        content.unionByName(names, allowMissingColumns=True).write.parquet(f"{self.replaced_path}/change={number:09d}")
+
+    def quarantine(self, rows: DataFrame) -> DataFrame:
+        """Set faulty landing rows aside, each with its ``reason``; returns those rows as stored."""
+        path = f"{self.quarantine_path}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
     def greatest_batch(self) -> int:
         """The greatest batch id that was landed or loaded here (0: none)."""
         rows = self._read(self.landing_path, S.LANDING_SCHEMA).select("batch_id")
