@@ -108,9 +108,9 @@ def remove_repeats(docs: DataFrame, size: int = 100) -> DataFrame:
                 for row, _, data, offsets in T.slices(batch.column("text"), 1 << 18):
                     start, length, at, sample, name, around = stretches(data, offsets, size)
                     own = T.owner(offsets, start)
-                    yield (ids[row + own], (start - offsets[own]).astype(np.int32), length.astype(np.int32), at.astype(np.int32),
+                    yield (ids[row + own], (start - offsets[own]).astype(np.int32), (length * size + at + 1).astype(np.int32),
                            sample.view(np.int64), name.view(np.int64), around.view(np.int64))
-        yield from _together(each(), ["doc_id", "start", "length", "at", "sample", "name", "around"])
+        yield from _together(each(), ["doc_id", "start", "shape", "sample", "name", "around"])
 
     def compare(batches):
         def each():
@@ -162,11 +162,13 @@ def remove_repeats(docs: DataFrame, size: int = 100) -> DataFrame:
                     names=["doc_id", "n_bytes", "removed", "kept"])
 
     given = texts(docs)
-    found = stored(arrow_map(given, find, "doc_id bigint, start int, length int, at int, sample bigint, name bigint, around bigint"),
+    found = stored(arrow_map(given, find, "doc_id bigint, start int, shape int, sample bigint, name bigint, around bigint"),
                    "stretches")
-    common = found.groupBy("sample").agg(F.count(F.lit(1)).alias("n"), F.min("at").alias("at")).where("n > 1 or at < 0")
+    length, at = (F.col("shape") / size).cast("int"), F.col("shape") % size - 1  # one column: every stretch is shuffled once
+    common = found.groupBy("sample").agg(F.count(F.lit(1)).alias("n"), F.min(at).alias("at")).where("n > 1 or at < 0")
     common = stored(common.select("sample"), "common-samples")
-    shared = stored(found.join(common, "sample"), "shared-stretches")
+    shared = stored(found.join(common, "sample").select("doc_id", "start", length.alias("length"), at.alias("at"), "sample", "name", "around"),
+                    "shared-stretches")
     discard(found, common)
     place = F.struct("doc_id", "start")
     names = stored(shared.groupBy("sample", "name", "length")
