@@ -21,11 +21,11 @@ documents are ordered by ``doc_id``; cut characters leave their remaining bytes;
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import textarrays as T
@@ -99,6 +99,11 @@ def _by_text(values: pa.Array, size: int):
         yield int(row), data[offsets[row]: offsets[row + 1]]
 
 
+def _by_parity(make: Callable[[Column], DataFrame], name: str) -> list[DataFrame]:
+    """What ``make`` gives for even and then for odd samples, stored apart: only one half's shuffle takes disk at a time."""
+    return [stored(make(F.col("sample").bitwiseAND(1) == k), name) for k in (0, 1)]
+
+
 def remove_repeats(docs: DataFrame, size: int = 100) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``removed`` (start and end of every removed run) and ``kept`` (the remaining bytes)."""
     def find(batches):
@@ -167,14 +172,17 @@ def remove_repeats(docs: DataFrame, size: int = 100) -> DataFrame:
     length, at = (F.col("shape") / size).cast("int"), F.col("shape") % size - 1  # one column: every stretch is shuffled once
     common = found.groupBy("sample").agg(F.count(F.lit(1)).alias("n"), F.min(at).alias("at")).where("n > 1 or at < 0")
     common = stored(common.select("sample"), "common-samples")
-    shared = stored(found.join(common, "sample").select("doc_id", "start", length.alias("length"), at.alias("at"), "sample", "name", "around"),
-                    "shared-stretches")
+    sharing = _by_parity(lambda half: found.where(half).join(common, "sample").select(
+        "doc_id", "start", length.alias("length"), at.alias("at"), "sample", "name", "around"), "shared-stretches")
     discard(found, common)
+    shared = sharing[0].unionByName(sharing[1])
     place = F.struct("doc_id", "start")
     names = stored(shared.groupBy("sample", "name", "length")
                    .agg(F.min(F.struct("doc_id", "start", "at", "around")).alias("first")), "stretch-names")
     earliest = names.select("sample", "name", "length", F.struct("first.doc_id", "first.start").alias("first"))
-    whole = shared.join(earliest, ["sample", "name", "length"]).where(place != F.col("first")).select("doc_id", "start", "length")
+    whole = stored(shared.join(earliest, ["sample", "name", "length"]).where(place != F.col("first")).select("doc_id", "start", "length"),
+                   "repeated-stretches")
+    discard(*sharing)
 
     to_left = F.greatest(F.lit(0), F.least("length", F.col("first.at") - reach(size) + 1))
     half = lambda side, key, start, length: F.struct(F.lit(side).alias("side"), key.alias("key"), start.alias("start"), length.alias("length"))
@@ -185,13 +193,20 @@ def remove_repeats(docs: DataFrame, size: int = 100) -> DataFrame:
     looped = names.where("first.at < 0").select("sample", F.lit(True).alias("looped")).distinct()
     open_ = halves.join(alike, ["sample", "side", "key"], "left").join(looped, "sample", "left").where("n is not null or looped")
     parts = stored(open_.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length", "sample")).alias("parts")), "open-stretches")
+    discard(names)
     strings = stored(arrow_map(given.join(parts, "doc_id"), compare,
                                "doc_id bigint, start int, length int, sample bigint, string bigint"), "strings")
+    discard(parts)
     within, new = strings.where("length > 0").select("doc_id", "start", "length"), strings.where("length = 0")
-    firsts = new.groupBy("sample", "string").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    single = new.join(firsts, ["sample", "string"]).where(place != F.col("first")).select("doc_id", "start", F.lit(1).alias("length"))
-    runs = whole.unionByName(single).unionByName(within).groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("runs"))
+
+    def later(half: Column) -> DataFrame:
+        own = new.where(half)
+        firsts = own.groupBy("sample", "string").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+        return own.join(firsts, ["sample", "string"]).where(place != F.col("first")).select("doc_id", "start", F.lit(1).alias("length"))
+
+    single = _by_parity(later, "repeated-strings")
+    runs = whole.unionByName(single[0]).unionByName(single[1]).unionByName(within).groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("runs"))
     runs = stored(runs, "repeated-runs")
-    discard(shared, names, parts, strings)
+    discard(whole, strings, *single)
     return arrow_map(given.join(runs, "doc_id", "left"), cut,
                      "doc_id bigint, n_bytes bigint, removed array<struct<start:bigint,end:bigint>>, kept binary")
