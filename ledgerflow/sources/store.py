@@ -195,8 +195,7 @@ class LedgerStore:
         """Write one commit: per-batch load rows, ledger rows, then log rows (the commit marker).
 
         Each part goes to a new ``commit=<token>`` folder; nothing is replaced.
-        ``label`` prefixes the token (e.g. the micro-batch that made it), so a
-        replayed micro-batch can tell it was already committed.
+        ``label`` prefixes the token, to tell where a commit came from.
         """
         token = f"{label}-{uuid.uuid4().hex}" if label else uuid.uuid4().hex
         if loads is not None:
@@ -226,14 +225,6 @@ class LedgerStore:
          .repartitionByRange(n, month, "id")
          .write.partitionBy(month).mode("errorifexists").parquet(f"{self.ledger_path}/commit={token}"))
 
-    def committed_with_label(self, label: str) -> bool:
-        """Whether a commit labelled ``label`` finished (its log row exists)."""
-        if not fs.exists(self.spark, self.loads_path):
-            return False
-        loads = self._read_commits(self.loads_path, LOADS_SCHEMA).where(F.col("commit").startswith(label + "-"))
-        markers = self.appended_log().select("load_dt").distinct()
-        return not loads.join(markers, "load_dt", "left_semi").isEmpty()
-
     # -- landing and staging -----------------------------------------------
     def landing(self) -> DataFrame:
         """Landing rows awaiting promotion: the store's own table plus any external one, less loaded batches.

@@ -1,50 +1,50 @@
 """Promoting landed batches into the ledger as a stream.
 
-The landing table is read as a file stream; producers add each batch of rows
-in one write, so a micro-batch holds whole batches. Every micro-batch is
-planned and applied with the rules of the incremental load (batches inside it
-in ascending ``batch_id``), as one commit named after the stream and the micro-batch. The
-stream's checkpoint records finished micro-batches. A micro-batch replayed
-after a stop first asks the store whether a commit labelled with its id
-finished: if so it is skipped, if not (it stopped before its log row) its
-earlier rows were never committed and it loads afresh. So no batch loads twice
-and none is lost. A batch that does not type is reported and skipped; the
-stream goes on.
+A producer writes a batch's rows to the landing folder in as many files as it likes and then announces the
+batch with a notice. The stream reads the notices, so it never loads a batch that is only half there: each
+announced batch is read whole from the landing folder and loaded with the rules of the incremental load, in
+ascending ``batch_id``, all batches of a micro-batch as one commit.
+
+Batches that the store has loaded are left out, so a batch announced twice, or a micro-batch that Spark replays
+after a stop, loads once. A load that stopped before its log row was never committed and is done afresh. A batch
+that does not type is reported as failed and the stream goes on; announcing it again tries it again.
 """
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow import schemas as S
+from ledgerflow.operators.sizing import materialize_small, maybe_broadcast
 from ledgerflow.plans import load as L
 from ledgerflow.sources.store import LedgerStore
 
-
-def load_micro_batch(store: LedgerStore, batch: DataFrame, epoch_id: int, normalize: str = "after", stream_id: str = "") -> None:
-    """Load the batches of one micro-batch as one commit, once; its label names the stream and the micro-batch."""
-    label = f"stream-{stream_id}-epoch-{epoch_id}"
-    if store.committed_with_label(label):
-        return
-    L.load_batches(store, batch, normalize, clear_landing=False, label=label)
+NOTICE_SCHEMA = "batch_id bigint"
 
 
-def stream_identity(spark: SparkSession, checkpoint_location: str) -> str:
-    """The id that Spark gave the stream of this checkpoint; it outlives restarts."""
-    return json.loads(spark.read.text(f"{checkpoint_location.rstrip('/')}/metadata").first()[0])["id"]
+def announce_batches(batches: DataFrame, notices_dir: str) -> None:
+    """Write a notice for every ``batch_id`` whose rows have all landed."""
+    batches.select("batch_id").distinct().coalesce(1).write.mode("append").parquet(notices_dir)
 
 
-def start_ledger_stream(spark: SparkSession, landing_dir: str, store: LedgerStore, checkpoint_location: str,
-                        normalize: str = "after", available_now: bool = True) -> StreamingQuery:
-    """Start the stream from a landing folder into ``store``."""
+def load_announced(store: LedgerStore, landing_dir: str, notices: DataFrame, normalize: str = "after") -> None:
+    """Load the announced batches that the store has not loaded yet, as one commit."""
+    waiting, n = materialize_small(notices.select("batch_id").distinct().join(store.loads(), "batch_id", "left_anti"))
+    if not n:
+        return
+    first, last = waiting.agg(F.min("batch_id"), F.max("batch_id")).first()
+    landed = store.spark.read.schema(S.LANDING_SCHEMA).parquet(landing_dir).where(F.col("batch_id").between(first, last))
+    L.load_batches(store, landed.join(maybe_broadcast(waiting, n), "batch_id", "left_semi"), normalize, clear_landing=False,
+                   batches=waiting)
 
-    def promote(batch: DataFrame, epoch_id: int) -> None:
-        load_micro_batch(store, batch, epoch_id, normalize, stream_identity(spark, checkpoint_location))
 
-    stream = spark.readStream.schema(S.LANDING_SCHEMA).parquet(landing_dir)
-    writer = stream.writeStream.foreachBatch(promote).option("checkpointLocation", checkpoint_location)
+def start_ledger_stream(spark: SparkSession, landing_dir: str, notices_dir: str, store: LedgerStore, checkpoint_location: str,
+                        normalize: str = "after", available_now: bool = True) -> StreamingQuery:
+    """Start the stream that loads batches from a landing folder into ``store`` as they are announced."""
+    notices = spark.readStream.schema(NOTICE_SCHEMA).parquet(notices_dir)
+    writer = notices.writeStream.foreachBatch(lambda batch, _: load_announced(store, landing_dir, batch, normalize))
+    writer = writer.option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()

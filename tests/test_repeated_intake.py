@@ -14,7 +14,7 @@ from ledgerflow.plans import runs
 from ledgerflow.session import work_path
 from ledgerflow.sources import statements, tables
 from ledgerflow.sources.store import LedgerStore
-from ledgerflow.streaming.load import start_ledger_stream
+from ledgerflow.streaming.load import announce_batches, start_ledger_stream
 
 
 @pytest.fixture(scope="module")
@@ -79,11 +79,29 @@ def test_two_streams_into_one_ledger_both_load(spark):
     store = LedgerStore(spark, work_path(spark, "streams"))
     for batch in (1, 2):
         landing = work_path(spark, "stream-landing")
-        _landed(spark, batch, f"ROW {batch}").write.parquet(landing)
-        start_ledger_stream(spark, landing, store, work_path(spark, "stream-checkpoint")).awaitTermination()
+        notices = work_path(spark, "stream-notices")
+        rows = _landed(spark, batch, f"ROW {batch}")
+        rows.write.parquet(landing)
+        announce_batches(rows, notices)
+        start_ledger_stream(spark, landing, notices, store, work_path(spark, "stream-checkpoint")).awaitTermination()
     assert store.ledger().count() == 2
 
 
+def test_stream_loads_a_batch_once_and_whole(spark):
+    """The stream runs while half of batch 2 has landed, and batch 2 is announced twice."""
+    store = LedgerStore(spark, work_path(spark, "whole-batches"))
+    landing, notices, checkpoint = (work_path(spark, name) for name in ("landing", "notices", "checkpoint"))
+    inserted = []
+    for rows, announced in ((_landed(spark, 1, "ONE"), [1]), (_landed(spark, 2, "LEFT"), []), (_landed(spark, 2, "RIGHT"), [2]),
+                            (_landed(spark, 3, "THREE"), [2, 3])):
+        rows.write.mode("append").parquet(landing)
+        announce_batches(spark.createDataFrame([(b,) for b in announced], "batch_id bigint"), notices)
+        start_ledger_stream(spark, landing, notices, store, checkpoint).awaitTermination()
+        inserted.append({r.batch_id: r.inserted for r in store.loads().collect()})
+    assert inserted == [{1: 1}, {1: 1}, {1: 1, 2: 2}, {1: 1, 2: 2, 3: 1}]
+    assert store.log().count() == 3
+
+
 def test_created_tables_can_be_used(spark):
     store = LedgerStore(spark, work_path(spark, "created"))
     store.create_tables()
