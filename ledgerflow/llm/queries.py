@@ -43,7 +43,7 @@ def found_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
                         F.sha2(secret_scan.listed(fixed), 256).alias("base_sha256"), secret_scan.listed(F.col("spans")).alias("spans"))
 
 
-MIXTURE = {"clean": 0.98, "toxic": 0.01, "junk": 0.01}
+MIXTURE = {"clean": 1.0, "toxic": 0.0, "junk": 0.0}  # a share above zero would multiply unwanted documents where they are rarer
 
 
 def domains(labels: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import chat, mixing, packing, tokens
+from ledgerflow.llm.queries import MIXTURE
 
 ODD = list("ab cA's  \n\t\r\x0b\x1c\x1d\x85\xa0 　́ëΣσ1 23!?.'") + ["<|endoftext|>", " <|endoftext|> ", "é", "  ", "'ll", "日本"]
 
@@ -60,6 +61,17 @@ def test_mixture_meets_its_targets(spark, documents):
     assert mixing.mixed(documents(texts), labels.limit(0), {"kind": 0.9, "rude": 0.1}).columns == documents(texts).columns
 
 
+def test_rare_unwanted_documents_are_not_multiplied(spark, documents):
+    rng = random.Random(8)
+    mark = {0: ["awful"], 1: ["buynow"]}  # made-up signs of a toxic and of a junk document
+    texts = [" ".join([f"w{rng.randrange(400)}" for _ in range(50)] + mark.get(i % 250, [])) for i in range(3000)]
+    labels = spark.createDataFrame([(i, {0: "toxic", 1: "junk"}.get(i % 250, "clean")) for i in range(3000)], "doc_id long, domain string")
+    copies = {r.doc_id: r.copies for r in mixing.mix(documents(texts), labels, MIXTURE).select("row.doc_id", "copies").collect()}
+    assert max(copies.values()) == 1
+    assert sum(copies[i] for i in copies if i % 250 < 2) <= 4  # of 24
+    assert sum(copies[i] for i in copies if i % 250 > 1) >= 2950
+
+
 def test_roles_are_recovered(spark):
     turns = [("system", "Be brief."), ("user", "What is the capital of France?"), ("assistant", "Paris is the capital.\nIt lies on the Seine.")]
     rows = []
