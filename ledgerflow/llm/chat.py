@@ -3,10 +3,10 @@
 A transcript is text in which turns follow each other, with markers such as ``User:`` or ``Q.``, with unknown names, or
 with none. Every line shows a marker class and a few features (a blank line before it, its length, a question, code). The hidden state
 is the role and whether the line opens a turn. Chances are counted from labelled lines; the Viterbi path through a
-transcript gives its turns, which are written with one marker a role.
+transcript gives its turns, which are written with one marker a role. Blank lines inside a turn stay.
 
 Defined cases: a null or empty transcript has no turns and renders as empty; lines of white space belong to the turn around
-them; transcripts that repeat are each parsed; without labelled lines all features count alike and markers decide.
+them, and those between two turns to neither; transcripts that repeat are each parsed; without labelled lines all features count alike and markers decide.
 """
 
 from __future__ import annotations
@@ -37,13 +37,15 @@ def line_symbol(line: str, after_blank: bool) -> tuple[int, int]:
     return ((marker * 2 + after_blank) * 3 + length) * 2 + line.rstrip().endswith("?"), match.end() if marker else 0
 
 
-def lines_of(text: str) -> list[tuple[str, int, int]]:
-    """(line, symbol, start of its text) of every line that is not blank."""
-    out, blank = [], True
+def lines_of(text: str) -> list[tuple[str, int, int, int]]:
+    """(line, symbol, start of its text, blank lines before it) of every line that is not blank."""
+    out, blanks = [], 0
     for line in text.split("\n"):
         if line.strip():
-            out.append((line, *line_symbol(line, blank)))
-        blank = not line.strip()
+            out.append((line, *line_symbol(line, blanks > 0 or not out), blanks))
+            blanks = 0
+        else:
+            blanks += 1
     return out
 
 
@@ -111,12 +113,12 @@ def parse(text: str, model: Model) -> list[tuple[str, str]]:
     """(role, text without its marker) of every turn."""
     lines = lines_of(text)
     turns: list[tuple[str, list[str]]] = []
-    for (line, _, start), state in zip(lines, model.path([s for _, s, _ in lines]) if lines else []):
+    for (line, _, start, blanks), state in zip(lines, model.path([x[1] for x in lines]) if lines else []):
         if state % 2 == 0 or not turns:
             turns.append((ROLES[state // 2], [line[start:].strip()]))
         else:
-            turns[-1][1].append(line.rstrip())
-    return [(role, "\n".join(x for x in part if x)) for role, part in turns]
+            turns[-1][1].extend([""] * blanks + [line.rstrip()])
+    return [(role, "\n".join(part).lstrip("\n")) for role, part in turns]
 
 
 def render(turns: list[tuple[str, str]]) -> str:

@@ -85,3 +85,12 @@ def test_roles_are_recovered(spark):
     assert all([tuple(t) for t in out[i].turns] == turns for i in range(30, 60))
     assert out[30].formatted.startswith("<|system|>\nBe brief.\n<|user|>\n")
     assert all(out[i].turns == [] and out[i].formatted == "" for i in (100, 101, 102))
+
+
+def test_paragraphs_of_a_turn_stay_apart(spark):
+    code = "Use this:\n\n    def f():\n        a = 1\n\n\n        return a\n\nIt returns one."
+    turns = [("user", "I have a list.\n\nHow do I sort it?"), ("assistant", code), ("user", "Thanks.")]  # made up
+    text = "\n\n".join(f"{r.title()}: {t}" for r, t in turns)
+    made = spark.createDataFrame([(i, [(r, f"{r.title()}: {t}\n") for r, t in turns]) for i in range(20)], "conv_id long, turns array<struct<role:string,text:string>>")
+    model = chat.train(made)
+    assert chat.parse(text, model) == turns
