@@ -1,14 +1,16 @@
 """Mixing a corpus to target weights by domain, with soft membership.
 
-A classifier over words, learnt from labelled documents, gives every document its chance of belonging to each
-domain. Non-negative document rates are then fitted so that the expected tokens of each domain match their
-targets: projected gradient descent on the squared misses, starting from a rate of one, so documents change
-no more than the targets ask. A step needs only one sum per domain from the cluster. A document's rate is
-recomputed from the few past steps, so nothing is kept per document between them.
+A classifier over words and the marks between them, learnt from labelled documents, gives every document its chance of
+belonging to each domain. How many of the telling words it uses is decided by documents held out from learning. Every
+domain then gets a price, and a document's rate is one less the prices times its chances, zero at least: of all
+non-negative rates that bring the domains to their targets, those nearest to one. Prices are found by Newton steps,
+each of which needs only a few sums from the cluster; nothing is kept per document between them.
 
 Defined cases: tokens are words parted by white space; a null or empty text has none and keeps a rate of one; a
 document with no known word has the domains' shares among the labels; labels may repeat or be missing; with no labels
-every document belongs to the target domains alike; repeated rows share a rate; input columns stay in ``row``.
+every document belongs to the target domains alike; targets that could be met only by
+dropping documents that probably belong elsewhere are approached without that;
+repeated rows share a rate; input columns stay in ``row``.
 """
 
 from __future__ import annotations
@@ -17,65 +19,99 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.common import stored
 
 SLOTS = 8192
 WHITE = r"[\x09-\x0D\x20]+"
+MARKS = r"[^\p{L}\p{N}\s]+"
+MOST_PRICE = 2.0  # a document goes altogether only if it more likely than not belongs to domains that have too much
+WORD_COUNTS = (125, 250, 500, 1000, 2000, 4000)  # numbers of telling words to choose from
 
 
 @dataclass(frozen=True)
 class Classifier:
-    """Word weights by domain, each word in a slot of its own."""
+    """Word weights by domain, each word in a slot of its own.
+
+    ``missing`` is what a text of ``usual`` words says by holding none of them; a shorter one says less.
+    """
 
     domains: tuple[str, ...]
     prior: tuple[float, ...]
+    missing: tuple[float, ...]
+    usual: float
     words: tuple[str, ...]
     weights: tuple[tuple[float, ...], ...]
 
 
-def train(docs: DataFrame, labels: DataFrame, domains: tuple[str, ...], most_docs: int = 20_000, most_words: int = 1000) -> Classifier:
-    """Learn from at most ``most_docs`` labelled documents (``labels``: doc_id, domain) the ``most_words`` telling words.
+def signs(text: Column) -> Column:
+    """What the classifier looks at: a text's different words and marks, and one sign for its length and how much it repeats."""
+    words = F.split(text, WHITE)
+    different = F.floor(8 * F.size(F.array_distinct(words)) / F.size(words))
+    shape = F.concat_ws(" ", F.lit("shape"), F.floor(F.log2(F.size(words).cast("double"))), different)  # no word holds a blank
+    return F.array_distinct(F.concat(words, F.regexp_extract_all(text, F.lit(MARKS), F.lit(0)), F.array(shape)))
+
+
+def train(docs: DataFrame, labels: DataFrame, domains: tuple[str, ...], most_docs: int = 20_000) -> Classifier:
+    """Learn from at most ``most_docs`` labelled documents (``labels``: doc_id, domain).
 
     The documents are those with the smallest hashes of their ids. Of documents with the same smallest hash of three words in
-    a row, copies mostly, one is learnt from: words of a text copied often would else pass for telling ones.
+    a row, copies mostly, one is learnt from: words of a text copied often would else pass for telling ones. A fifth is
+    held out; of ``WORD_COUNTS`` the one that tells most of these right, with each domain counting alike, is taken.
     """
     known = (labels.where(F.col("domain").isin(*domains)).groupBy("doc_id").agg(F.min("domain").alias("domain"))
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_docs))
     words = (docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")  # bounded by most_docs
-             .select("doc_id", "domain", F.split("text", WHITE).alias("words")))
+             .select("doc_id", "domain", F.split("text", WHITE).alias("words"), signs(F.col("text")).alias("signs")))
     threes = F.expr("transform(sequence(1, greatest(size(words) - 2, 1)), i -> xxhash64(slice(words, i, 3)))")
-    chosen = stored(words.withColumn("alike", F.array_min(threes)).groupBy("alike").agg(F.min_by(F.struct("domain", "words"), "doc_id").alias("d"))
-                    .select("d.domain", F.array_distinct("d.words").alias("words")), "labelled-words")
-    size = {r["domain"]: r["count"] for r in chosen.groupBy("domain").count().collect()}
-    total = sum(size.values())
-    prior = [math.log((size.get(d, 0) + 0.5) / (total + 0.5 * len(domains))) for d in domains]
-    counts = chosen.select("domain", F.explode("words").alias("word")).where("word <> ''").groupBy("word").agg(
+    chosen = stored(words.withColumn("alike", F.array_min(threes)).groupBy("alike").agg(F.min_by(F.struct("domain", "signs"), "doc_id").alias("d"))
+                    .select("d.*", (F.pmod(F.xxhash64("alike", F.lit("held out")), F.lit(5)) == 0).alias("held")), "labelled-words")
+    learnt = chosen.where("not held")
+    size = {r["domain"]: (r["docs"], r["signs"]) for r in learnt.groupBy("domain").agg(
+        F.count(F.lit(1)).alias("docs"), F.coalesce(F.sum(F.size("signs")), F.lit(0)).alias("signs")).collect()}
+    n_docs, n_signs = (sum(x[k] for x in size.values()) for k in range(2))
+    counts = learnt.select("domain", F.explode("signs").alias("word")).where("word <> ''").groupBy("word").agg(
         *(F.sum((F.col("domain") == d).cast("long")).alias(f"n{k}") for k, d in enumerate(domains)), F.count(F.lit(1)).alias("n"))
-    shares = [(F.col(f"n{k}") + 0.5) / (size.get(d, 0) + 1) for k, d in enumerate(domains)]
-    odds = [F.log(x) - F.log((F.col("n") + 0.5) / (total + 1)) for x in shares]
-    gain = F.greatest(*(F.when(x >= 1, F.col(f"n{k}") * x).otherwise(0.0) for k, x in enumerate(odds)), F.lit(0.0))
+    shares = [(F.col(f"n{k}") + 0.5) / (size.get(d, (0, 0))[0] + 1) for k, d in enumerate(domains)]
+    # how much better the word's documents are told by each domain's share than by the overall one
+    gain = sum((F.col(f"n{k}") * (F.log(x) - F.log((F.col("n") + 0.5) / (n_docs + 1))) for k, x in enumerate(shares)), F.lit(0.0))
+    # shapes come first: short texts have little else to tell them by
     top = (counts.where("n >= 5").select("word", F.array(*shares).alias("p"), gain.alias("gain"), F.pmod(F.hash("word"), F.lit(SLOTS)).alias("slot"))
-           .where("gain > 10").orderBy(F.desc("gain"), "word").limit(most_words).collect())
-    words, weights = ["\x00"] * SLOTS, [[0.0] * SLOTS for _ in domains]
+           .orderBy(F.desc(F.col("word").startswith("shape ")), F.desc("gain"), "word").limit(WORD_COUNTS[-1]).collect())
+    prior = tuple(math.log((size.get(d, (0, 0))[0] + 0.5) / (n_docs + 0.5 * len(domains))) for d in domains)
+    models = [_classifier(domains, prior, n_signs / max(1, n_docs), top[:n]) for k, n in enumerate(WORD_COUNTS) if k == 0 or len(top) > WORD_COUNTS[k - 1]]
+    if len(models) == 1:
+        return models[0]
+    truth = F.array_position(F.array(*map(F.lit, domains)), F.col("domain"))
+    right = [F.avg((_with(posteriors(F.col("signs"), m), lambda p: F.array_position(p, F.array_max(p))) == truth).cast("double")).alias(f"m{k}")
+             for k, m in enumerate(models)]
+    held = chosen.where("held").groupBy("domain").agg(*right).collect()
+    return models[max(range(len(models)), key=lambda k: (sum(r[f"m{k}"] for r in held), -k))]
+
+
+def _classifier(domains: tuple[str, ...], prior: tuple[float, ...], usual: float, top: list[Row]) -> Classifier:
+    """The classifier that uses the words of ``top``, the most telling first; each slot takes one."""
+    words, weights, missing = ["\x00"] * SLOTS, [[0.0] * SLOTS for _ in domains], [0.0] * len(domains)
     for r in top:
         if words[r["slot"]] == "\x00":
             words[r["slot"]] = r["word"]
             for k, p in enumerate(r["p"]):
                 weights[k][r["slot"]] = math.log(p / (1 - p))
-                prior[k] += math.log(1 - p)  # each telling word counts as missing until it is found
-    return Classifier(domains, tuple(prior), tuple(words), tuple(map(tuple, weights)))
+                missing[k] += math.log(1 - p)  # each telling word counts as missing until it is found
+    return Classifier(domains, prior, tuple(missing), max(1.0, usual), tuple(words), tuple(map(tuple, weights)))
 
 
 def posteriors(words: Column, model: Classifier) -> Column:
-    """The chance of each domain for an array of words."""
+    """The chance of each domain for an array of different words."""
     known = F.split(F.lit("\n".join(model.words)), "\n")  # folded to constants, like the weights
     table = [F.split(F.lit(",".join(f"{x:.3g}" for x in w)), ",").cast("array<double>") for w in model.weights]
     slot = lambda w: F.pmod(F.hash(w), F.lit(SLOTS)) + 1
-    hits = F.array_distinct(F.filter(words, lambda w: F.element_at(known, slot(w)) == w))
-    sums = F.aggregate(hits, F.array(*map(F.lit, model.prior)),
+    hits = F.filter(words, lambda w: F.element_at(known, slot(w)) == w)
+    length = F.least(F.lit(1.0), F.size(words) / model.usual)
+    sums = F.aggregate(hits, F.array(*(F.lit(p) + length * m for p, m in zip(model.prior, model.missing))),
                        lambda s, w: F.array(*(s[k] + F.element_at(t, slot(w)) for k, t in enumerate(table))))
     raised = _with(sums, lambda x: _with(F.array_max(x), lambda top: F.transform(x, lambda v: F.exp(F.greatest(v - top, F.lit(-50.0))))))
     return _with(raised, lambda x: _with(F.aggregate(x, F.lit(0.0), lambda a, b: a + b), lambda total: F.transform(x, lambda v: v / total)))
@@ -89,43 +125,51 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
 def measured(docs: DataFrame, model: Classifier, columns: list[str] | None = None) -> DataFrame:
     """``row`` (the document as given, or the ``columns`` asked for), ``n_tokens`` and ``posteriors``."""
     parts = docs.select(F.struct(*(docs[f"`{c}`"] for c in columns or docs.columns)).alias("row"),
-                        F.split(F.coalesce(docs["text"], F.lit("")), WHITE).alias("words"))
+                        F.split(F.coalesce(docs["text"], F.lit("")), WHITE).alias("words"), signs(F.coalesce(docs["text"], F.lit(""))).alias("signs"))
     return parts.select("row", (F.size("words") - F.when(F.element_at("words", 1) == "", 1).otherwise(0)
                                 - F.when((F.size("words") > 1) & (F.element_at("words", -1) == ""), 1).otherwise(0)).cast("long").alias("n_tokens"),
-                        posteriors(F.col("words"), model).alias("posteriors"))
+                        posteriors(F.col("signs"), model).alias("posteriors"))
 
 
-def rate(chances: Column, steps: list[list[float]]) -> Column:
-    """A document's rate after the given steps, each a price per domain."""
-    if not steps:
-        return F.lit(1.0)
-    moves = F.transform(F.split(F.lit(";".join(",".join(map(repr, s)) for s in steps)), ";"), lambda s: F.split(s, ",").cast("array<double>"))
-    price = lambda step: F.aggregate(F.zip_with(chances, step, lambda p, g: p * g), F.lit(0.0), lambda a, b: a + b)
-    return F.aggregate(moves, F.lit(1.0), lambda r, step: F.greatest(F.lit(0.0), r - price(step)))
+def rate(chances: Column, prices: list[float]) -> Column:
+    """A document's rate given a price per domain."""
+    return F.greatest(F.lit(0.0), sum((-p * chances[k] for k, p in enumerate(prices)), F.lit(1.0)))
 
 
-def fit(facts: DataFrame, weights: dict[str, float], tokens: float | None = None, most_steps: int = 20, miss: float = 2e-3) -> list[list[float]]:
-    """Steps of projected gradient descent until every domain is within ``miss`` of its target, or no step helps much.
+def fit(facts: DataFrame, weights: dict[str, float], tokens: float | None = None, most_steps: int = 40, miss: float = 1e-3) -> list[float]:
+    """The prices at which every domain is within ``miss`` of its target, or as near as prices up to ``MOST_PRICE`` bring it.
 
     ``facts``: n_tokens and posteriors, in the order of ``weights``. ``tokens`` is the size of the mixture; by default
-    the domain with the greatest weight keeps all it has.
+    the domain with the greatest weight has no price and keeps what it has. A step that brings the domains no nearer is taken
+    back and tried at half its length.
     """
-    share = [w / sum(weights.values()) for w in weights.values()]
-    steps: list[list[float]] = []
-    have: list[float] = []
-    worst = math.inf
+    share = np.array(list(weights.values()), float) / sum(weights.values())
+    n, p = len(share), [F.col("posteriors")[k] for k in range(len(share))]
+    free = [k for k in range(n) if tokens is not None or k != int(share.argmax())]
+    prices, step, nearest = np.zeros(n), np.zeros(n), math.inf
     for _ in range(most_steps):
-        weighed = facts.select("posteriors", (F.col("n_tokens") * rate(F.col("posteriors"), steps)).alias("tokens"))
-        r = weighed.agg(*(F.coalesce(F.sum(F.col("tokens") * F.col("posteriors")[k]), F.lit(0.0)).alias(f"t{k}") for k in range(len(share)))).first()
-        have = have or [max(x, 1e-9) for x in r]
-        goal = tokens if tokens is not None else have[share.index(max(share))] / max(share)
-        off = [x - s * goal for x, s in zip(r, share)]
-        now = max(map(abs, off))
-        if not any(r) or now <= miss * goal or now > 0.9 * worst:
+        tried = np.minimum(prices + step, MOST_PRICE)
+        if nearest < math.inf and np.allclose(tried, prices, rtol=0, atol=1e-4):
             break
-        worst = now
-        steps.append([x / h for x, h in zip(off, have)])
-    return steps
+        r = rate(F.col("posteriors"), [float(x) for x in tried])
+        weighed = facts.select("posteriors", (F.col("n_tokens") * r).alias("tokens"), F.when(r > 0, F.col("n_tokens")).otherwise(0).alias("moving"))
+        sums = np.array([x or 0.0 for x in weighed.agg(
+            *(F.sum(F.col("tokens") * x) for x in p), *(F.sum(F.col("moving") * x * y) for x in p for y in p)).first()])
+        have, slopes = sums[:n], sums[n:].reshape(n, n)
+        size = tokens if tokens is not None else have.sum()
+        off = have - share * size
+        now = float(np.abs(off).max() / size) if size > 0 else math.inf
+        if now < nearest * (1 - 1e-6):
+            prices, nearest = tried, now
+            if now <= miss:
+                break
+            if tokens is None:
+                slopes = slopes - np.outer(share, slopes.sum(axis=0))  # the size of the mixture moves with the prices
+            step = np.zeros(n)
+            step[free] = np.linalg.lstsq(slopes[np.ix_(free, free)], off[free], rcond=1e-9)[0]
+        else:
+            step = step / 2
+    return [float(x) for x in prices]
 
 
 def mix(docs: DataFrame, labels: DataFrame, weights: dict[str, float], tokens: float | None = None,
@@ -135,9 +179,9 @@ def mix(docs: DataFrame, labels: DataFrame, weights: dict[str, float], tokens: f
     ``row`` holds the document as given, or only the ``columns`` asked for, ``doc_id`` among them.
     """
     facts = stored(measured(docs, train(docs, labels, tuple(weights)), columns), "mixing-facts")
-    steps = fit(facts, weights, tokens)
+    prices = fit(facts, weights, tokens)
     chance = F.pmod(F.xxhash64(F.col("row.doc_id"), F.lit("mixing")), F.lit(1 << 30)) / float(1 << 30)
-    out = facts.withColumn("rate", F.when(F.col("n_tokens") > 0, rate(F.col("posteriors"), steps)).otherwise(1.0))
+    out = facts.withColumn("rate", F.when(F.col("n_tokens") > 0, rate(F.col("posteriors"), prices)).otherwise(1.0))
     return out.withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
 
 

@@ -72,6 +72,19 @@ def test_rare_unwanted_documents_are_not_multiplied(spark, documents):
     assert sum(copies[i] for i in copies if i % 250 > 1) >= 2950
 
 
+def test_mixture_tells_junk_by_its_marks_and_keeps_short_texts(spark, documents):
+    rng = random.Random(9)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(6))  # hardly any word comes twice
+    size = lambda i: 4 if i % 5 == 1 else 60
+    texts = [" ".join(word() + "$$$" * (i % 10 == 0) for _ in range(size(i))) for i in range(2000)]  # made-up junk: marks behind each word
+    labels = spark.createDataFrame([(i, "junk" if i % 10 == 0 else "clean") for i in range(1000)], "doc_id long, domain string")
+    mix = mixing.mix(documents(texts), labels, {"clean": 1.0, "junk": 0.0}).where("row.doc_id >= 1000").cache()  # held out
+    assert mix.where("row.doc_id % 10 = 0").agg(F.max("rate")).first()[0] < 0.05
+    assert mix.where("row.doc_id % 10 > 0").agg(F.min("rate")).first()[0] > 0.9
+    left, total = mix.agg(F.sum(F.expr("n_tokens * rate * posteriors[1]")), F.sum(F.expr("n_tokens * rate"))).first()
+    assert left / total < 2e-3
+
+
 def test_roles_are_recovered(spark):
     turns = [("system", "Be brief."), ("user", "What is the capital of France?"), ("assistant", "Paris is the capital.\nIt lies on the Seine.")]
     rows = []
