@@ -1,12 +1,13 @@
 """Quality rules whose cutoffs carry a guarantee: limited false rejection of good documents.
 
-Every rule gives a document a score between 0 and 1; at or above the rule's cutoff the document goes.
-Cutoffs are learnt for each stratum from labelled documents. For one rule they are tested from the mildest
-to the strictest: a cutoff passes while the exact binomial tail shows that, at this error level, the share
-of good documents it rejects lies below ``risk / rules``; testing stops at the first failure, so the
-sequence needs no correction. The error level is divided by the number of strata times rules. Of the
-cutoffs that passed, the one that best parts labelled junk from good documents is taken. A stratum with
-too few labelled good documents certifies nothing and keeps all that the fixed rules keep.
+Every rule gives a document a score between 0 and 1. The scores are joined into one, the evidence for junk: for each
+rule, how much more often labelled junk scores as high as that than good documents do. At or above its stratum's cutoff
+a document goes. A fifth of the labelled good documents serves to weigh the scores, the others to certify cutoffs, from
+the mildest to the strictest: a cutoff passes while the exact binomial tail shows that, at this error level, the share of
+good documents it rejects lies below ``risk``; testing stops at the first failure, so the sequence needs no correction.
+The error level is divided by the number of strata. Of the cutoffs that passed, the one that best parts labelled junk
+from good documents is taken. A stratum with too few labelled good documents certifies nothing and keeps all that the
+fixed rules keep; with four strata at the usual levels, about 220 are enough.
 
 Defined cases: a null or empty text has no words and fails the fixed rules; a null stratum is one of its own;
 labels may repeat (the lowest quality counts) or be missing; with no labels only the fixed rules apply;
@@ -133,12 +134,35 @@ def certified_cutoff(good: np.ndarray, junk: np.ndarray, risk: float, error: flo
     return cutoff
 
 
-def cutoffs(facts: DataFrame, labels: DataFrame, risk: float = 0.02, error: float = 0.05) -> DataFrame:
-    """Per stratum the cutoff of every rule, in steps. ``facts``: doc_id, stratum and scores; ``labels``: doc_id, quality."""
-    judged = facts.join(labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality")), "doc_id")
+def evidence(scores: Column, weights: list[list[float]]) -> Column:
+    """One score, in steps, from those of all rules; ``weights``: for each rule what each of its steps adds."""
+    tables = [F.split(F.lit(",".join(f"{x:.4f}" for x in w)), ",").cast("array<double>") for w in weights]
+    return F.least(F.lit(STEPS), F.floor(sum((F.element_at(t, scores[k] + 1) for k, t in enumerate(tables)), F.lit(0.0)))).cast("int")
+
+
+def weigh(judged: DataFrame) -> list[list[float]]:
+    """What each step of each rule adds to the evidence, from labelled documents (``quality``, ``scores``)."""
+    seen = np.zeros((2, len(RULES), STEPS + 1))
+    counts = judged.select((F.col("quality") > 0).cast("int").alias("good"), F.posexplode("scores").alias("rule", "step"))
+    for r in counts.groupBy("good", "rule", "step").agg(F.count(F.lit(1)).alias("n")).collect():  # bounded by rules times steps
+        seen[r["good"], r["rule"], r["step"]] = r["n"]
+    above = np.cumsum(seen[:, :, ::-1], axis=2)[:, :, ::-1]
+    junk, good = (above + 0.5) / (above[:, :, :1] + 1)
+    gain = np.maximum.accumulate(np.maximum(np.log(junk / good), 0), axis=1)
+    gain[:, 0] = 0
+    return (gain * STEPS / max(gain[:, -1].sum(), 1e-9)).tolist()
+
+
+def cutoffs(facts: DataFrame, labels: DataFrame, risk: float = 0.02, error: float = 0.05) -> tuple[list[list[float]], DataFrame]:
+    """The rules' weights, and per stratum the cutoff with the labelled documents it was tested on and rejects.
+
+    ``facts``: doc_id, stratum and scores; ``labels``: doc_id, quality.
+    """
+    judged = stored(facts.join(labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality")), "doc_id"), "quality-labelled")
+    learnt = F.pmod(F.xxhash64("doc_id", F.lit("weights")), F.lit(5)) == 0
+    weights = weigh(judged.where((F.col("quality") <= 0) | learnt))
     counted = stored(
-        judged.select("stratum", "quality", F.posexplode("scores").alias("rule", "step"))
-        .groupBy("stratum", "rule", "step")
+        judged.where((F.col("quality") <= 0) | ~learnt).groupBy("stratum", evidence(F.col("scores"), weights).alias("step"))
         .agg(F.sum((F.col("quality") > 0).cast("long")).alias("good"), F.sum((F.col("quality") <= 0).cast("long")).alias("junk")),
         "quality-counts")
     strata = counted.select("stratum").distinct().count()
@@ -146,16 +170,15 @@ def cutoffs(facts: DataFrame, labels: DataFrame, risk: float = 0.02, error: floa
     def choose(frame):
         import pandas as pd
 
-        out = []
-        for rule in range(len(RULES)):
-            own = frame[frame["rule"] == rule]
-            good, junk = np.zeros(STEPS + 1, np.int64), np.zeros(STEPS + 1, np.int64)
-            good[own["step"]] = own["good"]
-            junk[own["step"]] = own["junk"]
-            out.append(certified_cutoff(good, junk, risk / len(RULES), error / (len(RULES) * max(1, strata))))
-        return pd.DataFrame({"stratum": [frame["stratum"].iloc[0]], "cutoffs": [out]})
+        good, junk = np.zeros(STEPS + 1, np.int64), np.zeros(STEPS + 1, np.int64)
+        good[frame["step"]] = frame["good"]
+        junk[frame["step"]] = frame["junk"]
+        cutoff = certified_cutoff(good, junk, risk, error / max(1, strata))
+        return pd.DataFrame({"stratum": [frame["stratum"].iloc[0]], "cutoff": [cutoff], "good": [good.sum()], "good_rejected": [good[cutoff:].sum()],
+                             "junk": [junk.sum()], "junk_caught": [junk[cutoff:].sum()]})
 
-    return stored(counted.groupBy("stratum").applyInPandas(choose, "stratum string, cutoffs array<int>"), "quality-cutoffs")
+    kind = "stratum string, cutoff int, good long, good_rejected long, junk long, junk_caught long"
+    return weights, stored(counted.groupBy("stratum").applyInPandas(choose, kind), "quality-cutoffs")
 
 
 def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", risk: float = 0.02, error: float = 0.05) -> DataFrame:
@@ -163,9 +186,10 @@ def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", risk: float
     by = docs[stratum] if stratum in docs.columns else F.lit("")
     facts = stored(with_facts(docs.select("doc_id", "text", by.alias("by")), F.col("by"))
                    .select("row.doc_id", "stratum", "facts.scores"), "quality-facts")
-    limits = cutoffs(facts, labels, risk, error)
+    weights, found = cutoffs(facts, labels, risk, error)
+    limits = found.select("stratum", "cutoff")
     n_words, repeated = F.col("facts.n_words"), F.col("facts.n_repeat_words")
-    over = F.exists(F.arrays_zip(F.col("facts.scores").alias("s"), F.col("cutoffs").alias("c")), lambda x: x["s"] >= x["c"])
+    over = evidence(F.col("facts.scores"), weights) >= F.col("cutoff")
     return (with_facts(docs, by).join(maybe_broadcast(limits, limits.count()), "stratum", "left")
             .withColumn("base_failed", (n_words < 10) | (100 * repeated > 20 * n_words))
             .select("row", "facts", "base_failed", (~F.col("base_failed") & ~F.coalesce(over, F.lit(False))).alias("kept")))

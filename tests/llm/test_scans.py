@@ -31,6 +31,14 @@ def test_quality_rules(spark, documents):
     assert kept.count() == 600 and kept.columns == documents(texts).columns
 
 
+def test_junk_is_caught_in_every_language_with_few_labels(spark, documents):
+    prose = lambda k: " ".join(f"word{(7 * i + k) % 997}" for i in range(40))
+    texts = [prose(k).replace(" ", "$$ ") if k % 10 == 0 else prose(k) for k in range(1600)]  # made-up junk: signs behind each word
+    docs = documents(texts).withColumn("lang", F.element_at(F.array(*map(F.lit, ("de", "en", "es", "fr"))), (F.floor(F.col("doc_id") / 10) % 4 + 1).cast("int")))
+    labels = spark.createDataFrame([(k, int(k % 10 > 0)) for k in range(1600)], "doc_id long, quality int")
+    assert {r.doc_id for r in quality.keep_good(docs, labels).collect()} == {k for k in range(1600) if k % 10}
+
+
 def test_secrets_match_the_patterns_and_models_add_more(documents):
     key = "AKIA" + "Z9" * 8
     odd = "q7Zp2Lk9vX4bN8mT1wR6yD3s"  # not caught by any pattern
