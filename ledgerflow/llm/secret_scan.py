@@ -2,7 +2,7 @@
 
 Fixed patterns find passwords assigned in text, access keys and long hexadecimal strings. Two Markov models
 over characters then judge the other long strings that hold letters and digits: one learnt from strings that
-the patterns caught, one from ordinary words and identifiers. A string more likely under the first, by
+the patterns caught, one from all other words, identifiers, dates and numbers. A string more likely under the first, by
 ``margin`` nats a character, is reported as ``random``.
 
 Positions come from what lies between matches: ``split`` gives the gaps, their lengths add up to the starts.
@@ -62,17 +62,17 @@ def _folded(value: Column) -> Column:
 
 
 def train(samples: DataFrame) -> Model:
-    """Log-likelihood ratios of symbol pairs from rows of ``value`` and ``is_secret``.
+    """Log-likelihood ratios of symbol pairs from rows of ``value``, ``is_secret`` and ``n``, how often it stands.
 
     Only counts leave the executors, at most two for each pair of symbols.
     """
     n = len(SYMBOLS)
-    counts = (samples.where("length(value) > 1").select("is_secret", _folded(F.col("value")).alias("v"))
-              .select("is_secret", F.explode(F.expr("transform(sequence(1, length(v) - 1), i -> substr(v, i, 2))")).alias("pair"))
-              .groupBy("is_secret", "pair").count().collect())
+    counts = (samples.where("length(value) > 1").select("is_secret", "n", _folded(F.col("value")).alias("v"))
+              .select("is_secret", "n", F.explode(F.expr("transform(sequence(1, length(v) - 1), i -> substr(v, i, 2))")).alias("pair"))
+              .groupBy("is_secret", "pair").agg(F.sum("n").alias("n")).collect())
     seen = {True: [[0.5] * n for _ in range(n)], False: [[0.5] * n for _ in range(n)]}
     for r in counts:
-        seen[bool(r["is_secret"])][SYMBOLS.index(r["pair"][0])][SYMBOLS.index(r["pair"][1])] += r["count"]
+        seen[bool(r["is_secret"])][SYMBOLS.index(r["pair"][0])][SYMBOLS.index(r["pair"][1])] += r["n"]
     return [math.log(seen[True][a][b] / sum(seen[True][a])) - math.log(seen[False][a][b] / sum(seen[False][a]))
             for a in range(n) for b in range(n)]
 
@@ -87,15 +87,21 @@ def score(value: Column, model: Model) -> Column:
     return total / (F.length(v) - 1)
 
 
-def samples(docs: DataFrame, spans: DataFrame, ordinary_docs: int = 2000) -> DataFrame:
-    """Labelled strings: all values that the patterns caught, and the longer words of ``ordinary_docs`` documents.
+def samples(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """Labelled strings and how often each stands: the values that the patterns caught, and what else all documents hold.
 
-    The documents are those with the smallest hashes of their ids, so the choice does not depend on order.
+    Strings with digits count as ordinary too. One that is itself to be judged does so only if another value has the same
+    shape, as dates and part numbers have: a random string's shape hardly ever comes again.
     """
-    caught = spans.select(F.explode("base.value").alias("value"), F.lit(True).alias("is_secret"))
-    some = docs.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(ordinary_docs)
-    words = some.select(F.explode(F.regexp_extract_all("text", F.lit("[A-Za-z_-]{6,}"), F.lit(0))).alias("value"), F.lit(False).alias("is_secret"))
-    return caught.unionByName(words)
+    caught = spans.select(F.explode("base.value").alias("value"), F.lit(True).alias("is_secret"), F.lit(1).cast("long").alias("n"))
+    rest = docs["text"]
+    for pattern in (ASSIGN, ACCESS, HEX):
+        rest = F.regexp_replace(rest, pattern, " ")
+    words = docs.select(F.explode(F.regexp_extract_all(rest, F.lit("[A-Za-z0-9+/_=-]{6,}"), F.lit(0))).alias("word"))
+    own = F.xxhash64("word")
+    shapes = (words.select(_folded(F.col("word")).alias("value"), own.alias("own"), F.col("word").rlike(LONG).alias("judged"))
+              .groupBy("value", "judged").agg(F.count(F.lit(1)).alias("n"), F.min("own").alias("least"), F.max("own").alias("most")))
+    return caught.unionByName(shapes.where("not judged or least < most").select("value", F.lit(False).alias("is_secret"), "n"))
 
 
 def scan(docs: DataFrame, model: Model | None = None, margin: float = 0.5) -> DataFrame:

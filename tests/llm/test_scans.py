@@ -39,6 +39,21 @@ def test_junk_is_caught_in_every_language_with_few_labels(spark, documents):
     assert {r.doc_id for r in quality.keep_good(docs, labels).collect()} == {k for k in range(1600) if k % 10}
 
 
+def test_ordinary_strings_with_digits_are_no_secrets(documents):
+    rng = random.Random(7)
+    signs = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    n = lambda k: "".join(rng.choices("0123456789", k=k))
+    ordinary = lambda: [f"20{n(2)}-0{n(1)}-1{n(1)}T1{n(1)}-{n(2)}-{n(2)}Z", f"part-{n(4)}-{n(6)}-{n(4)}", f"customer_record_{n(8)}"]
+    texts = [f"seen {' and '.join(ordinary())} there" for _ in range(200)]
+    texts += [f"api_key: {''.join(rng.choices(signs, k=24))}" for _ in range(80)]  # made-up credentials
+    model = secret_scan.train(secret_scan.samples(documents(texts), secret_scan._with_spans(documents(texts))))
+    odd = ["".join(rng.choices(signs, k=30)) for _ in range(40)]
+    held_out = [f"seen {x} there" for _ in range(40) for x in ordinary()] + [f"seen {x} there" for x in odd]
+    found = {r.doc_id: len(r.spans) for r in secret_scan.scan(documents(held_out), model).select("row.doc_id", "spans").collect()}
+    assert not any(found[i] for i in range(120))
+    assert sum(found[i] for i in range(120, 160)) >= 36
+
+
 def test_secrets_match_the_patterns_and_models_add_more(documents):
     key = "AKIA" + "Z9" * 8
     odd = "q7Zp2Lk9vX4bN8mT1wR6yD3s"  # not caught by any pattern
