@@ -8,6 +8,7 @@ from weakref import WeakKeyDictionary
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerflow.session import ship_library, work_path
 from ledgerflow.sources import fs
@@ -44,10 +45,36 @@ def discard(*tables: DataFrame) -> None:
         fs.delete(table.sparkSession, _written.pop(table))
 
 
-def arrow_map(df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
-    """``mapInArrow`` with the library at hand in the executors' Python workers."""
+_kept: dict[tuple, object] = {}
+
+
+def kept(key: tuple, make: Callable[[], object]):
+    """What this Python worker keeps from one task to the next: one thing at a time, until a task asks for another."""
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = make()
+    return _kept[key]
+
+
+def forget() -> None:
+    """Drop what an earlier task of this worker kept."""
+    _kept.clear()
+
+
+def arrow_map(df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | T.StructType,
+              keeps: bool = False) -> DataFrame:
+    """``mapInArrow`` with the library at hand in the executors' Python workers.
+
+    Unless ``fn`` itself ``keeps`` things between tasks, what an earlier stage left in a worker goes first.
+    """
     ship_library(df.sparkSession)
-    return df.mapInArrow(fn, schema)
+
+    def run(batches):
+        if not keeps:
+            forget()
+        yield from fn(batches)
+
+    return df.mapInArrow(run, schema)
 
 
 def texts(docs: DataFrame, *extra: str) -> DataFrame:

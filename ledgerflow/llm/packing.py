@@ -62,7 +62,7 @@ def pieces(docs: DataFrame, tokenizer_file: str, size: int = 2048, with_ids: boo
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return arrow_map(texts(docs), run, f"doc_id {kind}, piece int, start bigint, length bigint, ids_crc32 bigint"
-                     + ", ids array<int>" * with_ids)
+                     + ", ids array<int>" * with_ids, keeps=True)
 
 
 def dearest(lengths: np.ndarray, prices: np.ndarray, size: int) -> np.ndarray:

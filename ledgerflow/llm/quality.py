@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as K
 
 from ledgerflow.llm import textarrays as T
 from ledgerflow.llm.common import arrow_map, stored
@@ -31,7 +32,7 @@ WINDOW = 5
 STEPS = 200  # scores are compared in steps of 1/STEPS
 RULES = ("symbols", "repeated_lines", "repeated_words", "capitals", "exclamations", "few_different_words")
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-_FACTS = "struct<" + ",".join(f"{c}:bigint" for c in COUNTS) + ",scores:array<int>>"
+_FACTS = K.StructType([*(K.StructField(c, K.LongType()) for c in COUNTS), K.StructField("scores", K.ArrayType(K.IntegerType()))])
 
 
 def _table(chars: str) -> np.ndarray:
@@ -108,7 +109,7 @@ def with_facts(docs: DataFrame, stratum: Column) -> DataFrame:
 
     given = docs.select(F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("row"),
                         F.coalesce(stratum.cast("string"), F.lit("")).alias("stratum"), docs["text"].alias("text"))
-    return arrow_map(given, run, f"row {given.schema['row'].dataType.simpleString()}, stratum string, facts {_FACTS}")
+    return arrow_map(given, run, K.StructType([given.schema["row"], given.schema["stratum"], K.StructField("facts", _FACTS)]))
 
 
 def tail(k: int, n: int, p: float) -> float:

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import embeddings, mixing, ngram_join, packing, pii, quality, repeats, secret_scan, tokens
-from ledgerflow.llm.common import read_table
+from ledgerflow.llm import bpe, centroids, embeddings, mixing, ngram_join, packing, pii, quality, repeats, secret_scan, tokens
+from ledgerflow.llm.common import read_table, texts
 
 
 def tokenizer_file(name: str) -> str:
@@ -84,3 +84,22 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"])
     return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def encoded_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's number of tokens, and digests of its ids and of the text that they decode to."""
+    ids = bpe.encode(texts(read_table(spark, tables_dir, "documents")), tokenizer_file("byte_bpe_50k.json"))
+    sized = ids.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), "ids")
+    return bpe.decode(sized, tokenizer_file("byte_bpe_50k.json")).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def clustered_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's cluster and squared distance to its centroid, with the clusters' inertia and centroids' digests."""
+    found = centroids.cluster(read_table(spark, tables_dir, "embeddings"), k=8, rounds=10, seed=3)
+    inertia = found.members.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    digests = spark.createDataFrame([(k, ",".join(map(str, c))) for k, c in enumerate(found.centroids)], "cluster int, components string")
+    total = found.members.agg(F.coalesce(F.sum("distance"), F.lit(0)).alias("inertia"))
+    by_cluster = inertia.join(digests, "cluster").crossJoin(total).withColumn("centroid_sha256", F.sha2("components", 256))
+    return found.members.join(F.broadcast(by_cluster), "cluster").select(  # one row a cluster
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")

@@ -61,14 +61,19 @@ def _folded(value: Column) -> Column:
     return F.regexp_replace(folded, "[^a-zA0]", "-")
 
 
+def _signs(value: Column) -> Column:
+    """The symbols of a string, one by one: looked at in order, a string of any length takes time in proportion."""
+    return F.filter(F.split(_folded(value), ""), lambda x: x != "")
+
+
 def train(samples: DataFrame) -> Model:
     """Log-likelihood ratios of symbol pairs from rows of ``value``, ``is_secret`` and ``n``, how often it stands.
 
     Only counts leave the executors, at most two for each pair of symbols.
     """
     n = len(SYMBOLS)
-    counts = (samples.where("length(value) > 1").select("is_secret", "n", _folded(F.col("value")).alias("v"))
-              .select("is_secret", "n", F.explode(F.expr("transform(sequence(1, length(v) - 1), i -> substr(v, i, 2))")).alias("pair"))
+    pairs = F.zip_with(_signs(F.col("value")), F.slice(_signs(F.col("value")), F.lit(2), F.length("value")), lambda a, b: F.concat(a, b))  # the last one is null
+    counts = (samples.where("length(value) > 1").select("is_secret", "n", F.explode(pairs).alias("pair")).where("pair is not null")
               .groupBy("is_secret", "pair").agg(F.sum("n").alias("n")).collect())
     seen = {True: [[0.5] * n for _ in range(n)], False: [[0.5] * n for _ in range(n)]}
     for r in counts:
@@ -80,11 +85,15 @@ def train(samples: DataFrame) -> Model:
 def score(value: Column, model: Model) -> Column:
     """Mean log-likelihood ratio a character of a string being random rather than an ordinary identifier."""
     ratios = F.split(F.lit(",".join(f"{x:.4f}" for x in model)), ",").cast("array<double>")  # folded to a constant
-    v, n = _folded(value), len(SYMBOLS)
-    place = lambda at: F.instr(F.lit(SYMBOLS), F.substring(v, at, F.lit(1))) - 1
-    total = F.aggregate(F.sequence(F.lit(1), F.length(v) - 1), F.lit(0.0),
-                        lambda s, i: s + F.element_at(ratios, place(i) * n + place(i + 1) + 1))
-    return total / (F.length(v) - 1)
+    n = len(SYMBOLS)
+
+    def add(done, sign):
+        place = F.instr(F.lit(SYMBOLS), sign)
+        pair = F.when(done["before"] > 0, F.element_at(ratios, (done["before"] - 1) * n + F.greatest(place, F.lit(1)))).otherwise(0.0)
+        return F.struct((done["total"] + pair).alias("total"), place.alias("before"))
+
+    start = F.struct(F.lit(0.0).alias("total"), F.lit(0).alias("before"))
+    return F.aggregate(_signs(value), start, add, lambda done: done["total"]) / (F.length(value) - 1)
 
 
 def samples(docs: DataFrame, spans: DataFrame) -> DataFrame:

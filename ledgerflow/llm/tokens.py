@@ -3,7 +3,7 @@
 White space is a safe boundary: the tokenizers used here split a text there before they merge anything, so
 a text's ids are those of its stretches put together. Texts are cut before each run of white space, whatever
 their length; a worker keeps the result for stretches it has met and hands the tokenizer the new ones
-in batches. What is kept is bounded by ``CACHED`` stretches and is dropped as a whole when full.
+in batches. What is kept is bounded by ``CACHED`` stretches; when full, only those of the texts at hand stay.
 
 Defined cases: a null or empty text has no tokens; special strings inside a text become what the tokenizer
 makes of them by default; the tokenizer's own truncation and padding are switched off; rows that repeat are
@@ -14,33 +14,27 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ledgerflow.llm.common import arrow_map, texts
+from ledgerflow.llm.common import arrow_map, kept, texts
 
-CACHED = 1_000_000
+CACHED = 300_000
 LONGEST_CACHED = 64
 _WHITE = "\t-\r \x85\xa0  -     　"
 WITH_SPACE = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")  # for tokenizers that keep white space
 WORDS = re.compile(f"[^{_WHITE}]+")  # for those that drop it
 _SEPARATORS = "\x1c\x1d\x1e\x1f"  # white space to str.split, not to the tokenizers
-_workers: dict[tuple[str, str], Encoder] = {}
 
 
 class Encoder:
-    """One tokenizer with what it gave for the stretches met so far."""
+    """What a tokenizer gave for the stretches of text met so far."""
 
-    def __init__(self, model: str, pieces: re.Pattern, value: Callable):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(model)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.pieces, self.value, self.known = pieces, value, {}
+    def __init__(self, encode: Callable[[list[str]], Iterable], pieces: re.Pattern):
+        self.encode, self.pieces, self.known = encode, pieces, {}
 
     def cut(self, text: str) -> list[str]:
         if self.pieces is WORDS and not any(x in text for x in _SEPARATORS):
@@ -50,12 +44,11 @@ class Encoder:
     def lists(self, batch: list[str]) -> list[list]:
         """For each text the values of its stretches, in order."""
         cut = [self.cut(text) for text in batch]
-        new = {piece for pieces in cut for piece in pieces if piece not in self.known}
-        if len(self.known) + len(new) > CACHED:
-            self.known = {}
-            new = {piece for pieces in cut for piece in pieces}
-        new = list(new)
-        self.known.update(zip(new, map(self.value, self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+        here = set().union(*cut)
+        if len(self.known) + len(here) > CACHED:  # what stands here again is worth keeping
+            self.known = {piece: self.known[piece] for piece in here if piece in self.known}
+        new = [piece for piece in here if piece not in self.known]
+        self.known.update(zip(new, self.encode(new)))
         out = [list(map(self.known.__getitem__, pieces)) for pieces in cut]
         for piece in new:
             if len(piece) > LONGEST_CACHED:
@@ -64,13 +57,17 @@ class Encoder:
 
 
 def encoder(kind: str, model: str, pieces: re.Pattern, value: Callable) -> Encoder:
-    """This worker's encoder for a tokenizer; kept across tasks."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    key = (kind, model)
-    if key not in _workers:
-        _workers.clear()
-        _workers[key] = Encoder(model, pieces, value)
-    return _workers[key]
+    """This worker's encoder for a tokenizer; kept for the next tasks of the same stage."""
+    def make():
+        from tokenizers import Tokenizer
+
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        tokenizer = Tokenizer.from_str(model)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return Encoder(lambda new: map(value, tokenizer.encode_batch_fast(new, add_special_tokens=False)), pieces)
+
+    return kept((kind, model), make)
 
 
 def by_bytes(values: pa.Array, most: int = 1 << 20):
@@ -100,7 +97,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 512) -> Data
                     names=["doc_id", "n_bytes", "n_tokens", "over_limit"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return arrow_map(texts(docs), run, f"doc_id {kind}, n_bytes bigint, n_tokens bigint, over_limit boolean")
+    return arrow_map(texts(docs), run, f"doc_id {kind}, n_bytes bigint, n_tokens bigint, over_limit boolean", keeps=True)
 
 
 def _numbered(parts):

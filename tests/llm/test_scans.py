@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -72,6 +73,15 @@ def test_secrets_match_the_patterns_and_models_add_more(documents):
     assert rows[0].text is None and rows[5].text == texts[5]
 
 
+def test_long_encoded_strings_take_time_in_proportion(documents):
+    signs = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    image = "".join(random.Random(3).choices(signs, k=1_000_000))  # made up, like an image written into a page
+    samples = documents([]).sparkSession.createDataFrame([(image[:5000], True, 1), ("ordinary_name_of_a_thing", False, 9)], "value string, is_secret boolean, n long")
+    began = time.time()
+    assert [len(r.spans) for r in secret_scan.scan(documents([f"see {image} there"]), secret_scan.train(samples)).collect()] == [1]
+    assert time.time() - began < 60
+
+
 def _plain(text):
     """The fixed patterns, applied as they read."""
     digits = lambda m: re.sub(r"\D", "", m[0])
@@ -87,6 +97,8 @@ def test_fixed_personal_data_on_random_texts():
     for _ in range(5000):
         text = "".join(rng.choice(parts) for _ in range(rng.randrange(1, 14)))
         assert pii.fixed_spans(text) == _plain(text)
+    zeros = "0" * 5000
+    assert pii.fixed_spans(f"{zeros}.1.1.1") == [(0, 1, 5006)] and pii.fixed_spans(f"{zeros}256.1.1.1") == []
 
 
 def test_labelers_agree_on_further_spans(documents):
