@@ -31,6 +31,8 @@ from ledgerflow.llm import tokens
 from ledgerflow.llm.common import arrow_map, kept
 
 SPACE = "Ġ"  # how the byte alphabet writes a blank
+STRETCHES_KEPT = 600_000  # by a worker: about 140 MB
+START, NO_TOKEN = -1, -2  # before a word's first token; the end of some token, but none itself
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -44,12 +46,12 @@ class Trie:
     """Encodes words, written in the byte alphabet, with the merges of a tokenizer file."""
 
     def __init__(self, vocabulary: dict[str, int], merges: list[tuple[str, str]]):
-        self.ids = vocabulary
         self.texts = {i: t for t, i in vocabulary.items()}
+        self.sizes = {i: len(t) for t, i in vocabulary.items()}
         self.ranks = {tuple(pair): rank for rank, pair in enumerate(merges)}
         self.halves = {a + b: (a, b) for a, b in reversed(merges)}
-        self.longest = max(map(len, vocabulary), default=0)
-        self.may_follow: dict[tuple[int, int], bool] = {}
+        self.endings = {t[k:]: NO_TOKEN for t in vocabulary for k in range(1, len(t))} | vocabulary
+        self.may_follow: dict[int, bool] = {}  # by both ids
         self.edges: dict[tuple[str, int], list[tuple[str, float]]] = {}
 
     def _edge(self, token: str, side: int) -> list[tuple[str, float]]:
@@ -71,7 +73,7 @@ class Trie:
 
     def _follows(self, before: int, token: int) -> bool:
         """Whether two tokens stay apart when their joined text is merged: no merge across their border comes first."""
-        if before < 0:
+        if before == START:
             return True
         left, right = self._edge(self.texts[before], 1), self._edge(self.texts[token], 0)
         a = b = 0
@@ -89,8 +91,8 @@ class Trie:
 
     def encode(self, words: set[str]) -> dict[str, list[int]]:
         """The ids of every word."""
-        ids, known, longest = self.ids, self.may_follow, self.longest
-        last, path, out = [-1], "", {}  # last[n]: the token that ends the path's first n characters
+        endings, known, sizes = self.endings, self.may_follow, self.sizes
+        last, path, out = [START], "", {}  # last[n]: the token that ends the path's first n characters
         for word in sorted(words):
             same = 0
             for a, b in zip(path, word):
@@ -99,23 +101,23 @@ class Trie:
                 same += 1
             del last[same + 1:]
             for end in range(same + 1, len(word) + 1):
-                for start in range(max(0, end - longest), end):
-                    token = ids.get(word[start:end])
-                    if token is None:
-                        continue
-                    pair = (last[start], token)
-                    fits = known.get(pair)
-                    if fits is None:
-                        fits = known[pair] = self._follows(*pair)
-                    if fits:
-                        last.append(token)
-                        break
+                start = end - 1
+                while start >= 0 and (token := endings.get(word[start:end])) is not None:
+                    if token != NO_TOKEN:
+                        pair = last[start] << 32 | token
+                        fits = known.get(pair)
+                        if fits is None:
+                            fits = known[pair] = self._follows(last[start], token)
+                        if fits:
+                            last.append(token)
+                            break
+                    start -= 1
                 else:
                     raise ValueError(f"the tokenizer file has no token for {word[end - 1]!r}")
             path, at, found = word, len(word), []
             while at:
                 found.append(last[at])
-                at -= len(self.texts[last[at]])
+                at -= sizes[last[at]]
             out[word] = found[::-1]
         return out
 
@@ -160,7 +162,8 @@ class Words:
         """The ids of each stretch as bytes."""
         cut = [self._cut(s) for s in stretches]
         found = self.trie.encode({w for words in cut for w in words if isinstance(w, str)})
-        return [np.array([i for w in words for i in (found[w] if isinstance(w, str) else (w,))], "<u4").tobytes() for words in cut]
+        packed = {w: b"".join([i.to_bytes(4, "little") for i in ids]) for w, ids in found.items()}
+        return [b"".join([packed[w] if isinstance(w, str) else w.to_bytes(4, "little") for w in words]) for words in cut]
 
 
 def _with(df: DataFrame, name: str, kind: T.DataType) -> T.StructType:
@@ -179,7 +182,7 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     model = docs.sparkSession.sparkContext.broadcast(tokens.read_model(tokenizer_file))  # a tokenizer file: a few MB
 
     def run(batches):
-        known = kept(("trie", model.value), lambda: tokens.Encoder(Words(model.value).encode, tokens.WITH_SPACE))
+        known = kept(("trie", model.value), lambda: tokens.Encoder(Words(model.value).encode, tokens.WITH_SPACE, STRETCHES_KEPT))
         for batch in batches:
             row = 0
             for group, _ in tokens.by_bytes(batch.column("text")):

@@ -3,7 +3,7 @@
 White space is a safe boundary: the tokenizers used here split a text there before they merge anything, so
 a text's ids are those of its stretches put together. Texts are cut before each run of white space, whatever
 their length; a worker keeps the result for stretches it has met and hands the tokenizer the new ones
-in batches. What is kept is bounded by ``CACHED`` stretches; when full, only those of the texts at hand stay.
+in batches. What is kept is bounded by a number of short stretches; when full, only those of the texts at hand stay.
 
 Defined cases: a null or empty text has no tokens; special strings inside a text become what the tokenizer
 makes of them by default; the tokenizer's own truncation and padding are switched off; rows that repeat are
@@ -33,8 +33,8 @@ _SEPARATORS = "\x1c\x1d\x1e\x1f"  # white space to str.split, not to the tokeniz
 class Encoder:
     """What a tokenizer gave for the stretches of text met so far."""
 
-    def __init__(self, encode: Callable[[list[str]], Iterable], pieces: re.Pattern):
-        self.encode, self.pieces, self.known = encode, pieces, {}
+    def __init__(self, encode: Callable[[list[str]], Iterable], pieces: re.Pattern, most: int = CACHED):
+        self.encode, self.pieces, self.most, self.known = encode, pieces, most, {}
 
     def cut(self, text: str) -> list[str]:
         if self.pieces is WORDS and not any(x in text for x in _SEPARATORS):
@@ -45,7 +45,7 @@ class Encoder:
         """For each text the values of its stretches, in order."""
         cut = [self.cut(text) for text in batch]
         here = set().union(*cut)
-        if len(self.known) + len(here) > CACHED:  # what stands here again is worth keeping
+        if len(self.known) + len(here) > self.most:  # what stands here again is worth keeping
             self.known = {piece: self.known[piece] for piece in here if piece in self.known}
         new = [piece for piece in here if piece not in self.known]
         self.known.update(zip(new, self.encode(new)))
