@@ -65,14 +65,18 @@ def arrow_map(df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], Iterator[p
               keeps: bool = False) -> DataFrame:
     """``mapInArrow`` with the library at hand in the executors' Python workers.
 
-    Unless ``fn`` itself ``keeps`` things between tasks, what an earlier stage left in a worker goes first.
+    Unless ``fn`` itself ``keeps`` things between tasks, what an earlier stage left in a worker goes first. A finished task
+    hands the memory of its batches back to the system: the worker lives on beside those of other stages.
     """
     ship_library(df.sparkSession)
 
     def run(batches):
         if not keeps:
             forget()
-        yield from fn(batches)
+        try:
+            yield from fn(batches)
+        finally:
+            pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
 
