@@ -17,7 +17,9 @@ from ledgerflow.jobs.sql_parts import (SURVIVORS_CTE, TYPED_CTE, date_sql, money
 from ledgerflow.operators import dedup, reconcile, typing
 from ledgerflow.operators.ids import assign_sequence
 from ledgerflow.operators.sizing import materialize_small, maybe_broadcast
+from ledgerflow.session import checkpoint_dir, work_path
 from ledgerflow.sources import tables
+from ledgerflow.sources.store import LedgerStore
 
 
 def _loadable(landed: DataFrame) -> DataFrame:
@@ -44,9 +46,17 @@ WHERE ({date_sql('transactiondate')}) IS NULL
 """
 
 
+def reject_faulty_batches(store: LedgerStore) -> DataFrame:
+    """Landed rows that do not type, with the reason. Their batches are marked as rejected, so no load takes them."""
+    faulty = typing.failing_rows(store.landing()).checkpoint(eager=True)
+    store.reject(faulty.select("batch_id").distinct().coalesce(1))  # one row a faulty batch
+    return faulty
+
+
 def validate_raw_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed rows that would make their batch's load fail, with the reason."""
-    return typing.failing_rows(tables.landed(spark, tables_dir))
+    checkpoint_dir(spark)
+    return reject_faulty_batches(LedgerStore(spark, work_path(spark, "validated"), external_landing=tables.landed(spark, tables_dir)))
 
 
 # -- typed_projection --------------------------------------------------------

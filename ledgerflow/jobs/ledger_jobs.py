@@ -12,6 +12,7 @@ from ledgerflow.functions import columns as C
 from ledgerflow.operators import audit
 from ledgerflow.session import work_path
 from ledgerflow.sources import tables
+from ledgerflow.sources.store import LedgerStore
 
 LEDGER_SELECT = "id, transactiondate, narration, debit, credit, balance, load_dt, sourcefile, source"
 
@@ -195,15 +196,15 @@ WHERE id IN (SELECT min(id) FROM ledger_txns GROUP BY transactiondate, narration
 """
 
 
-def repair_ledger(ledger: DataFrame, target: str) -> DataFrame:
-    """Write the repaired ledger (one row per key) as a new table in one job and read it back."""
-    audit.keep_first_per_key(ledger).write.mode("errorifexists").parquet(target)
-    return ledger.sparkSession.read.parquet(target)
+def repair_ledger(store: LedgerStore) -> DataFrame:
+    """Put the first-stored row of every key in the place of the store's ledger, as one change; returns the ledger."""
+    store.replace_ledger(audit.keep_first_per_key(store.ledger()))
+    return store.ledger()
 
 
 def repair_ledger_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ledger rewritten with the first-stored row of every business key."""
-    return repair_ledger(tables.ledger(spark, tables_dir), work_path(spark, "repaired_ledger"))
+    return repair_ledger(LedgerStore(spark, work_path(spark, "repaired-ledger"), tables.ledger(spark, tables_dir)))
 
 
 # -- narration_text_model ----------------------------------------------------

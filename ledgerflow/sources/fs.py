@@ -70,3 +70,39 @@ def arrow_filesystem(path: str):
     filesystem, _ = pafs.FileSystem.from_uri(f"{scheme}://{authority}/")
     inner = f"{authority}/{key}" if scheme in ("s3", "s3a", "gs", "gcs") else "/" + key
     return filesystem, inner
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The whole content of a small text file."""
+    jpath, fs = _fs(spark, path)
+    stream = fs.open(jpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def create_once(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small text file that is there whole or not at all; False if the path is taken.
+
+    The file gets its name by a rename that never overwrites, which HDFS and the stores built like it do in one step.
+    """
+    import uuid
+
+    from py4j.protocol import Py4JJavaError
+
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    jpath, fs = _fs(spark, path)
+    draft = jvm.org.apache.hadoop.fs.Path(jpath.getParent(), f".{uuid.uuid4().hex}")
+    stream = fs.create(draft, False)
+    stream.write(bytearray(text, "utf-8"))
+    stream.close()
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        context.rename(fs.makeQualified(draft), fs.makeQualified(jpath), gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0))
+        return True
+    except Py4JJavaError as error:
+        if "FileAlreadyExistsException" not in str(error.java_exception):
+            raise
+        fs.delete(draft, False)
+        return False

@@ -1,19 +1,19 @@
-"""Durable landing, staging, ledger and log tables on Parquet.
+"""Durable landing, staging, ledger and log tables of one ledger, on Parquet.
 
-Parquet has no UPDATE or DELETE, so the ledger is append-only: a load appends
-its rows and then its log row. The log row is the commit marker; the
-committed ledger is the starting ledger plus the appended rows whose
-``load_dt`` has a log row. A load that stops between its two writes leaves
-rows no reader sees, and its retry takes a later ``load_dt``.
+Every table is a set of folders that the store's record names (see :mod:`ledgerflow.sources.record`). A load writes its
+ledger rows, log rows and per-batch outcome to new folders and publishes them together, so a load that stops half-way
+leaves nothing that readers see. Replacing a table's content, emptying it or packing its files is a new record as well;
+no file is rewritten or deleted.
 
-The starting ledger and log are referenced, never copied. Normalisation of the
-starting ledger (upper-case narrations, positive signed-amount debits) is
-idempotent and applied when it is read once any load has committed.
+The starting ledger and log are referenced, never copied. Normalisation of the starting ledger (upper-case narrations,
+positive signed-amount debits) is idempotent and applied when it is read once any load has committed.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ from ledgerflow import schemas as S
 from ledgerflow.operators.sizing import materialize_small, maybe_broadcast
 from ledgerflow.operators.typing import normalize_rows
 from ledgerflow.sources import fs
-
+from ledgerflow.sources.record import Folders, Record
 
 # One row per committed load: which batch it loaded, when, and how many rows it inserted.
 LOADS_SCHEMA = T.StructType([
@@ -32,333 +32,278 @@ LOADS_SCHEMA = T.StructType([
     T.StructField("inserted", T.LongType()),
     T.StructField("max_id", T.LongType()),
 ])
+BATCH_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType())])
 
+SCHEMAS = {
+    "landing": S.LANDING_SCHEMA,        # batches awaiting promotion
+    "intake": S.INTAKE_SCHEMA,          # the rows of the last intake, with their folders
+    "raw_txns": S.RAW_SCHEMA,
+    "stg_txns": S.STAGED_SCHEMA,
+    "ledger": S.LEDGER_SCHEMA,          # rows appended to the starting ledger
+    "log": S.LOG_SCHEMA,
+    "loads": LOADS_SCHEMA,
+    "quarantine": T.StructType([*S.LANDING_SCHEMA.fields, T.StructField("reason", T.StringType())]),
+    "rejected": BATCH_SCHEMA,           # batches found faulty before any load
+    "replaced": BATCH_SCHEMA,           # batches whose rows in an external landing table no longer count
+}
 
-# Landing rows that replace a batch; a row with ``replaced`` set only names the batch.
-REPLACED_SCHEMA = T.StructType([*S.LANDING_SCHEMA.fields, T.StructField("replaced", T.BooleanType())])
+MONTH = "txn_month"  # ledger rows lie in folders by the first day of their transaction month
+FILE_BYTES = 128 << 20
 
 
-# Appended ledger rows are laid out by the first day of their transaction month.
-MONTH_FIELD = T.StructField("txn_month", T.DateType())
+def month_of(folder: str) -> str | None:
+    """The transaction month (its first day, ISO form) of a ledger folder; None for rows without a date."""
+    found = re.search(rf"{MONTH}=(\d{{4}}-\d\d-\d\d)", folder)
+    return found and found[1]
 
 
 class LedgerStore:
-    """Tables of one ledger under ``root``: landing, staging, appended ledger rows and log rows."""
+    """Tables of one ledger under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, base_ledger: DataFrame | None = None,
                  base_log: DataFrame | None = None, id_floor: int = 0,
                  external_landing: DataFrame | None = None):
         self.spark = spark
+        self.root = root.rstrip("/")
         self.id_floor = id_floor
-        self._committed = False
+        self.record = Record(spark, f"{self.root}/record")
         self._base_marks = None
-        # Paths this store object created in this run: the only ones it may empty.
-        self._made: set[str] = set()
         # A landing table written by someone else (read, never rewritten): its finished
-        # batches are left out by the record of loads, not by deleting its files.
+        # batches are left out by the record of loads.
         self.external_landing = external_landing
-        self.root = root.rstrip("/")
         self.base_ledger = base_ledger if base_ledger is not None else spark.createDataFrame([], S.LEDGER_SCHEMA)
         self.base_log = base_log if base_log is not None else spark.createDataFrame([], S.LOG_SCHEMA)
 
-    # -- paths -------------------------------------------------------------
-    @property
-    def ledger_path(self) -> str:
-        return f"{self.root}/ledger"
+    # -- tables ------------------------------------------------------------
+    def folders(self, table: str) -> list[str]:
+        return self.record.folders().get(table, [])
 
-    @property
-    def log_path(self) -> str:
-        return f"{self.root}/log"
+    def read(self, table: str, folders: list[str]) -> DataFrame:
+        """The rows of some of a table's folders."""
+        schema = SCHEMAS[table]
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{f}" for f in folders)).select(*schema.fieldNames())
 
-    @property
-    def loads_path(self) -> str:
-        return f"{self.root}/loads"
+    def table(self, table: str) -> DataFrame:
+        """A table's rows as of now."""
+        return self.read(table, self.folders(table))
 
-    @property
-    def landing_path(self) -> str:
-        return f"{self.root}/landing"
+    def write(self, table: str, rows: DataFrame) -> list[str]:
+        """Write rows for a table to a new folder, not yet part of it; columns are matched by name.
 
-    @property
-    def replaced_path(self) -> str:
-        return f"{self.root}/replaced"
+        A column the table lacks fails before anything is written; one that ``rows`` lack is NULL.
+        """
+        schema = SCHEMAS[table]
+        extra = [c for c in rows.columns if c not in schema.fieldNames()]
+        if extra:
+            raise ValueError(f"columns not in the table: {extra}")
+        value = lambda f: F.col(f.name) if f.name in rows.columns else F.lit(None)
+        folder = f"{table}/{uuid.uuid4().hex}"
+        rows.select(*(value(f).cast(f.dataType).alias(f.name) for f in schema)).write.parquet(f"{self.root}/{folder}")
+        return [folder]
 
-    @property
-    def quarantine_path(self) -> str:
-        return f"{self.root}/quarantine"
+    def bulk_append(self, rows: DataFrame, table: str = "landing") -> None:
+        """Append rows to a table by column name: readers see all of them or, if the append stops, none."""
+        self.record.publish({table: self.write(table, rows)})
 
-    @property
-    def staging_path(self) -> str:
-        return f"{self.root}/stg_txns"
+    def replace(self, table: str, rows: DataFrame) -> None:
+        """Put ``rows`` in the place of all that a table held, whoever wrote it, as one change."""
+        held = self.folders(table)
+        self.record.publish({table: self.write(table, rows)}, {table: held}, based_on={table: held})
 
-    def _read(self, path: str, schema) -> DataFrame:
-        if fs.exists(self.spark, path):
-            return self.spark.read.schema(schema).parquet(path)
-        return self.spark.createDataFrame([], schema)
+    def truncate(self, table: str) -> None:
+        """Empty a table."""
+        self.record.publish({}, {table: self.folders(table)})
 
-    def _read_commits(self, path: str, schema, partitions=()) -> DataFrame:
-        """Rows written by ``append_load`` under ``path/commit=<token>``, with their ``commit`` token.
+    def insert_select(self, rows: DataFrame, table: str, id_col: str | None = None) -> None:
+        """INSERT INTO table (listed columns) SELECT ...: unlisted columns take their defaults.
 
-        ``partitions`` names further partition columns below the commit folder.
+        The default of ``id_col`` is a unique surrogate above those already in the table (Spark's monotonically
+        increasing id, computed per task with no shuffle); other unlisted columns are NULL.
         """
-        with_token = T.StructType(schema.fields + [T.StructField("commit", T.StringType())] + list(partitions))
-        if not fs.exists(self.spark, path):
-            return self.spark.createDataFrame([], with_token)
-        return self.spark.read.schema(with_token).option("basePath", path).parquet(path)
-
-    # -- log and ledger ----------------------------------------------------
-    def appended_log(self) -> DataFrame:
-        return self._read_commits(self.log_path, S.LOG_SCHEMA).select(*S.LOG_COLUMNS)
+        held = self.folders(table)
+        if id_col and id_col not in rows.columns:
+            taken = self.table(table).agg(F.max(id_col)).first()[0]
+            rows = rows.withColumn(id_col, F.monotonically_increasing_id() + F.lit(0 if taken is None else taken + 1))
+        self.record.publish({table: self.write(table, rows)}, based_on={table: held})
 
-    def log(self) -> DataFrame:
-        return self.base_log.select(*S.LOG_COLUMNS).unionByName(self.appended_log())
-
-    def appended_ledger(self, committed: bool = True, day_range: tuple | None = None) -> DataFrame:
-        """Appended ledger rows (committed ones unless ``committed`` is False).
+    def create_tables(self, prefix: str | None = None) -> list[str]:
+        """Set up an empty store: raw, staging, ledger and log tables. A folder that holds a store is refused.
 
-        Rows are stored by transaction month; with ``day_range`` only the
-        months it touches are read (rows of other days are still filtered by
-        the caller).
+        With ``prefix``, the tables are also registered as temporary views of that prefix, as they stand.
         """
-        rows = self._read_commits(self.ledger_path, S.LEDGER_SCHEMA, [MONTH_FIELD])
-        if day_range is not None and day_range[0] is not None:
-            lo, hi = (d.replace(day=1) for d in day_range)
-            rows = rows.where(F.col(MONTH_FIELD.name).between(F.lit(lo), F.lit(hi))
-                              | F.col(MONTH_FIELD.name).isNull())
-        rows = rows.select(*S.LEDGER_COLUMNS)
-        if not committed:
-            return rows
-        markers = self.appended_log().select("load_dt").distinct()
-        return rows.join(markers, "load_dt", "left_semi").select(*S.LEDGER_COLUMNS)
+        names = ["raw_txns", "stg_txns", "ledger", "log"]
+        if self.record.folders():
+            raise ValueError(f"{self.root} already holds tables")
+        self.record.publish({name: self.write(name, self.spark.createDataFrame([], SCHEMAS[name])) for name in names})
+        for name in names if prefix else []:
+            self.table(name).createOrReplaceTempView(prefix + name)
+        return names
+
+    # -- log and ledger ----------------------------------------------------
+    def log(self) -> DataFrame:
+        return self.base_log.select(*S.LOG_COLUMNS).unionByName(self.table("log"))
 
     def loads(self) -> DataFrame:
         """Committed loads: batch_id, load_dt and the rows each inserted."""
-        rows = self._read_commits(self.loads_path, LOADS_SCHEMA).select(*LOADS_SCHEMA.fieldNames())
-        markers = self.appended_log().select("load_dt").distinct()
-        return rows.join(markers, "load_dt", "left_semi")
+        return self.table("loads")
 
     def has_committed_loads(self) -> bool:
-        if self._committed:
-            return True
-        if not fs.exists(self.spark, self.log_path):
-            return False
-        return not self.appended_log().isEmpty()
+        return bool(self.folders("loads"))
 
     def ledger(self, day_range: tuple | None = None) -> DataFrame:
         """The ledger as readers see it: starting rows (normalised after a load) and committed loads.
 
-        ``day_range`` lets the appended rows skip whole months outside it.
+        With ``day_range`` only the months it touches are read of the appended rows; rows of other days in them are
+        still filtered by the caller.
         """
+        folders = self.folders("ledger")
+        if day_range is not None and day_range[0] is not None:
+            first, last = (d.replace(day=1).isoformat() for d in day_range)
+            folders = [f for f in folders if month_of(f) is None or first <= month_of(f) <= last]
+        own = self.read("ledger", folders)
+        if self.folders("without_start"):
+            return own
         base = self.base_ledger.select(*S.LEDGER_COLUMNS)
         if self.has_committed_loads():
             base = normalize_rows(base).select(*S.LEDGER_COLUMNS)
-        return base.unionByName(self.appended_ledger(day_range=day_range))
+        return base.unionByName(own)
 
     def high_water_marks(self) -> tuple[int, int, object]:
-        """(greatest ledger id, greatest log id, greatest load time) over everything stored.
+        """(greatest ledger id, greatest log id, greatest load time) over everything ever committed.
 
-        The starting ledger and log are scanned once per store (id and time
-        columns only). Every commit records its greatest id and its load time
-        in the loads table before writing ledger rows, so later loads read only
-        that small table, and a retried load never reuses the ids or time of a
-        stopped attempt.
+        The starting ledger and log are scanned once per store (id and time columns only). Every load records its
+        greatest id and its load time, so later loads read only that small table.
         """
+        marks = [F.max("led_id"), F.max("log_id"), F.max("load_dt")]
+        none = F.lit(None).cast("long")
         if self._base_marks is None:
-            led = self.base_ledger.select(F.col("id").alias("led_id"), "load_dt",
-                                          F.lit(None).cast("long").alias("log_id"))
-            log = self.base_log.select(F.lit(None).cast("long").alias("led_id"), "load_dt",
-                                       F.col("id").alias("log_id"))
-            self._base_marks = tuple(led.unionByName(log).agg(
-                F.max("led_id"), F.max("log_id"), F.max("load_dt")).collect()[0])
+            led = self.base_ledger.select(F.col("id").alias("led_id"), "load_dt", none.alias("log_id"))
+            log = self.base_log.select(none.alias("led_id"), "load_dt", F.col("id").alias("log_id"))
+            self._base_marks = tuple(led.unionByName(log).agg(*marks).first())
         own = (None, None, None)
-        if fs.exists(self.spark, self.loads_path) or fs.exists(self.spark, self.log_path):
-            loads = self._read_commits(self.loads_path, LOADS_SCHEMA)
-            logs = self.appended_log()
-            own = (loads.select(F.col("max_id").alias("led_id"), "load_dt",
-                                F.lit(None).cast("long").alias("log_id"))
-                   .unionByName(logs.select(F.lit(None).cast("long").alias("led_id"), "load_dt",
-                                            F.col("id").alias("log_id")))
-                   .agg(F.max("led_id"), F.max("log_id"), F.max("load_dt")).collect()[0])
-
-        def top(a, b):
-            return b if a is None else a if b is None else max(a, b)
-
-        led_id, log_id, when = (top(x, y) for x, y in zip(self._base_marks, own))
+        if self.has_committed_loads():
+            loads = self.loads().select(F.col("max_id").alias("led_id"), "load_dt", none.alias("log_id"))
+            own = loads.unionByName(self.table("log").select(none.alias("led_id"), "load_dt", F.col("id").alias("log_id"))).agg(*marks).first()
+        led_id, log_id, when = (max((x for x in pair if x is not None), default=None) for pair in zip(self._base_marks, own))
         return max(int(led_id or 0), self.id_floor), int(log_id or 0), when
 
-    def max_ids(self) -> tuple[int, int]:
-        """(greatest ledger id, greatest log id) over everything stored, uncommitted rows included."""
-        led_id, log_id, _ = self.high_water_marks()
-        return led_id, log_id
-
-    def append_load(self, ledger_rows: DataFrame, log_rows: DataFrame, loads: DataFrame | None = None,
-                    label: str | None = None) -> str:
-        """Write one commit: per-batch load rows, ledger rows, then log rows (the commit marker).
+    def append_load(self, ledger_rows: DataFrame, log_rows: DataFrame, loads: DataFrame, based_on: Folders | None = None) -> None:
+        """Commit one load: its ledger rows, log rows and per-batch rows, together.
 
-        Each part goes to a new ``commit=<token>`` folder; nothing is replaced.
-        ``label`` prefixes the token, to tell where a commit came from.
+        ``based_on``: the folders of the tables that the load was worked out from; it fails if they have changed since.
         """
-        token = f"{label}-{uuid.uuid4().hex}" if label else uuid.uuid4().hex
-        if loads is not None:
-            self.write_loads(loads, token)
-        self.write_ledger_rows(ledger_rows, token)
-        log_rows.select(*S.LOG_COLUMNS).coalesce(1).write.mode("errorifexists").parquet(
-            f"{self.log_path}/commit={token}")
-        self._committed = True
-        return token
-
-    def write_loads(self, loads: DataFrame, token: str) -> None:
-        """The per-batch rows of commit ``token`` (first of its three writes)."""
-        loads.select(*LOADS_SCHEMA.fieldNames()).coalesce(1).write.mode("errorifexists").parquet(
-            f"{self.loads_path}/commit={token}")
-
-    def write_ledger_rows(self, ledger_rows: DataFrame, token: str) -> None:
-        """The ledger rows of commit ``token``, laid out by transaction month.
-
-        Rows are range-partitioned on (month, id) first, so each writing task
-        covers a contiguous run of months (few files per month) and a month
-        holding most rows is still split over several tasks.
+        added = {"ledger": self.write_ledger(ledger_rows), "log": self.write("log", log_rows.coalesce(1)),
+                 "loads": self.write("loads", loads.coalesce(1))}
+        self.record.publish(added, based_on=based_on)
+
+    def write_ledger(self, rows: DataFrame) -> list[str]:
+        """Write ledger rows to new folders, one for each transaction month, not yet part of the ledger.
+
+        Rows are range-partitioned on (month, id) first, so each writing task covers a contiguous run of months (few
+        files per month) and a month holding most rows is still split over several tasks.
         """
         n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        month = MONTH_FIELD.name
-        (ledger_rows.select(*S.LEDGER_COLUMNS)
-         .withColumn(month, F.trunc("transactiondate", "month"))
-         .repartitionByRange(n, month, "id")
-         .write.partitionBy(month).mode("errorifexists").parquet(f"{self.ledger_path}/commit={token}"))
-
-    # -- landing and staging -----------------------------------------------
+        return self.write_by_month(rows.withColumn(MONTH, F.trunc("transactiondate", "month")).repartitionByRange(n, MONTH, "id"), [MONTH])
+
+    def write_by_month(self, rows: DataFrame, by: list[str]) -> list[str]:
+        """Write ledger rows to new folders by the columns ``by``, the month among them; not yet part of the ledger."""
+        top = f"ledger/{uuid.uuid4().hex}"
+        rows.select(*S.LEDGER_COLUMNS, *by).write.partitionBy(*by).parquet(f"{self.root}/{top}")
+        folders = [top]
+        for _ in by:
+            folders = [f"{f}/{e.name}" for f in folders for e in fs.list_dir(self.spark, f"{self.root}/{f}") if not e.is_file]
+        return folders
+
+    def _with_files(self, folders: list[str]) -> DataFrame:
+        rows = self.spark.read.schema(S.LEDGER_SCHEMA).parquet(*(f"{self.root}/{f}" for f in folders))
+        return rows.select(*S.LEDGER_COLUMNS, F.col("_metadata.file_path").alias("data_file"), F.col("_metadata.file_size").alias("file_size"))
+
+    def ledger_files(self) -> DataFrame:
+        """The appended ledger rows, each with ``data_file``, the file that holds it."""
+        return self._with_files(self.folders("ledger")).drop("file_size")
+
+    def replace_ledger(self, rows: DataFrame) -> None:
+        """Put ``rows`` in the place of the whole ledger, the starting one included, as one change."""
+        held = {"ledger": self.folders("ledger"), "loads": self.folders("loads")}
+        start = self.folders("without_start")
+        # any entry under "without_start" says that the starting ledger no longer counts
+        self.record.publish({"ledger": self.write_ledger(rows), "without_start": [] if start else ["replaced"]}, {"ledger": held["ledger"]}, based_on=held)
+
+    def compact(self, file_bytes: int = FILE_BYTES) -> int:
+        """Pack the files of every month of the appended ledger into as few as make ``file_bytes`` each; returns how many months changed.
+
+        The packed files take the place of the old ones in one change. Loads committed meanwhile stay as they are; a
+        stop before the change leaves the ledger as it was.
+        """
+        held = self.folders("ledger")
+        months: dict[str | None, list[str]] = {}
+        for folder in held:
+            months.setdefault(month_of(folder), []).append(folder)
+        if not held:
+            return 0
+        files = self._with_files(held).select(F.regexp_extract("data_file", rf"{MONTH}=(\d{{4}}-\d\d-\d\d)", 1).alias("month"), "data_file", "file_size")
+        sizes = (files.distinct().groupBy("month").agg(F.count(F.lit(1)).alias("files"), F.sum("file_size").alias("bytes"))
+                 .withColumn("wanted", F.ceil(F.col("bytes") / file_bytes).cast("int")).where("files > wanted").collect())  # one row a month
+        if not sizes:
+            return 0
+        old = [f for r in sizes for f in months[r["month"] or None]]
+        wanted = self.spark.createDataFrame([(r["month"], r["wanted"]) for r in sizes], "month string, wanted int")
+        month = F.trunc("transactiondate", "month")
+        rows = (self.read("ledger", old).withColumn(MONTH, month)
+                .join(F.broadcast(wanted), F.coalesce(F.date_format(MONTH, "yyyy-MM-dd"), F.lit("")) == F.col("month"))  # one row a month
+                .withColumn("part", F.pmod(F.xxhash64("id"), F.col("wanted")).cast("int"))
+                .repartition(MONTH, "part").sortWithinPartitions(MONTH, "part", "transactiondate", "id"))
+        self.record.publish({"ledger": self.write_by_month(rows, [MONTH, "part"])}, {"ledger": old})
+        return len(sizes)
+
+    # -- landing -----------------------------------------------------------
     def landing(self) -> DataFrame:
         """Landing rows awaiting promotion: the store's own table plus any external one, less loaded batches.
 
-        The committed loads are the only record of what was loaded, so a stop right after a commit cannot
-        load a batch twice, and a batch that failed stays until it is replaced.
+        The committed loads are the only record of what was loaded, and a batch that failed stays until it is replaced.
         """
-        rows = self._read(self.landing_path, S.LANDING_SCHEMA)
+        rows = self.table("landing")
         if self.external_landing is not None:
-            rows = rows.unionByName(self.external_landing.select(*S.LANDING_SCHEMA.fieldNames()))
-        for change in self._replacements():
-            changed = self.spark.read.schema(REPLACED_SCHEMA).parquet(change)
-            kept = rows.join(changed.where("replaced").select("batch_id"), "batch_id", "left_anti")
-            rows = kept.unionByName(changed.where("not replaced").drop("replaced"))
-        if not self.has_committed_loads():
+            given = self.external_landing.select(*S.LANDING_SCHEMA.fieldNames())
+            rows = rows.unionByName(self._without(given, "replaced"))
+        return self._without(rows, "loads")
+
+    def _without(self, rows: DataFrame, table: str) -> DataFrame:
+        """Rows whose batch is not in a table of batches."""
+        if not self.folders(table):
             return rows
-        loaded, n = materialize_small(self.loads().select("batch_id").distinct())
-        return rows.join(maybe_broadcast(loaded, n), "batch_id", "left_anti")
+        batches, n = materialize_small(self.table(table).select("batch_id").distinct())
+        return rows.join(maybe_broadcast(batches, n), "batch_id", "left_anti").select(*rows.columns)
 
-    def _replacements(self) -> list[str]:
-        """Finished replacements of landed batches, the oldest first."""
-        made = sorted(fs.list_dir(self.spark, self.replaced_path), key=lambda entry: entry.name)
-        return [entry.path for entry in made if fs.exists(self.spark, f"{entry.path}/_SUCCESS")]
+    def reject(self, batches: DataFrame) -> None:
+        """Mark batches (one row per batch_id) as faulty: no load takes them until they are replaced."""
+        self.bulk_append(batches.select("batch_id"), "rejected")
 
-    def replace_batches(self, batches: DataFrame, rows: DataFrame) -> None:
+    def replace_batches(self, batches: DataFrame, rows: DataFrame, faulty: DataFrame | None = None) -> DataFrame | None:
         """Put ``rows`` in the place of all landing rows of ``batches`` (one row per batch_id), as one change.
 
-        Rows and batch ids are written by one job; readers take notice of it only once it has finished.
+        ``faulty`` rows, each with its ``reason``, go to quarantine in the same change; they are returned as stored.
         """
-        names = batches.select("batch_id", F.lit(True).alias("replaced"))
-        content = rows.select(*S.LANDING_SCHEMA.fieldNames(), F.lit(False).alias("replaced"))
-        number = len(fs.list_dir(self.spark, self.replaced_path))
-        content.unionByName(names, allowMissingColumns=True).write.parquet(f"{self.replaced_path}/change={number:09d}")
-
-    def quarantine(self, rows: DataFrame) -> DataFrame:
-        """Set faulty landing rows aside, each with its ``reason``; returns those rows as stored."""
-        path = f"{self.quarantine_path}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        held = {t: self.folders(t) for t in ("landing", "replaced", "rejected")}
+        names = batches.select("batch_id")
+        left = lambda table: self.table(table).join(names, "batch_id", "left_anti")
+        added = {"landing": self.write("landing", left("landing").unionByName(rows.select(*S.LANDING_SCHEMA.fieldNames()))),
+                 "replaced": self.write("replaced", self.table("replaced").union(names).distinct().coalesce(1)),
+                 "rejected": self.write("rejected", left("rejected").coalesce(1)) if held["rejected"] else []}
+        aside = self.write("quarantine", faulty) if faulty is not None else []
+        self.record.publish(added | {"quarantine": aside}, held, based_on=held)
+        return self.read("quarantine", aside) if aside else None
 
     def greatest_batch(self) -> int:
         """The greatest batch id that was landed or loaded here (0: none)."""
-        rows = self._read(self.landing_path, S.LANDING_SCHEMA).select("batch_id")
-        if self.external_landing is not None:
-            rows = rows.unionByName(self.external_landing.select("batch_id"))
-        loads = self._read_commits(self.loads_path, LOADS_SCHEMA).select("batch_id")
-        return int(rows.unionByName(loads).agg(F.max("batch_id")).first()[0] or 0)
+        known = [self.table("landing"), self.table("loads")] + ([self.external_landing] if self.external_landing is not None else [])
+        rows = reduce(DataFrame.union, [t.select("batch_id") for t in known])
+        return int(rows.agg(F.max("batch_id")).first()[0] or 0)
 
     def clear_landing(self) -> None:
-        """Empty the landing table if this run made it and no batch in it waits."""
-        if self.landing_path in self._made and self.landing().isEmpty():
-            self.truncate(self.landing_path, S.LANDING_SCHEMA)
-
-    def _landing_schema(self):
-        return S.LANDING_SCHEMA
-
-    def bulk_append(self, rows: DataFrame, path: str | None = None, schema=None) -> None:
-        """Append ``rows`` to a table by column name, in one write job.
-
-        A column the table lacks fails before anything is written. Spark's
-        file commit protocol publishes the job's files only when every task has
-        succeeded, so a failed append adds nothing.
-        """
-        path = path or self.landing_path
-        schema = schema or (self._landing_schema() if path == self.landing_path else None)
-        if schema is not None:
-            extra = [c for c in rows.columns if c not in schema.fieldNames()]
-            if extra:
-                raise ValueError(f"columns not in the table: {extra}")
-            rows = rows.select(*[F.col(f.name).cast(f.dataType) if f.name in rows.columns
-                                 else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
-        rows.write.mode("append").parquet(path)
-
-    @property
-    def raw_path(self) -> str:
-        return f"{self.root}/raw_txns"
-
-    def create_tables(self, namespace: str | None = None) -> dict[str, str]:
-        """Create the four tables empty: raw, staging, ledger and log (a fresh store root per run).
-
-        The ledger and log start with one empty commit. With ``namespace``, the
-        tables are also registered in the session catalog as external Parquet
-        tables (``<namespace>.raw_txns``, ``stg_txns``, ``std_txns``, ``log``).
-        Returns table name to path.
-        """
-        made = {"raw_txns": (self.raw_path, S.RAW_SCHEMA), "stg_txns": (self.staging_path, S.STAGED_SCHEMA),
-                "std_txns": (self.ledger_path, S.LEDGER_SCHEMA), "log": (self.log_path, S.LOG_SCHEMA)}
-        for name, (path, schema) in made.items():
-            target = {"std_txns": f"{path}/commit=init/{MONTH_FIELD.name}=1970-01-01", "log": f"{path}/commit=init"}.get(name, path)
-            self.truncate(target, schema)
-        if namespace:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{self.root}/catalog'")
-            for name, (path, _) in made.items():
-                self.spark.sql(f"DROP TABLE IF EXISTS {namespace}.{name}")
-                self.spark.sql(f"CREATE TABLE {namespace}.{name} USING parquet LOCATION '{path}'")
-        return {name: path for name, (path, _) in made.items()}
-
-    def insert_select(self, rows: DataFrame, path: str, schema, id_col: str | None = None) -> None:
-        """INSERT INTO table (listed columns) SELECT ...: unlisted columns take their defaults.
-
-        The default of ``id_col`` is a unique surrogate above those already in the
-        table (Spark's monotonically increasing id, computed per task with no
-        shuffle); other unlisted columns are NULL.
-        """
-        extra = [c for c in rows.columns if c not in schema.fieldNames()]
-        if extra:
-            raise ValueError(f"columns not in the table: {extra}")
-        taken = self._read(path, schema).agg(F.max(id_col)).first()[0] if id_col and id_col not in rows.columns else None
-        first = 0 if taken is None else taken + 1
-        cols = []
-        for f in schema.fields:
-            if f.name in rows.columns:
-                cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
-            elif f.name == id_col:
-                cols.append((F.monotonically_increasing_id() + F.lit(first)).cast(f.dataType).alias(f.name))
-            else:
-                cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-        if not fs.exists(self.spark, path):
-            self._made.add(path)
-        rows.select(*cols).write.mode("append").parquet(path)
-
-    def table(self, path: str, schema) -> DataFrame:
-        return self._read(path, schema)
-
-    def truncate(self, path: str, schema, only_if_present: bool = False) -> None:
-        """Empty a table, keeping its schema; a missing table is created empty.
-
-        Only a table this store created in this run is emptied; one left by an
-        earlier run is refused rather than deleted.
-        """
-        exists = fs.exists(self.spark, path)
-        if only_if_present and not exists:
-            return
-        if exists and path not in self._made:
-            raise ValueError(f"{path} was not created by this store in this run; not emptying it")
-        self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
-        self._made.add(path)
+        """Empty the landing table if no batch in it waits."""
+        held = self.folders("landing")
+        if held and self._without(self.read("landing", held), "loads").isEmpty():
+            self.record.publish({}, {"landing": held})

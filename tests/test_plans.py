@@ -77,13 +77,12 @@ def test_store_reads_only_the_months_of_the_batches(spark, sf0001):
     import datetime as dt
 
     from ledgerflow.session import work_path
-    from ledgerflow.sources.store import LedgerStore
+    from ledgerflow.sources.store import LedgerStore, month_of
 
     store = LedgerStore(spark, work_path(spark, "months"), tables.ledger(spark, sf0001),
                         tables.load_log(spark, sf0001))
     L.load_batches(store, tables.landed(spark, sf0001), "after", dt.datetime(2027, 1, 1), clear_landing=False)
     df = store.ledger(day_range=(dt.date(2024, 2, 10), dt.date(2024, 3, 5)))
-    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
-    text = df._jdf.queryExecution().explainString(mode)
-    filters = [line for line in text.split("\n") if line.startswith("PartitionFilters") and "txn_month" in line]
-    assert any("2024-02-01" in f and "2024-03-01" in f for f in filters)
+    months = {f.split("txn_month=")[1][:10] for f in df.inputFiles() if "txn_month=" in f}
+    stored = {month_of(f) for f in store.folders("ledger")}
+    assert months == stored & {"2024-02-01", "2024-03-01"} and months and len(stored) > 2

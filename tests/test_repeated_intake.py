@@ -110,8 +110,8 @@ def test_created_tables_can_be_used(spark):
     assert store.ledger().count() == 1
     rows = spark.createDataFrame([("A",), ("B",)], "narration string")
     for _ in range(2):
-        store.insert_select(rows, store.staging_path, S.STAGED_SCHEMA, "stg_id")
-    staged = store.table(store.staging_path, S.STAGED_SCHEMA)
+        store.insert_select(rows, "stg_txns", "stg_id")
+    staged = store.table("stg_txns")
     assert staged.count() == staged.select("stg_id").distinct().count() == 4
 
 

@@ -162,9 +162,11 @@ def test_a_run_with_a_bad_value_changes_nothing(spark, layouts):
 
 def test_create_tables_registers_empty_tables(spark):
     store = LedgerStore(spark, work_path(spark, "created"))
-    made = store.create_tables(namespace="ledgerflow_test_etl")
-    assert set(made) == {"raw_txns", "stg_txns", "std_txns", "log"}
+    made = store.create_tables(prefix="ledgerflow_test_")
+    assert set(made) == {"raw_txns", "stg_txns", "ledger", "log"}
     for name in made:
-        assert spark.table(f"ledgerflow_test_etl.{name}").count() == 0
-    assert spark.table("ledgerflow_test_etl.std_txns").columns[:9] == S.LEDGER_COLUMNS
+        assert spark.table(f"ledgerflow_test_{name}").count() == 0
+    assert spark.table("ledgerflow_test_ledger").columns == S.LEDGER_COLUMNS
+    with pytest.raises(ValueError):
+        LedgerStore(spark, store.root).create_tables()
     assert store.ledger().count() == 0 and store.log().count() == 0
