@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from weakref import WeakKeyDictionary
 
@@ -61,6 +62,14 @@ def forget() -> None:
     _kept.clear()
 
 
+def hand_back() -> None:
+    """Return freed memory to the system: Arrow's, and where the C library can do so, its own."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def arrow_map(df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | T.StructType,
               keeps: bool = False) -> DataFrame:
     """``mapInArrow`` with the library at hand in the executors' Python workers.
@@ -76,7 +85,7 @@ def arrow_map(df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], Iterator[p
         try:
             yield from fn(batches)
         finally:
-            pa.default_memory_pool().release_unused()
+            hand_back()
 
     return df.mapInArrow(run, schema)
 
