@@ -85,11 +85,31 @@ def train(docs: DataFrame, labels: DataFrame, domains: tuple[str, ...], most_doc
     models = [_classifier(domains, prior, n_signs / max(1, n_docs), top[:n]) for k, n in enumerate(WORD_COUNTS) if k == 0 or len(top) > WORD_COUNTS[k - 1]]
     if len(models) == 1:
         return models[0]
-    truth = F.array_position(F.array(*map(F.lit, domains)), F.col("domain"))
-    right = [F.avg((_with(posteriors(F.col("signs"), m), lambda p: F.array_position(p, F.array_max(p))) == truth).cast("double")).alias(f"m{k}")
-             for k, m in enumerate(models)]
-    held = chosen.where("held").groupBy("domain").agg(*right).collect()
-    return models[max(range(len(models)), key=lambda k: (sum(r[f"m{k}"] for r in held), -k))]
+    right = _share_told_right(chosen.where("held").select("domain", "signs"), models, top)
+    return models[max(range(len(models)), key=lambda k: (right[k], -k))]
+
+
+def _share_told_right(held: DataFrame, models: list[Classifier], top: list[Row]) -> list[float]:
+    """For each model the share of held-out documents that it tells right, summed over the domains.
+
+    A model's words are the first of ``top``, so all models are tried in one pass over the words that the documents share with it.
+    """
+    last = models[-1]
+    used = [(r["word"], n, [math.log(p / (1 - p)) for p in r["p"]]) for n, r in enumerate(top) if last.words[r["slot"]] == r["word"]]
+    table = held.sparkSession.createDataFrame(used, "word string, rank int, w array<double>")
+    said = lambda n, k: F.coalesce(F.sum(F.when(F.col("rank") < n, F.col("w")[k])), F.lit(0.0))
+    numbered = held.withColumn("doc", F.monotonically_increasing_id())  # before the words are spread over rows
+    docs = numbered.select("doc", "domain", F.size("signs").alias("size"), F.explode_outer("signs").alias("word"))
+    sums = docs.join(F.broadcast(table), "word", "left").groupBy("doc", "domain", "size").agg(  # at most WORD_COUNTS[-1] words
+        *(F.array(*(said(n, k) for k in range(len(last.domains)))).alias(f"s{i}") for i, n in enumerate(WORD_COUNTS[: len(models)])))
+    truth = F.array_position(F.array(*map(F.lit, last.domains)), F.col("domain"))
+    right = []
+    for i, m in enumerate(models):
+        length = F.least(F.lit(1.0), F.col("size") / m.usual)
+        chances = F.array(*(F.col(f"s{i}")[k] + p + length * x for k, (p, x) in enumerate(zip(m.prior, m.missing))))
+        right.append(F.avg((F.array_position(chances, F.array_max(chances)) == truth).cast("double")).alias(f"m{i}"))
+    by_domain = sums.groupBy("domain").agg(*right).collect()
+    return [sum(r[f"m{i}"] for r in by_domain) for i in range(len(models))]
 
 
 def _classifier(domains: tuple[str, ...], prior: tuple[float, ...], usual: float, top: list[Row]) -> Classifier:
