@@ -18,7 +18,6 @@ import zlib
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgerflow.llm import tokens
 from ledgerflow.llm.common import arrow_map, stored, texts
