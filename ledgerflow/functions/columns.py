@@ -31,6 +31,18 @@ def mask_account(c) -> Column:
     return F.concat(F.lit(S.MASK_PREFIX), keep)
 
 
+def mask_account_numbers(c) -> Column:
+    """Text with every account number in it shown as ``mask_account`` shows one.
+
+    An account number is a whole run of ten or more digits, single blanks or hyphens between them allowed. Possessive
+    repetition keeps the match linear in the text's length.
+    """
+    digit, last = "[ -]?[0-9]", "[ -]?([0-9])" * S.MASK_KEEP
+    number = f"[0-9](?:{digit}(?=(?:{digit}){{{S.MASK_KEEP}}})){{{S.ACCOUNT_DIGITS - S.MASK_KEEP - 1},}}+{last}"
+    shown = "".join(f"${i + 1}" for i in range(S.MASK_KEEP))
+    return F.regexp_replace(_col(c), number, S.MASK_PREFIX + shown)
+
+
 def file_name_suffix(c, keep: int = S.SOURCEFILE_KEEP) -> Column:
     """The last ``keep`` characters of a file name, or all of it when shorter."""
     c = _col(c)

@@ -240,3 +240,15 @@ def ledger_monthly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.coalesce(F.sum("debit"), F.lit(0)).cast("decimal(29,2)").alias("total_debit"),
                  F.coalesce(F.sum("credit"), F.lit(0)).cast("decimal(29,2)").alias("total_credit")))
+
+
+# -- anonymised_ledger -------------------------------------------------------
+def anonymised_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A copy of the ledger to share, with the account numbers in narrations masked; the ledger itself keeps them.
+
+    Loads match new rows on narrations, so masking the stored ledger would make them insert what it already holds.
+    """
+    shared = work_path(spark, "anonymised-ledger")
+    ledger = tables.ledger(spark, tables_dir)
+    ledger.withColumn("narration", C.mask_account_numbers("narration")).write.parquet(shared)
+    return spark.read.schema(S.LEDGER_SCHEMA).parquet(shared)

@@ -83,5 +83,7 @@ MISSING_TOKENS = ["NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "<NA
 # Masking keeps this many trailing characters behind twelve asterisks.
 MASK_PREFIX = "*" * 12
 MASK_KEEP = 4
+# Shorter runs of digits in a narration are not taken for account numbers.
+ACCOUNT_DIGITS = 10
 # The landing lineage column keeps the last characters of the file name.
 SOURCEFILE_KEEP = 26
