@@ -2,14 +2,15 @@
 
 A classifier over words and the marks between them, learnt from labelled documents, gives every document its chance of
 belonging to each domain. How many of the telling words it uses is decided by documents held out from learning. Every
-domain then gets a price, and a document's rate is one less the prices times its chances, zero at least: of all
-non-negative rates that bring the domains to their targets, those nearest to one. Prices are found by Newton steps,
-each of which needs only a few sums from the cluster; nothing is kept per document between them.
+document then gets a rate, zero at least, such that the expected tokens of every domain come as near to their targets as
+they can: least squares, solved by projected gradient steps that start from a rate of one. A document's step depends on
+its chances alone, so the steps run over tokens summed up by chances, which are given in thousandths; the cluster sends
+back a few sums for each step.
 
 Defined cases: tokens are words parted by white space; a null or empty text has none and keeps a rate of one; a
 document with no known word has the domains' shares among the labels; labels may repeat or be missing; with no labels
-every document belongs to the target domains alike; targets that could be met only by
-dropping documents that probably belong elsewhere are approached without that;
+every document belongs to the target domains alike; targets that cannot all be met are approached as near as least
+squares can; where no domain lacks tokens, no document is taken more than once;
 repeated rows share a rate; input columns stay in ``row``.
 """
 
@@ -28,7 +29,6 @@ from ledgerflow.llm.common import stored
 SLOTS = 8192
 WHITE = r"[\x09-\x0D\x20]+"
 MARKS = r"[^\p{L}\p{N}\s]+"
-MOST_PRICE = 2.0  # a document goes altogether only if it more likely than not belongs to domains that have too much
 WORD_COUNTS = (125, 250, 500, 1000, 2000, 4000)  # numbers of telling words to choose from
 
 
@@ -134,7 +134,7 @@ def posteriors(words: Column, model: Classifier) -> Column:
     sums = F.aggregate(hits, F.array(*(F.lit(p) + length * m for p, m in zip(model.prior, model.missing))),
                        lambda s, w: F.array(*(s[k] + F.element_at(t, slot(w)) for k, t in enumerate(table))))
     raised = _with(sums, lambda x: _with(F.array_max(x), lambda top: F.transform(x, lambda v: F.exp(F.greatest(v - top, F.lit(-50.0))))))
-    return _with(raised, lambda x: _with(F.aggregate(x, F.lit(0.0), lambda a, b: a + b), lambda total: F.transform(x, lambda v: v / total)))
+    return _with(raised, lambda x: _with(F.aggregate(x, F.lit(0.0), lambda a, b: a + b), lambda total: F.transform(x, lambda v: F.round(v / total, 3))))
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -151,45 +151,62 @@ def measured(docs: DataFrame, model: Classifier, columns: list[str] | None = Non
                         posteriors(F.col("signs"), model).alias("posteriors"))
 
 
-def rate(chances: Column, prices: list[float]) -> Column:
-    """A document's rate given a price per domain."""
-    return F.greatest(F.lit(0.0), sum((-p * chances[k] for k, p in enumerate(prices)), F.lit(1.0)))
+@dataclass(frozen=True)
+class Steps:
+    """The way from a rate of one to the fitted rates: by step, what each domain takes off and how far the step carries on."""
+
+    taken: list[tuple[float, ...]]
+    onward: list[float]
+    most: float  # no rate is greater
+
+    def rates(self, chances: Column) -> Column:
+        """``now``, a document's rate after all steps, and ``ahead``, where the next step starts."""
+        one = F.struct(F.lit(1.0).alias("now"), F.lit(1.0).alias("ahead"))
+        if not self.taken:
+            return one
+        width = len(self.taken[0]) + 1
+        numbers = F.split(F.lit(",".join(repr(x) for g, on in zip(self.taken, self.onward) for x in (*g, on))), ",").cast("array<double>")  # a constant
+
+        def step(at: Column, i: Column) -> Column:
+            down = sum(numbers[i * width + k] * chances[k] for k in range(width - 1))
+            return _with(F.least(F.lit(self.most), F.greatest(F.lit(0.0), at["ahead"] - down)),
+                         lambda now: F.struct(now.alias("now"), (now + numbers[i * width + width - 1] * (now - at["now"])).alias("ahead")))
+        return F.aggregate(F.sequence(F.lit(0), F.lit(len(self.taken) - 1)), one, step)
 
 
-def fit(facts: DataFrame, weights: dict[str, float], tokens: float | None = None, most_steps: int = 40, miss: float = 1e-3) -> list[float]:
-    """The prices at which every domain is within ``miss`` of its target, or as near as prices up to ``MOST_PRICE`` bring it.
+def fit(facts: DataFrame, weights: dict[str, float], tokens: float | None = None, most_steps: int = 60, miss: float = 1e-6) -> Steps:
+    """Steps to the rates at which every domain is within ``miss`` of its target, or as near as least squares brings it.
 
     ``facts``: n_tokens and posteriors, in the order of ``weights``. ``tokens`` is the size of the mixture; by default
-    the domain with the greatest weight has no price and keeps what it has. A step that brings the domains no nearer is taken
-    back and tried at half its length.
+    the domain with the greatest weight keeps what it has. Errors are measured against how the domains' tokens vary
+    together, which makes one the right length for every step; each carries on a little in the direction of the last.
     """
     share = np.array(list(weights.values()), float) / sum(weights.values())
     n, p = len(share), [F.col("posteriors")[k] for k in range(len(share))]
-    free = [k for k in range(n) if tokens is not None or k != int(share.argmax())]
-    prices, step, nearest = np.zeros(n), np.zeros(n), math.inf
+    groups = facts.groupBy("posteriors").agg(F.sum("n_tokens").alias("n_tokens")).checkpoint()
+
+    def sums(*values: Column) -> np.ndarray:
+        return np.array([x or 0.0 for x in groups.agg(*(F.sum(F.col("n_tokens") * v) for v in values)).first()])
+
+    given = sums(*p, *(x * y for x in p for y in p))
+    have, together = given[:n], np.linalg.pinv(given[n:].reshape(n, n), rcond=1e-9)
+    target = share * (tokens if tokens is not None else have[share.argmax()] / share.max())
+    best = steps = Steps([], [], 1.0 if (target <= have * (1 + 1e-9)).all() else math.inf)
+    ahead, pace, nearest, stuck = have, 1.0, math.inf, 0
     for _ in range(most_steps):
-        tried = np.minimum(prices + step, MOST_PRICE)
-        if nearest < math.inf and np.allclose(tried, prices, rtol=0, atol=1e-4):
-            break
-        r = rate(F.col("posteriors"), [float(x) for x in tried])
-        weighed = facts.select("posteriors", (F.col("n_tokens") * r).alias("tokens"), F.when(r > 0, F.col("n_tokens")).otherwise(0).alias("moving"))
-        sums = np.array([x or 0.0 for x in weighed.agg(
-            *(F.sum(F.col("tokens") * x) for x in p), *(F.sum(F.col("moving") * x * y) for x in p for y in p)).first()])
-        have, slopes = sums[:n], sums[n:].reshape(n, n)
         size = tokens if tokens is not None else have.sum()
-        off = have - share * size
-        now = float(np.abs(off).max() / size) if size > 0 else math.inf
-        if now < nearest * (1 - 1e-6):
-            prices, nearest = tried, now
-            if now <= miss:
-                break
-            if tokens is None:
-                slopes = slopes - np.outer(share, slopes.sum(axis=0))  # the size of the mixture moves with the prices
-            step = np.zeros(n)
-            step[free] = np.linalg.lstsq(slopes[np.ix_(free, free)], off[free], rcond=1e-9)[0]
-        else:
-            step = step / 2
-    return [float(x) for x in prices]
+        off = float(np.abs(have - share * size).max() / size) if size > 0 else 0.0
+        stuck = 0 if off < 0.999 * nearest else stuck + 1
+        if off < nearest:
+            best, nearest = steps, off
+        if off <= miss or stuck == 10:
+            break
+        faster = (1 + math.sqrt(1 + 4 * pace * pace)) / 2
+        steps = Steps([*steps.taken, tuple(map(float, together @ (ahead - target)))], [*steps.onward, (pace - 1) / faster], steps.most)
+        pace, at = faster, steps.rates(F.col("posteriors"))
+        moved = sums(*(at["now"] * x for x in p), *(at["ahead"] * x for x in p))
+        have, ahead = moved[:n], moved[n:]
+    return best
 
 
 def mix(docs: DataFrame, labels: DataFrame, weights: dict[str, float], tokens: float | None = None,
@@ -199,9 +216,9 @@ def mix(docs: DataFrame, labels: DataFrame, weights: dict[str, float], tokens: f
     ``row`` holds the document as given, or only the ``columns`` asked for, ``doc_id`` among them.
     """
     facts = stored(measured(docs, train(docs, labels, tuple(weights)), columns), "mixing-facts")
-    prices = fit(facts, weights, tokens)
+    steps = fit(facts, weights, tokens)
     chance = F.pmod(F.xxhash64(F.col("row.doc_id"), F.lit("mixing")), F.lit(1 << 30)) / float(1 << 30)
-    out = facts.withColumn("rate", F.when(F.col("n_tokens") > 0, rate(F.col("posteriors"), prices)).otherwise(1.0))
+    out = facts.withColumn("rate", F.when(F.col("n_tokens") > 0, steps.rates(F.col("posteriors"))["now"]).otherwise(1.0))
     return out.withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
 
 
