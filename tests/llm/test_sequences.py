@@ -107,3 +107,14 @@ def test_paragraphs_of_a_turn_stay_apart(spark):
     made = spark.createDataFrame([(i, [(r, f"{r.title()}: {t}\n") for r, t in turns]) for i in range(20)], "conv_id long, turns array<struct<role:string,text:string>>")
     model = chat.train(made)
     assert chat.parse(text, model) == turns
+
+
+def test_named_speakers_keep_their_turns(spark):
+    rows = [(i, [("user", "User: How are you?"), ("assistant", "Assistant: Fine.\nIt is warm here."), ("user", "User: Good.\nSee you."), ("assistant", "Assistant: Bye.")]) for i in range(20)]
+    model = chat.train(spark.createDataFrame(rows, "conv_id long, turns array<struct<role:string,text:string>>"))
+    said = [("Alice", "Are you there?"), ("Bob", "Yes.\nNote: not for long."), ("Alice", "A question, then."), ("Bob", "Go on.")]  # made up
+    role = {"Alice": "user", "Bob": "assistant"}
+    for order in (said, [*said, said[3], said[0]]):
+        assert chat.parse("\n".join(f"{name}: {text}" for name, text in order), model) == [(role[name], text) for name, text in order]
+    marked = [("user", "Show two."), ("assistant", "Example: one\nExample: two")]
+    assert chat.parse("\n".join(f"{r.title()}: {t}" for r, t in marked), model) == marked
