@@ -26,10 +26,6 @@ from ledgerflow.operators.ids import assign_sequence
 END_ID = 0
 
 
-def _ids(encoding) -> bytes:
-    return np.asarray(encoding.ids, "<u4").tobytes()
-
-
 def pieces(docs: DataFrame, tokenizer_file: str, size: int = 2048, with_ids: bool = False) -> DataFrame:
     """Every document's pieces: ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32`` and, if asked, ``ids``."""
     model = docs.sparkSession.sparkContext.broadcast(tokens.read_model(tokenizer_file))  # a tokenizer file: a few MB
@@ -37,7 +33,7 @@ def pieces(docs: DataFrame, tokenizer_file: str, size: int = 2048, with_ids: boo
     names = ["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids
 
     def run(batches):
-        encode = tokens.encoder("ids", model.value, tokens.WORDS, _ids)
+        encode = tokens.encoder("ids", model.value, tokens.WORDS, np.ndarray.tobytes)
         for batch in batches:
             row = 0
             for group, _ in tokens.by_bytes(batch.column("text")):

@@ -56,8 +56,39 @@ class Encoder:
         return out
 
 
+MARK = "\0"
+TOGETHER = 500  # words in a line
+
+
+def joined(tokenizer, value: Callable, words: list[str]) -> list:
+    """The ``value`` of every word's ids, for a tokenizer that drops white space.
+
+    Encoding a word by itself costs more than its tokens do. Words are therefore joined to lines, with a mark between
+    them that becomes one id of its own; where it stands the ids are cut. Words that hold the mark are encoded alone.
+    """
+    mark = tokenizer.encode(MARK, add_special_tokens=False).ids
+    alone = [i for i, word in enumerate(words) if MARK in word] if len(mark) == 1 else range(len(words))
+    out, apart = [None] * len(words), set(alone)
+    for i, found in zip(alone, tokenizer.encode_batch_fast([words[i] for i in alone], add_special_tokens=False)):
+        out[i] = value(np.asarray(found.ids, "<u4"))
+    rest = [i for i in range(len(words)) if i not in apart] if apart else range(len(words))
+    for at in range(0, len(rest), TOGETHER):
+        line = rest[at: at + TOGETHER]
+        [found] = tokenizer.encode_batch_fast([f" {MARK} ".join([words[i] for i in line])], add_special_tokens=False)
+        ids = np.asarray(found.ids, "<u4")
+        ends = np.flatnonzero(ids == mark[0]).tolist() + [len(ids)]
+        start = 0
+        for i, end in zip(line, ends, strict=True):
+            out[i] = value(ids[start:end])
+            start = end + 1
+    return out
+
+
 def encoder(kind: str, model: str, pieces: re.Pattern, value: Callable) -> Encoder:
-    """This worker's encoder for a tokenizer; kept for the next tasks of the same stage."""
+    """This worker's encoder for a tokenizer; kept for the next tasks of the same stage.
+
+    ``value`` makes of a stretch's encoding what is kept; with ``WORDS`` it is given the ids alone, as an array.
+    """
     def make():
         from tokenizers import Tokenizer
 
@@ -65,6 +96,8 @@ def encoder(kind: str, model: str, pieces: re.Pattern, value: Callable) -> Encod
         tokenizer = Tokenizer.from_str(model)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        if pieces is WORDS:
+            return Encoder(lambda new: joined(tokenizer, value, new), pieces)
         return Encoder(lambda new: map(value, tokenizer.encode_batch_fast(new, add_special_tokens=False)), pieces)
 
     return kept((kind, model), make)

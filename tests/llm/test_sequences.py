@@ -34,6 +34,25 @@ def test_tokens_equal_the_tokenizers_own(documents, folder):
     assert all(cut[i].ids_crc32 == zlib.crc32(ids(t)) for i, t in enumerate(texts))
 
 
+def test_words_are_encoded_in_lines_as_if_each_stood_alone(folder):
+    from tokenizers import Tokenizer
+
+    own, given = Tokenizer.from_file(os.path.join(folder, "word_bpe_49k.json")), []
+
+    class Counting:
+        encode = own.encode
+
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return own.encode_batch_fast(texts, **options)
+
+    rng = random.Random(9)
+    odd = [x for x in ODD + ["\0", "<", "|>"] if not tokens.WITH_SPACE.match(x) or tokens.WORDS.fullmatch(x)]
+    words = ["".join(rng.choice(odd) for _ in range(rng.randrange(1, 8))) for _ in range(3000)]
+    assert tokens.joined(Counting(), np.ndarray.tolist, words) == [own.encode(w, add_special_tokens=False).ids for w in words]
+    assert len(given) <= sum("\0" in w for w in words) + 3000 // tokens.TOGETHER + 1
+
+
 def test_packing_places_every_piece_once(documents, folder):
     rng = random.Random(2)
     texts = [None, ""] + [" ".join(["word"] * int(rng.paretovariate(0.9) * 3)) for _ in range(500)]
