@@ -143,6 +143,19 @@ def test_hidden_and_odd_names(spark, layouts):
     assert two.accountnumber == "************12"
 
 
+def test_folders_are_listed_by_tasks(spark, tmp_path, monkeypatch):
+    for run in range(30):
+        (tmp_path / f"run_{run}" / "archive.csv").mkdir(parents=True)
+        (tmp_path / f"run_{run}" / "_a b.csv").write_text("x" * run)
+    monkeypatch.setattr(ST.fs, "list_dir", None)  # one call a folder, one after the other
+    folders = [f"{tmp_path}/run_{run}" for run in range(30)]
+    found = {r.folder: r for r in ST.list_statement_files(spark, [*folders, f"{tmp_path}/missing/"]).collect()}
+    assert sorted(found) == sorted(folders)
+    for run, folder in enumerate(folders):
+        file = tmp_path / f"run_{run}" / "_a b.csv"
+        assert found[folder][1:] == ("_a b.csv", f"file:{file}", run, file.stat().st_mtime_ns // 1_000_000)
+
+
 def test_a_run_with_a_bad_value_changes_nothing(spark, layouts):
     base = tempfile.mkdtemp(prefix="ledgerflow-runs-")
     good, bad, empty = (os.path.join(base, n) for n in ("run_1", "run_2", "run_3"))
