@@ -34,6 +34,31 @@ def test_tokens_equal_the_tokenizers_own(documents, folder):
     assert all(cut[i].ids_crc32 == zlib.crc32(ids(t)) for i, t in enumerate(texts))
 
 
+def test_words_that_come_again_outlast_those_met_once():
+    asked = []
+    encoder = tokens.Encoder(lambda new: asked.extend(new) or map(len, new), tokens.WORDS, most=6)
+    for text in ("the a1", "the b2 b3", "c4 c5 c6 c7", "the d8"):
+        assert encoder.lists([text]) == [[len(word) for word in text.split()]]
+        assert len(encoder.known) <= 6
+    assert asked.count("the") == 1
+    many = "e1 e2 e3 e4 e5 e6 e7 e8"  # more than it keeps
+    assert encoder.lists([many]) == encoder.lists([many]) == [[2] * 8]
+
+
+def test_stops_are_split_off_words_only_where_the_tokenizer_does_so(folder):
+    from tokenizers import Tokenizer
+
+    path, rng = os.path.join(folder, "word_bpe_49k.json"), random.Random(8)
+    own = Tokenizer.from_file(path)
+    words = ["Ab", "it's", "x1", "7", "éΣ", "日本", "a.b", "d", "e\n"]
+    texts = [" ".join(rng.choice(words) + rng.choice(["", ".", ","]) for _ in range(20)) for _ in range(500)]
+    odd = ["a.. b", "(a). b", "a_. b", "a\u0301. b", "a . , b", ". a", "a., b", "\u00bd. b", "a.\u00a0b"]
+    encoder = tokens.encoder("ids", tokens.read_model(path), tokens.WORDS, np.ndarray.tolist)
+    for some in (texts, odd):
+        assert [sum(parts, []) for parts in encoder.lists(some)] == [own.encode(t, add_special_tokens=False).ids for t in some]
+    assert "Ab" in encoder.known and encoder.cut("Ab. Ab, Ab") == ["Ab", ".", "Ab", ",", "Ab"]
+
+
 def test_words_are_encoded_in_lines_as_if_each_stood_alone(folder):
     from tokenizers import Tokenizer
 
@@ -53,6 +78,28 @@ def test_words_are_encoded_in_lines_as_if_each_stood_alone(folder):
     assert len(given) <= sum("\0" in w for w in words) + 3000 // tokens.TOGETHER + 1
 
 
+def test_words_of_letters_are_cut_where_a_token_closes_them(folder):
+    from tokenizers import Tokenizer
+
+    own, given = Tokenizer.from_file(os.path.join(folder, "word_bpe_49k.json")), []
+
+    class Noting:
+        encode = own.encode
+
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return own.encode_batch_fast(texts, **options)
+
+    rng = random.Random(3)
+    words = ["".join(rng.choice("abcdeéßΣQXyz日") for _ in range(rng.randrange(1, 12))) for _ in range(1200)]
+    ids = lambda some: [own.encode(w, add_special_tokens=False).ids for w in some]
+    closing = tokens.closing_ids(own)
+    assert tokens.joined(Noting(), np.ndarray.tolist, words, closing) == ids(words)
+    assert given and not any("\0" in line for line in given)
+    odd = [*words, "İx", "it's", "a.b", "x1"]  # the first becomes two pieces in lower case
+    assert tokens.joined(own, np.ndarray.tolist, odd, closing) == ids(odd)
+
+
 def test_packing_places_every_piece_once(documents, folder):
     rng = random.Random(2)
     texts = [None, ""] + [" ".join(["word"] * int(rng.paretovariate(0.9) * 3)) for _ in range(500)]
