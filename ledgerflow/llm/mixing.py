@@ -16,6 +16,7 @@ repeated rows share a rate; input columns stay in ``row``.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -164,14 +165,15 @@ class Steps:
         one = F.struct(F.lit(1.0).alias("now"), F.lit(1.0).alias("ahead"))
         if not self.taken:
             return one
-        width = len(self.taken[0]) + 1
-        numbers = F.split(F.lit(",".join(repr(x) for g, on in zip(self.taken, self.onward) for x in (*g, on))), ",").cast("array<double>")  # a constant
+        width = len(self.taken[0])
+        # one constant, named once: a plan spells it out wherever it stands, and Spark keeps the plans of past queries
+        numbers = F.from_json(F.lit(json.dumps([[*g, on] for g, on in zip(self.taken, self.onward)])), "array<array<double>>")
 
-        def step(at: Column, i: Column) -> Column:
-            down = sum(numbers[i * width + k] * chances[k] for k in range(width - 1))
+        def step(at: Column, by: Column) -> Column:
+            down = sum(by[k] * chances[k] for k in range(width))
             return _with(F.least(F.lit(self.most), F.greatest(F.lit(0.0), at["ahead"] - down)),
-                         lambda now: F.struct(now.alias("now"), (now + numbers[i * width + width - 1] * (now - at["now"])).alias("ahead")))
-        return F.aggregate(F.sequence(F.lit(0), F.lit(len(self.taken) - 1)), one, step)
+                         lambda now: F.struct(now.alias("now"), (now + by[width] * (now - at["now"])).alias("ahead")))
+        return F.aggregate(numbers, one, step)
 
 
 def fit(facts: DataFrame, weights: dict[str, float], tokens: float | None = None, most_steps: int = 60, miss: float = 1e-6) -> Steps:
@@ -185,10 +187,10 @@ def fit(facts: DataFrame, weights: dict[str, float], tokens: float | None = None
     n, p = len(share), [F.col("posteriors")[k] for k in range(len(share))]
     groups = facts.groupBy("posteriors").agg(F.sum("n_tokens").alias("n_tokens")).checkpoint()
 
-    def sums(*values: Column) -> np.ndarray:
-        return np.array([x or 0.0 for x in groups.agg(*(F.sum(F.col("n_tokens") * v) for v in values)).first()])
+    def sums(rows: DataFrame, *values: Column) -> np.ndarray:
+        return np.array([x or 0.0 for x in rows.agg(*(F.sum(F.col("n_tokens") * v) for v in values)).first()])
 
-    given = sums(*p, *(x * y for x in p for y in p))
+    given = sums(groups, *p, *(x * y for x in p for y in p))
     have, together = given[:n], np.linalg.pinv(given[n:].reshape(n, n), rcond=1e-9)
     target = share * (tokens if tokens is not None else have[share.argmax()] / share.max())
     best = steps = Steps([], [], 1.0 if (target <= have * (1 + 1e-9)).all() else math.inf)
@@ -203,8 +205,8 @@ def fit(facts: DataFrame, weights: dict[str, float], tokens: float | None = None
             break
         faster = (1 + math.sqrt(1 + 4 * pace * pace)) / 2
         steps = Steps([*steps.taken, tuple(map(float, together @ (ahead - target)))], [*steps.onward, (pace - 1) / faster], steps.most)
-        pace, at = faster, steps.rates(F.col("posteriors"))
-        moved = sums(*(at["now"] * x for x in p), *(at["ahead"] * x for x in p))
+        pace, at = faster, groups.withColumn("at", steps.rates(F.col("posteriors")))
+        moved = sums(at, *(F.col("at.now") * x for x in p), *(F.col("at.ahead") * x for x in p))
         have, ahead = moved[:n], moved[n:]
     return best
 

@@ -184,3 +184,9 @@ def test_named_speakers_keep_their_turns(spark):
         assert chat.parse("\n".join(f"{name}: {text}" for name, text in order), model) == [(role[name], text) for name, text in order]
     marked = [("user", "Show two."), ("assistant", "Example: one\nExample: two")]
     assert chat.parse("\n".join(f"{r.title()}: {t}" for r, t in marked), model) == marked
+
+
+def test_plans_spell_out_the_steps_to_the_rates_once(spark):
+    steps = mixing.Steps([(0.5 + i / 1024, 0.25) for i in range(60)], [0.125] * 60, 1.0)
+    rates = spark.createDataFrame([([0.5, 0.5],)], "chances array<double>").select(steps.rates(F.col("chances"))["now"].alias("rate"))
+    assert rates._jdf.queryExecution().executedPlan().toString().count("0.5009765625") == 1
