@@ -33,6 +33,18 @@ def test_resolver_shuffles_once_on_the_group(spark, sf0001):
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
 
 
+def test_resolver_shuffles_a_normalised_ledger_row_once(spark, sf0001):
+    survivors = L.survivors_of(tables.landed(spark, sf0001), None).checkpoint(eager=True)
+    above, shuffles = [], []
+    for line in _plan(resolve_inserts(survivors, tables.ledger(spark, sf0001), 1)).split("\n"):
+        text = line.lstrip(" :+-")
+        depth = len(line) - len(text)
+        above = [(d, t) for d, t in above if d < depth] + [(depth, text)]
+        if "FileScan" in text and not any("Filter" in t and "upper(" in t for _, t in above):  # but for rows yet to be normalised
+            shuffles.append(sum(t.startswith("Exchange hashpartitioning") for _, t in above))
+    assert shuffles == [1]
+
+
 def test_typing_reads_only_needed_columns(spark, sf0001):
     plan = _plan(typing.typed_rows(tables.landed(spark, sf0001), None))
     assert "accountnumber" not in plan.split("ReadSchema")[1].split("\n")[0]
