streaming_restart_after_stop: a load reads a normalised ledger once

Symptom: Each load of the stream read the whole ledger three times: to count it, to find narrations not yet in upper case, and to match the new rows.
Evidence: streaming_restart_after_stop over 170,000 landed and 120,000 ledger rows read 4,807,778 rows in 250 stages and 2,165 tasks; most of these rows were the ledger's.
Fix: Once a load has committed, every narration is in upper case, so the search for others is left out. The starting ledger is counted in the scan that finds its greatest id, once per store. A ledger whose rows were replaced is still searched.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2639 -> 2776 s, shuffle 9.14 -> 9.13 GB, spill 0.00 -> 0.00 GB, read 5.69 -> 3.91 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 688 -> 688 MB; at 6 GB of input CPU 11462 -> 11519 s, shuffle 54.99 -> 54.93 GB, spill 0.06 -> 0.06 GB, read 31.56 -> 22.01 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 1415 -> 1415 MB; with hot keys, at 1 GB of input CPU 2745 -> 2571 s, shuffle 8.53 -> 8.52 GB, spill 0.00 -> 0.00 GB, read 6.27 -> 4.55 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 654 -> 654 MB.

@@ -57,6 +57,10 @@ def month_of(folder: str) -> str | None:
     return found and found[1]
 
 
+def _greatest() -> list:
+    return [F.max("led_id"), F.max("log_id"), F.max("load_dt")]
+
+
 class LedgerStore:
     """Tables of one ledger under ``root``."""
 
@@ -67,7 +71,7 @@ class LedgerStore:
         self.root = root.rstrip("/")
         self.id_floor = id_floor
         self.record = Record(spark, f"{self.root}/record")
-        self._base_marks = None
+        self._start_marks = None
         # A landing table written by someone else (read, never rewritten): its finished
         # batches are left out by the record of loads.
         self.external_landing = external_landing
@@ -156,17 +160,15 @@ class LedgerStore:
     def has_committed_loads(self) -> bool:
         return bool(self.folders("loads"))
 
-    def ledger(self, day_range: tuple | None = None) -> DataFrame:
-        """The ledger as readers see it: starting rows (normalised after a load) and committed loads.
-
-        With ``day_range`` only the months it touches are read of the appended rows; rows of other days in them are
-        still filtered by the caller.
-        """
+    def _appended(self, day_range: tuple | None = None) -> DataFrame:
+        """The appended ledger rows, with ``day_range`` only those of the months it touches."""
         folders = self.folders("ledger")
         if day_range is not None and day_range[0] is not None:
             first, last = (d.replace(day=1).isoformat() for d in day_range)
             folders = [f for f in folders if month_of(f) is None or first <= month_of(f) <= last]
-        own = self.read("ledger", folders)
+        return self.read("ledger", folders)
+
+    def _with_start(self, own: DataFrame) -> DataFrame:
         if self.folders("without_start"):
             return own
         base = self.base_ledger.select(*S.LEDGER_COLUMNS)
@@ -174,23 +176,51 @@ class LedgerStore:
             base = normalize_rows(base).select(*S.LEDGER_COLUMNS)
         return base.unionByName(own)
 
+    def ledger(self, day_range: tuple | None = None) -> DataFrame:
+        """The ledger as readers see it: starting rows (normalised after a load) and committed loads.
+
+        With ``day_range`` only the months it touches are read of the appended rows; rows of other days in them are
+        still filtered by the caller.
+        """
+        return self._with_start(self._appended(day_range))
+
+    def counted_ledger(self, day_range: tuple | None = None) -> tuple[DataFrame, int]:
+        """``ledger`` and how many rows it gives; the starting ones are counted once per store."""
+        own = self._appended(day_range)
+        rows = own.count() if self.folders("ledger") else 0
+        return self._with_start(own), rows if self.folders("without_start") else rows + self._start()[-1]
+
+    def is_normalised(self) -> bool:
+        """Whether every row that ``ledger`` gives is known to be normalised.
+
+        Loads write their rows so, and the starting ones are read so once a load has committed. Rows that replaced the
+        ledger are taken as they came.
+        """
+        return self.has_committed_loads() and not self.folders("without_start")
+
+    def _start(self) -> tuple:
+        """Of the starting ledger and log: greatest ledger id, log id and load time, and the number of ledger rows.
+
+        They are scanned once per store (id and time columns only).
+        """
+        if self._start_marks is None:
+            none = F.lit(None).cast("long")
+            led = self.base_ledger.select(F.col("id").alias("led_id"), "load_dt", none.alias("log_id"), F.lit(1).alias("ledger_row"))
+            log = self.base_log.select(none.alias("led_id"), "load_dt", F.col("id").alias("log_id"), F.lit(None).cast("int").alias("ledger_row"))
+            self._start_marks = tuple(led.unionByName(log).agg(*_greatest(), F.count("ledger_row")).first())
+        return self._start_marks
+
     def high_water_marks(self) -> tuple[int, int, object]:
         """(greatest ledger id, greatest log id, greatest load time) over everything ever committed.
 
-        The starting ledger and log are scanned once per store (id and time columns only). Every load records its
-        greatest id and its load time, so later loads read only that small table.
+        Every load records its greatest id and its load time, so loads after the first read only that small table.
         """
-        marks = [F.max("led_id"), F.max("log_id"), F.max("load_dt")]
         none = F.lit(None).cast("long")
-        if self._base_marks is None:
-            led = self.base_ledger.select(F.col("id").alias("led_id"), "load_dt", none.alias("log_id"))
-            log = self.base_log.select(none.alias("led_id"), "load_dt", F.col("id").alias("log_id"))
-            self._base_marks = tuple(led.unionByName(log).agg(*marks).first())
         own = (None, None, None)
         if self.has_committed_loads():
             loads = self.loads().select(F.col("max_id").alias("led_id"), "load_dt", none.alias("log_id"))
-            own = loads.unionByName(self.table("log").select(none.alias("led_id"), "load_dt", F.col("id").alias("log_id"))).agg(*marks).first()
-        led_id, log_id, when = (max((x for x in pair if x is not None), default=None) for pair in zip(self._base_marks, own))
+            own = loads.unionByName(self.table("log").select(none.alias("led_id"), "load_dt", F.col("id").alias("log_id"))).agg(*_greatest()).first()
+        led_id, log_id, when = (max((x for x in pair if x is not None), default=None) for pair in zip(self._start()[:3], own))
         return max(int(led_id or 0), self.id_floor), int(log_id or 0), when
 
     def append_load(self, ledger_rows: DataFrame, log_rows: DataFrame, loads: DataFrame, based_on: Folders | None = None) -> None:

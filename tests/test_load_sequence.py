@@ -43,6 +43,31 @@ def test_outcome_matches_sequential_model(spark, request, which, mode):
     assert rows == sorted(tuple(str(x) for x in t) for t in final)
 
 
+def test_a_later_load_reads_every_ledger_file_once(spark, odd, monkeypatch):
+    plans, resolve = [], L.resolve_inserts
+
+    def noted(*args, **kwargs):
+        plans.append((resolve(*args, **kwargs), resolve(*args, **kwargs | {"normalised": False})))
+        return plans[-1][0]
+
+    monkeypatch.setattr(L, "resolve_inserts", noted)
+    store = LedgerStore(spark, work_path(spark, "t"), tables.ledger(spark, odd), tables.load_log(spark, odd))
+    landed = tables.landed(spark, odd).checkpoint()
+    for _ in range(2):
+        L.load_batches(store, landed, clear_landing=False)
+    once, searched = plans[-1]
+    assert once._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 2  # the starting rows and the appended ones
+    assert sorted(map(str, once.collect())) == sorted(map(str, searched.collect()))
+    assert not once.where("inserted").isEmpty()
+    assert store.counted_ledger()[1] == store.ledger().count()
+
+
+def test_upper_casing_twice_changes_nothing(spark):
+    texts = ["".join(map(chr, range(lo, lo + 0x800))) for lo in range(0, 0x110000, 0x800) if lo != 0xD800]  # all but surrogates
+    once = spark.createDataFrame([(t,) for t in texts], "t string").select(F.upper("t").alias("t"))
+    assert once.where(F.upper("t") != F.col("t")).isEmpty()
+
+
 def test_ids_and_load_times(spark, odd):
     store, outcome = DJ.run_load_sequence(spark, odd, "after")
     ledger = store.ledger()
