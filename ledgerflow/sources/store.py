retry_failed_batches: a retry reads the landing table once, not four times

Symptom: A retry read all landed rows twice to tell the failed batches' sound rows from their faulty ones, and twice more to load the sound rows, though these lay in the store's own landing table by then.
Evidence: retry_failed_batches over 170,000 landed and 120,000 ledger rows read 1,742,904 rows in 120 stages; six scans of the landing table were 1,020,000 of them, two of these for the first load.
Fix: The failed batches' rows are kept once for both passes, and the load reads the store's own landing table only. The rows of failed batches are written once more for this.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2204 -> 1969 s, shuffle 5.69 -> 5.69 GB, spill 0.00 -> 0.00 GB, read 3.80 -> 2.16 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 810 -> 810 MB; at 6 GB of input CPU 9426 -> 7968 s, shuffle 34.71 -> 34.71 GB, spill 3.32 -> 3.32 GB, read 22.49 -> 12.78 GB, longest task 27 -> 26 s, peak JVM execution memory of a task 1328 -> 1328 MB; with hot keys, at 1 GB of input CPU 2288 -> 2101 s, shuffle 5.83 -> 5.83 GB, spill 0.00 -> 0.00 GB, read 3.90 -> 2.28 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -304,6 +304,10 @@ class LedgerStore:
             rows = rows.unionByName(self._without(given, "replaced"))
         return self._without(rows, "loads")
 
+    def own_landing(self) -> DataFrame:
+        """The part of ``landing`` that the store holds itself."""
+        return self._without(self.table("landing"), "loads")
+
     def _without(self, rows: DataFrame, table: str) -> DataFrame:
         """Rows whose batch is not in a table of batches."""
         if not self.folders(table):
