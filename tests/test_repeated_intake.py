@@ -87,6 +87,26 @@ def test_two_streams_into_one_ledger_both_load(spark):
     assert store.ledger().count() == 2
 
 
+def test_stream_reads_every_ledger_file_once_for_later_batches(spark, monkeypatch):
+    reads, resolve = [], L.resolve_inserts
+
+    def noted(survivors, ledger, *args, **kwargs):
+        found = resolve(survivors.checkpoint(), ledger, *args, **kwargs)
+        reads.append(found._jdf.queryExecution().optimizedPlan().toString().count("Relation ["))
+        return found
+
+    monkeypatch.setattr(L, "resolve_inserts", noted)
+    store = LedgerStore(spark, work_path(spark, "read-once"))
+    landing, notices, checkpoint = (work_path(spark, name) for name in ("landing", "notices", "checkpoint"))
+    for batch in (1, 2):
+        rows = _landed(spark, batch, f"Row {batch}")
+        rows.write.mode("append").parquet(landing)
+        announce_batches(rows, notices)
+        start_ledger_stream(spark, landing, notices, store, checkpoint).awaitTermination()
+    assert reads == [0, 1]
+    assert {r.narration for r in store.ledger().collect()} == {"ROW 1", "ROW 2"}
+
+
 def test_stream_loads_a_batch_once_and_whole(spark):
     """The stream runs while half of batch 2 has landed, and batch 2 is announced twice."""
     store = LedgerStore(spark, work_path(spark, "whole-batches"))
